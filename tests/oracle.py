@@ -18,7 +18,7 @@ def duck(source_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v):
