@@ -6,6 +6,7 @@ never leave the JVM. None depends on the session time zone or on the ANSI settin
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -19,6 +20,17 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A zone-less timestamp literal, independent of the session and the Python time zone."""
+    text = value if isinstance(value, str) else value.isoformat(sep=" ") if isinstance(
+        value, dt.datetime) else value.isoformat()
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def date_literal(value: dt.date | str) -> Column:
+    return F.lit(value if isinstance(value, str) else value.isoformat()).cast("date")
+
+
 def strict_cast(c: str | Column, to: DataType | str, what: str = "value") -> Column:
     """Cast that raises on a value the target type cannot hold, whatever the ANSI setting.
 

@@ -125,7 +125,7 @@ def _rule_failures(with_total: bool, window: Window) -> list[tuple[str, Column]]
 
 def in_window(ts: Column, window: Window = Window()) -> Column:
     """start <= ts < end on zone-less times; NULL is outside."""
-    return (ts >= F.lit(window.start).cast("timestamp_ntz")) & (ts < F.lit(window.end).cast("timestamp_ntz"))
+    return (ts >= C.ntz_literal(window.start)) & (ts < C.ntz_literal(window.end))
 
 
 def validity(with_total: bool, window: Window = Window()) -> Column:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tripmarts import config
 from tripmarts.config import Window
 from tripmarts.functions import columns as C
-from tripmarts.operators import conform, marts, scoring, staging, star
-from tripmarts.plans.warehouse import TripWarehouse
+from tripmarts.operators import conform, marts, quality, scoring, staging, star
+from tripmarts.plans import build, dashboard
+from tripmarts.plans.warehouse import TripWarehouse, materialize
+from tripmarts.sources import contracts, loads
 from tripmarts.sources import tables as T
 from tripmarts.sources.store import TableStore
 from tripmarts.sources.tables import RawSources
@@ -224,3 +226,199 @@ def zone_opportunity(spark: SparkSession, source_dir: str, window: Window = Wind
     """Flagship: latest-year zone opportunity scores, stored as the `zone_opportunity` table."""
     wh = warehouse(spark, source_dir, window)
     return (store or TableStore(spark)).store("zone_opportunity", wh.zone_opportunity)
+
+
+# Data checks --------------------------------------------------------------------------------
+
+def _lazy_tables(spark: SparkSession, source_dir: str, window: Window = Window()) -> dict[str, DataFrame]:
+    wh = warehouse(spark, source_dir, window)
+    names = {"dim_zone", "dim_service", "dim_date", "market_overview", "fare_positioning", "hourly_demand",
+             "market_concentration", "zone_opportunity", "stage_taxi_trips", "stage_app_trips",
+             "conformed_trips", "zone_yearly_metrics", "fct_trips"}
+    tables = {n: wh.relation(n) for n in names}
+    tables["taxi_zones"] = wh.dim_zone
+    tables["load_runs"] = T.read_table(spark, source_dir, T.LOADS)
+    return tables
+
+
+def check_not_null(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return quality.check_not_null(_lazy_tables(spark, source_dir, window))
+
+
+def check_unique(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return quality.check_unique(_lazy_tables(spark, source_dir, window))
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return quality.check_accepted_values(_lazy_tables(spark, source_dir, window))
+
+
+def check_relationships(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return quality.check_relationships(_lazy_tables(spark, source_dir, window))
+
+
+def check_row_counts(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    wh = warehouse(spark, source_dir, window)
+    return quality.check_row_counts(wh.conformed, wh.fact)
+
+
+def check_ratio_reconciles(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return quality.check_ratio_reconciles(warehouse(spark, source_dir, window).market_overview)
+
+
+def check_shares_sum(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return quality.check_shares_sum(warehouse(spark, source_dir, window).market_overview)
+
+
+def check_score_bounds(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return quality.check_score_bounds(warehouse(spark, source_dir, window).zone_opportunity)
+
+
+def check_non_negative(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return quality.check_non_negative(warehouse(spark, source_dir, window).fare_positioning)
+
+
+def quality_report(spark: SparkSession, source_dir: str, window: Window = Window(),
+                   exclude_tags: tuple[str, ...] = ()) -> DataFrame:
+    """All declared checks of every layer as one table; pass ('sample_only',) to skip trip keys."""
+    return quality.quality_report(_lazy_tables(spark, source_dir, window), exclude_tags)
+
+
+# Loads --------------------------------------------------------------------------------------
+
+def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {n: T.read_table(spark, source_dir, n) for n in loads.RAW_RELATIONS}
+
+
+def load_raw_feeds(spark: SparkSession, source_dir: str, mode: str = "local", loaded_at=None,
+                   store: TableStore | None = None) -> DataFrame:
+    """Replaces the raw relations and writes the load record; returns rows held per relation."""
+    result = loads.load_raw_feeds(spark, _sources(spark, source_dir), mode, loaded_at or loads.utc_now(),
+                                  store or TableStore(spark))
+    return result.relations
+
+
+def load_metadata(spark: SparkSession, source_dir: str, mode: str = "local", loaded_at=None,
+                  store: TableStore | None = None) -> DataFrame:
+    """Writes the one-row load record, replacing the stored one, and returns it."""
+    record = loads.load_record(T.read_table(spark, source_dir, T.TAXI), T.read_table(spark, source_dir, T.APP),
+                               mode, loaded_at or loads.utc_now())
+    return (store or TableStore(spark)).store("pipeline_metadata", record)
+
+
+def source_row_counts(spark: SparkSession, source_dir: str, mode: str = "local") -> DataFrame:
+    s = _sources(spark, source_dir)
+    return loads.source_row_counts(s[T.TAXI], s[T.APP], s[T.ZONES], mode)
+
+
+def source_coverage(spark: SparkSession, source_dir: str, services=("yellow", "fhvhv"),
+                    first_month: str = "2023-01", last_month: str = "2026-01") -> DataFrame:
+    s = _sources(spark, source_dir)
+    return loads.source_coverage(s[T.TAXI], s[T.APP], services, first_month, last_month)
+
+
+def source_freshness(spark: SparkSession, source_dir: str, as_of_month=None) -> DataFrame:
+    landed = T.read_table(spark, source_dir, T.LANDED)
+    return loads.source_freshness(landed) if as_of_month is None else loads.source_freshness(landed, as_of_month)
+
+
+def late_row_profile(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return loads.late_row_profile(s[T.TAXI], s[T.APP], window)
+
+
+def validity_retention(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Raw, kept and rejected rows per feed, in one scan per feed."""
+    frames = []
+    for feed, name, typer, with_total in ((config.TAXI_SERVICE_TYPE, T.TAXI, staging.type_taxi_trips, True),
+                                          (config.APP_SERVICE_TYPE, T.APP, staging.type_app_trips, False)):
+        typed = typer(T.read_table(spark, source_dir, name))
+        frames.append(typed.agg(F.count(F.lit(1)).alias("raw_rows"),
+                                F.count_if(staging.validity(with_total, window)).alias("valid_rows"))
+                      .select(F.lit(feed).alias("feed"), "raw_rows", "valid_rows"))
+    both = frames[0].unionByName(frames[1])
+    return both.select("feed", "raw_rows", "valid_rows", (F.col("raw_rows") - F.col("valid_rows")).alias("rejected_rows"),
+                       C.ratio("valid_rows", "raw_rows").alias("retention"))
+
+
+# Build, export, refresh ---------------------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, source_dir: str, window: Window = Window(),
+                    exclude_tags: tuple[str, ...] = build.FULL_DATA_EXCLUDES,
+                    store: TableStore | None = None) -> DataFrame:
+    """Stores dimensions and marts, runs the checks; returns rows per stored table.
+
+    The outcome of the checks is stored as `quality_report`; `tripmarts.plans.build` exposes it
+    together with whether the build passed.
+    """
+    result = build.build_warehouse(spark, RawSources.read(spark, source_dir), window, exclude_tags,
+                                   store or TableStore(spark),
+                                   extra_tables={"load_runs": T.read_table(spark, source_dir, T.LOADS)})
+    return result.counts
+
+
+def materialize_marts(spark: SparkSession, source_dir: str, window: Window = Window(),
+                      store: TableStore | None = None) -> DataFrame:
+    """Stores dimensions and marts as tables, leaves the trip-grain layers as views."""
+    materialize(spark, warehouse(spark, source_dir, window), store or TableStore(spark))
+    return build.materialized_relations(spark)
+
+
+def _published(spark: SparkSession, source_dir: str, window: Window, store: TableStore):
+    built = materialize(spark, warehouse(spark, source_dir, window), store)
+    provenance = dashboard.load_provenance(T.read_table(spark, source_dir, T.LOADS),
+                                           T.read_table(spark, source_dir, T.TAXI),
+                                           T.read_table(spark, source_dir, T.APP))
+    return dashboard.datasets(built, built["fct_trips"], provenance)
+
+
+def check_publishable(spark: SparkSession, source_dir: str, window: Window = Window(),
+                      store: TableStore | None = None) -> DataFrame:
+    return dashboard.check_publishable(_published(spark, source_dir, window, store or TableStore(spark)))
+
+
+def export_dashboard(spark: SparkSession, source_dir: str, window: Window = Window(),
+                     store: TableStore | None = None, folder: str | None = None) -> DataFrame:
+    """Validates and writes the six dataset envelopes; returns the manifest of row counts."""
+    store = store or TableStore(spark)
+    found = _published(spark, source_dir, window, store)
+    return dashboard.export_dashboard(spark, found, folder or f"{store.run_dir}/dashboard").manifest
+
+
+def json_contract_read(spark: SparkSession, source_dir: str, window: Window = Window(),
+                       store: TableStore | None = None) -> DataFrame:
+    """Exports the dashboard datasets, then reads the envelopes back and checks them."""
+    store = store or TableStore(spark)
+    folder = f"{store.run_dir}/dashboard"
+    export_dashboard(spark, source_dir, window, store, folder)
+    return contracts.read_envelopes(spark, folder, dashboard.DATASETS)
+
+
+def ordered_extracts(spark: SparkSession, source_dir: str, window: Window = Window(),
+                     store: TableStore | None = None) -> DataFrame:
+    """Market, zones, fares and hourly datasets in publication order: dataset, position, JSON row."""
+    found = _published(spark, source_dir, window, store or TableStore(spark))
+    frames = []
+    for name in ("market", "zones", "fares", "hourly"):
+        ordered = dashboard.ordered_extract(name, found[name])
+        cols = sorted(c for c in ordered.columns if c != "position")
+        frames.append(ordered.select(F.lit(name).alias("dataset"), F.col("position").cast("bigint"),
+                                     F.to_json(F.struct(*cols), contracts.JSON_OPTIONS).alias("record")))
+    return frames[0].unionByName(frames[1]).unionByName(frames[2]).unionByName(frames[3])
+
+
+def load_provenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.load_provenance(T.read_table(spark, source_dir, T.LOADS),
+                                     T.read_table(spark, source_dir, T.TAXI), T.read_table(spark, source_dir, T.APP))
+
+
+def provenance_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.provenance_rollup(T.read_table(spark, source_dir, T.LOADS))
+
+
+def end_to_end_refresh(spark: SparkSession, source_dir: str, mode: str = "local", loaded_at=None,
+                       window: Window = Window(), store: TableStore | None = None) -> DataFrame:
+    """Load, build with checks, export; raises `StageFailed` naming the first failing stage."""
+    result = build.end_to_end_refresh(spark, _sources(spark, source_dir), T.read_table(spark, source_dir, T.LOADS),
+                                      mode, loaded_at, window, store or TableStore(spark))
+    return result.manifest
