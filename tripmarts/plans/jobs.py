@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmarts import config
 from tripmarts.config import Window
 from tripmarts.functions import columns as C
-from tripmarts.operators import conform, marts, quality, scoring, staging, star
+from tripmarts.operators import conform, marts, quality, reports, scoring, slices, staging, star
 from tripmarts.plans import build, dashboard
 from tripmarts.plans.warehouse import TripWarehouse, materialize
 from tripmarts.sources import contracts, loads
@@ -422,3 +422,128 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, mode: str = "local"
     result = build.end_to_end_refresh(spark, _sources(spark, source_dir), T.read_table(spark, source_dir, T.LOADS),
                                       mode, loaded_at, window, store or TableStore(spark))
     return result.manifest
+
+
+# Dashboard views ----------------------------------------------------------------------------
+
+def market_slice(spark: SparkSession, source_dir: str, year: int | None = None, borough: str | None = None,
+                 service_category: str | None = None, window: Window = Window()) -> DataFrame:
+    return slices.market_slice(warehouse(spark, source_dir, window).market_overview,
+                               slices.SliceFilter(year, borough, service_category))
+
+
+def market_rollup(spark: SparkSession, source_dir: str, year: int | None = None, borough: str | None = None,
+                  service_category: str | None = None, window: Window = Window()) -> DataFrame:
+    return slices.market_rollup(market_slice(spark, source_dir, year, borough, service_category, window))
+
+
+def slice_kpis(spark: SparkSession, source_dir: str, year: int | None = None, borough: str | None = None,
+               service_category: str | None = None, window: Window = Window()) -> DataFrame:
+    wh = warehouse(spark, source_dir, window)
+    return slices.slice_kpis(wh.market_overview, wh.zone_opportunity, slices.SliceFilter(year, borough, service_category))
+
+
+def filter_domains(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    wh = warehouse(spark, source_dir, window)
+    return slices.filter_domains(wh.market_overview, wh.zone_opportunity)
+
+
+def operator_month_series(spark: SparkSession, source_dir: str, year: int | None = None,
+                          borough: str | None = None, service_category: str | None = None,
+                          window: Window = Window()) -> DataFrame:
+    return slices.operator_month_series(market_rollup(spark, source_dir, year, borough, service_category, window))
+
+
+def zone_ranking(spark: SparkSession, source_dir: str, borough: str | None = None,
+                 window: Window = Window()) -> DataFrame:
+    return slices.zone_ranking(warehouse(spark, source_dir, window).zone_opportunity, borough)
+
+
+def top_zones(spark: SparkSession, source_dir: str, k: int = config.TOP_ZONES_K, borough: str | None = None,
+              window: Window = Window()) -> DataFrame:
+    return slices.top_zones(warehouse(spark, source_dir, window).zone_opportunity, k, borough)
+
+
+def zone_score_breakdown(spark: SparkSession, source_dir: str, borough: str | None = None,
+                         zone_id: int | None = None, window: Window = Window()) -> DataFrame:
+    return slices.zone_score_breakdown(warehouse(spark, source_dir, window).zone_opportunity, borough, zone_id)
+
+
+def hourly_in_scope(spark: SparkSession, source_dir: str, borough: str | None = None, zone_id: int | None = None,
+                    window: Window = Window()) -> DataFrame:
+    wh = warehouse(spark, source_dir, window)
+    return slices.hourly_in_scope(wh.hourly_demand, wh.zone_opportunity, borough, zone_id)
+
+
+def weekday_hour_grid(spark: SparkSession, source_dir: str, borough: str | None = None,
+                      zone_id: int | None = None, window: Window = Window()) -> DataFrame:
+    return slices.weekday_hour_grid(hourly_in_scope(spark, source_dir, borough, zone_id, window))
+
+
+def demand_heatmap(spark: SparkSession, source_dir: str, borough: str | None = None, zone_id: int | None = None,
+                   window: Window = Window()) -> DataFrame:
+    return slices.demand_heatmap(weekday_hour_grid(spark, source_dir, borough, zone_id, window))
+
+
+def filtered_dashboard_view(spark: SparkSession, source_dir: str, year: int | None = None,
+                            borough: str | None = None, service_category: str | None = None,
+                            zone_id: int | None = None, k: int = config.TOP_ZONES_K,
+                            window: Window = Window(), store: TableStore | None = None) -> DataFrame:
+    """One filter state answered from stored marts: panel, item position and a JSON record.
+
+    Panels: 'kpis', 'series' (month-by-operator grid), 'ranking' (top k), 'breakdown' (the
+    shown zone's components) and 'heatmap' (168 cells of the shown zone, as the page draws it).
+    """
+    built = materialize(spark, warehouse(spark, source_dir, window), store or TableStore(spark))
+    return slices.dashboard_view(built["market_overview"], built["zone_opportunity"], built["hourly_demand"],
+                                 slices.SliceFilter(year, borough, service_category), zone_id, k)
+
+
+# Published analyses -------------------------------------------------------------------------
+
+def operator_totals(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return reports.operator_totals(warehouse(spark, source_dir, window).market_overview)
+
+
+def borough_activity_share(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return reports.borough_activity_share(warehouse(spark, source_dir, window).market_overview)
+
+
+def annual_growth(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return reports.annual_growth(warehouse(spark, source_dir, window).market_concentration)
+
+
+def peak_activity_hour(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return reports.peak_activity_hour(warehouse(spark, source_dir, window).hourly_demand)
+
+
+def volume_anomaly_check(spark: SparkSession, source_dir: str, lookback: int = 3, threshold: float = 0.5,
+                         window: Window = Window()) -> DataFrame:
+    return reports.volume_anomaly_check(warehouse(spark, source_dir, window).fact, lookback, threshold)
+
+
+def approx_distinct_pickup_zones(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return reports.approx_distinct_pickup_zones(warehouse(spark, source_dir, window).fact)
+
+
+def approx_fare_quantiles(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    return reports.approx_fare_quantiles(warehouse(spark, source_dir, window).fact)
+
+
+def trip_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.trip_key_collisions(trip_identity(spark, source_dir))
+
+
+def zone_hour_baseline_forecast(spark: SparkSession, source_dir: str, forecast_start=None,
+                                window: Window = Window()) -> DataFrame:
+    fact = warehouse(spark, source_dir, window).fact
+    if forecast_start is None:
+        return reports.zone_hour_baseline_forecast(fact)
+    return reports.zone_hour_baseline_forecast(fact, forecast_start)
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str, first_origin=None, last_origin=None,
+                      window: Window = Window()) -> DataFrame:
+    fact = warehouse(spark, source_dir, window).fact
+    kwargs = {k: v for k, v in (("first_origin", first_origin), ("last_origin", last_origin)) if v is not None}
+    return reports.forecast_backtest(fact, **kwargs)
