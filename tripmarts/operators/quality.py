@@ -143,8 +143,37 @@ def orphans(child_table: str, child: DataFrame, column: str, parent_table: str,
 
 
 def check_relationships(tables: Mapping[str, DataFrame], declared=RELATIONSHIPS) -> DataFrame:
-    return _union([orphans(ct, tables[ct], cc, pt, tables[pt], pk, PARENT_ROW_BOUNDS.get(pt, 10**9))
-                   for ct, cc, pt, pk in declared])
+    """Orphan counts of every declared reference, one scan per child table.
+
+    All references of one child are resolved in the same pass: each parent's keys are broadcast
+    (parents are dimensions of bounded size), orphan references are emitted as (check, value)
+    pairs, collapsed per value, then counted per check. Checks without orphans report zeros.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    frames = []
+    by_child: dict[str, list[tuple[int, tuple]]] = {}
+    for i, rel in enumerate(declared):
+        by_child.setdefault(rel[0], []).append((i, rel))
+    for child_table, rels in by_child.items():
+        df = tables[child_table].select(*[F.col(rel[1]).alias(f"_v{i}") for i, rel in rels])
+        for i, (_, _, pt, pk) in rels:
+            keys = tables[pt].select(F.col(pk).alias(f"_k{i}")).distinct()
+            df = df.join(bounded_broadcast(keys, PARENT_ROW_BOUNDS.get(pt, 10**9)),
+                         F.col(f"_v{i}") == F.col(f"_k{i}"), "left")
+        refs = F.array(*[F.when(F.col(f"_v{i}").isNotNull() & F.col(f"_k{i}").isNull(),
+                                F.struct(F.lit(i).alias("check"), F.col(f"_v{i}").cast("string").alias("value")))
+                         for i, _ in rels])
+        orphan_refs = df.select(F.explode(F.filter(refs, lambda r: r.isNotNull())).alias("o"))
+        frames.append(orphan_refs.groupBy("o.check", "o.value").agg(F.count(F.lit(1)).alias("n")))
+    per_value = _union(frames)
+    per_check = per_value.groupBy("check").agg(F.sum("n").alias("violating_rows"),
+                                               F.count(F.lit(1)).alias("orphan_values"))
+    listed = spark.createDataFrame([(i, ct, cc, pt) for i, (ct, cc, pt, _) in enumerate(declared)],
+                                   "check int, child_table string, child_column string, parent_table string")
+    return (listed.join(F.broadcast(per_check), "check", "left")
+            .select("child_table", "child_column", "parent_table",
+                    F.coalesce("violating_rows", F.lit(0)).cast("bigint").alias("violating_rows"),
+                    F.coalesce("orphan_values", F.lit(0)).cast("bigint").alias("orphan_values")))
 
 
 def check_row_counts(conformed: DataFrame, fact: DataFrame) -> DataFrame:
@@ -217,8 +246,7 @@ def declared_checks() -> list[Check]:
                             .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")), (t,)))
     for ct, cc, pt, pk in RELATIONSHIPS:
         checks.append(Check(ct, "relationships", cc, None,
-                            lambda tb, ct=ct, cc=cc, pt=pt, pk=pk: orphans(
-                                ct, tb[ct], cc, pt, tb[pt], pk, PARENT_ROW_BOUNDS.get(pt, 10**9))
+                            lambda tb, ct=ct, cc=cc, pt=pt, pk=pk: check_relationships(tb, ((ct, cc, pt, pk),))
                             .select(F.col("violating_rows").alias("violations")), (ct, pt)))
     checks += [
         Check("fct_trips", "row_count_preserved", "*", None,

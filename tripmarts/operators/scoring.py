@@ -1,8 +1,9 @@
 """Zone opportunity scoring.
 
 The trip fact collapses once into zone-year metrics (at most 265 zones per year in the window),
-and everything after that runs on those few rows: the latest-year filter, the growth self-join,
-the percentile ranks and the label join. Unpartitioned windows are therefore safe here: their
+and everything after that runs on those few rows: the prior-year frame, the latest-year filter,
+the percentile ranks and the label join. The zone-year aggregate is referenced once, so the
+trips are scanned once. Unpartitioned windows are therefore safe here: their
 input is bounded by the zone count, not by the trip count.
 """
 
@@ -35,23 +36,40 @@ def zone_ratios(zone_year: DataFrame) -> DataFrame:
         C.ratio("airport_trips", "completed_trips").alias("airport_trip_share"))
 
 
+def _all_rows() -> Window:
+    return Window.partitionBy()
+
+
 def latest_year_zones(zone_year: DataFrame) -> DataFrame:
-    """Zone-year rows of the single latest year found anywhere in the input."""
-    latest = zone_year.agg(F.max("pickup_year").alias("pickup_year"))
-    return (zone_year.join(F.broadcast(latest), "pickup_year", "inner")
-            .select(*zone_year.columns))
+    """Zone-year rows of the single latest year found anywhere in the input.
+
+    The latest year comes from a window over all zone-year rows (at most 265 per year), so the
+    input is read once instead of once more for a separate maximum.
+    """
+    return (zone_year.withColumn("_latest", F.max("pickup_year").over(_all_rows()))
+            .where(F.col("pickup_year") == F.col("_latest")).select(*zone_year.columns))
+
+
+def with_prior_year(zone_year: DataFrame) -> DataFrame:
+    """Adds the zone's trips in exactly the year before, NULL when that year has none.
+
+    A range frame of [-1, -1] on the year value reaches only the row of year - 1, so a gap year
+    gives NULL rather than growth over two years.
+    """
+    prior = Window.partitionBy("zone_id").orderBy("pickup_year").rangeBetween(-1, -1)
+    return zone_year.withColumn("prior_year_completed_trips", F.max("completed_trips").over(prior))
+
+
+def _growth() -> F.Column:
+    return ((F.col("completed_trips") - F.col("prior_year_completed_trips")).cast("double")
+            / F.col("prior_year_completed_trips").cast("double"))
 
 
 def zone_yoy_growth(zone_year: DataFrame) -> DataFrame:
     """Trips of exactly the year before and growth; a gap year gives NULL, never a two-year step."""
-    prior = zone_year.select("zone_id", (F.col("pickup_year") + 1).alias("pickup_year"),
-                             F.col("completed_trips").alias("prior_year_completed_trips"))
-    # The prior side has one row per zone and year; bounded by valid zone ids times years seen.
-    joined = zone_year.join(bounded_broadcast(prior, zone_bound() * 64), ["zone_id", "pickup_year"], "left")
-    return joined.select(
+    return with_prior_year(zone_year).select(
         "zone_id", "pickup_year", "completed_trips", "prior_year_completed_trips",
-        ((F.col("completed_trips") - F.col("prior_year_completed_trips")).cast("double")
-         / F.col("prior_year_completed_trips").cast("double")).alias("yoy_completed_trip_growth"))
+        _growth().alias("yoy_completed_trip_growth"))
 
 
 def percentile_component(value: str, name: str) -> F.Column:
@@ -62,16 +80,14 @@ def percentile_component(value: str, name: str) -> F.Column:
 
 
 def _scored_population(zone_year: DataFrame) -> DataFrame:
-    latest = latest_year_zones(zone_year)
-    growth = zone_yoy_growth(zone_year).select("zone_id", "pickup_year", "prior_year_completed_trips",
-                                               "yoy_completed_trip_growth")
-    pop = (latest.join(growth, ["zone_id", "pickup_year"], "left")
+    pop = (latest_year_zones(with_prior_year(zone_year))
            .withColumns({
+               "yoy_completed_trip_growth": _growth(),
                "avg_observed_fare": C.ratio("observed_fare", "fare_trip_count"),
                "airport_trip_share": C.ratio("airport_trips", "completed_trips"),
-               "_growth_rank_value": F.coalesce(F.col("yoy_completed_trip_growth"), F.lit(0.0)),
-           }))
-    # The four ranks share one unpartitioned window stage over at most 265 latest-year zones.
+           })
+           .withColumn("_growth_rank_value", F.coalesce(F.col("yoy_completed_trip_growth"), F.lit(0.0))))
+    # The four ranks are unpartitioned windows over at most 265 latest-year zones.
     return pop.select(
         "*",
         percentile_component("completed_trips", "activity_component"),

@@ -15,7 +15,7 @@ from tripmarts import config
 from tripmarts.config import Window
 from tripmarts.functions import columns as C
 from tripmarts.operators import conform, marts, quality, reports, scoring, slices, staging, star
-from tripmarts.plans import build, dashboard
+from tripmarts.plans import build, dashboard, incremental
 from tripmarts.plans.warehouse import TripWarehouse, materialize
 from tripmarts.sources import contracts, loads
 from tripmarts.sources import tables as T
@@ -547,3 +547,24 @@ def forecast_backtest(spark: SparkSession, source_dir: str, first_origin=None, l
     fact = warehouse(spark, source_dir, window).fact
     kwargs = {k: v for k, v in (("first_origin", first_origin), ("last_origin", last_origin)) if v is not None}
     return reports.forecast_backtest(fact, **kwargs)
+
+
+# Incremental upkeep -------------------------------------------------------------------------
+
+def incremental_month_merge(spark: SparkSession, source_dir: str, cutoff=None, window: Window = Window(),
+                            store: TableStore | None = None) -> DataFrame:
+    """Fact of files before the cutoff, then each later month's files upserted by trip id."""
+    s = _sources(spark, source_dir)
+    kwargs = {"cutoff": cutoff} if cutoff is not None else {}
+    inc = incremental.run_incremental(spark, s[T.TAXI], s[T.APP], window=window, store=store, **kwargs)
+    return inc.fact()
+
+
+def late_trip_backfill(spark: SparkSession, source_dir: str, cutoff=None, window: Window = Window(),
+                       store: TableStore | None = None) -> DataFrame:
+    """Fare mart stored before the merges, then recomputed only for the months they touched."""
+    s = _sources(spark, source_dir)
+    kwargs = {"cutoff": cutoff} if cutoff is not None else {}
+    inc = incremental.run_incremental(spark, s[T.TAXI], s[T.APP], window=window, store=store, **kwargs)
+    inc.backfill_fares()
+    return inc.fares()
