@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType, StructType
+from pyspark.sql.types import ArrayType, DecimalType, NumericType, StructType
 
 from tripmarts import config
 
@@ -101,7 +101,7 @@ def read_envelopes(spark: SparkSession, folder: str, datasets: Sequence[str]) ->
 def read_rows(spark: SparkSession, folder: str, dataset: str, schema: StructType) -> DataFrame:
     """The data rows of one envelope, typed by `schema` (dates and times parsed back)."""
     text = spark.read.text(f"{folder}/{dataset}.json", wholetext=True)
-    env_schema = StructType().add("data", "array<" + schema.simpleString() + ">")
+    env_schema = StructType().add("data", ArrayType(schema))
     parsed = text.select(F.from_json("value", env_schema, JSON_OPTIONS).alias("e"))
     return parsed.select(F.inline("e.data")).select(*[f.name for f in schema.fields])
 
