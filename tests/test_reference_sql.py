@@ -13,9 +13,19 @@ ROUNDED = {c: 0.0100001 for c in ("activity_component", "growth_component", "far
 ROUNDED_QUERIES = {"zone_opportunity", "trip_summary"}
 
 
-@pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, sf001, name):
-    result = getattr(jobs, name)(spark, sf001)
-    expected = duck(sf001, reference_sql(name))
+def _compare(spark, folder, name):
+    result = getattr(jobs, name)(spark, folder)
+    expected = duck(folder, reference_sql(name))
     assert result.columns == list(expected.columns)
     assert_same_rows(result.toPandas(), expected, loose=ROUNDED if name in ROUNDED_QUERIES else None)
+
+
+@pytest.mark.parametrize("name", available())
+def test_job_matches_reference_sql(spark, sf001, name):
+    _compare(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", available())
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The small table set with NULLs, repeated rows and repeated keys."""
+    _compare(spark, odd_dir, name)
