@@ -117,4 +117,64 @@ zone_year AS (
         CAST(count(*) FILTER (WHERE is_airport_trip) AS BIGINT) AS airport_trips
     FROM conformed
     GROUP BY ALL
+),
+mart_market AS (
+    SELECT md5(concat_ws('|', strftime(pickup_month, '%Y-%m-%d'), borough, operator)) AS market_grain_key,
+           pickup_month, borough, operator, service_category, completed_trips, observed_fare, fare_trip_count,
+           paid_miles,
+           observed_fare / nullif(fare_trip_count, 0) AS avg_observed_fare,
+           observed_fare / nullif(paid_miles, 0) AS fare_per_paid_mile,
+           completed_trips / CAST(sum(completed_trips) OVER (PARTITION BY pickup_month, borough) AS DOUBLE)
+               AS completed_trip_share
+    FROM (
+        SELECT f.pickup_month, z.borough, f.operator, f.service_category,
+               CAST(count(*) AS BIGINT) AS completed_trips, sum(f.fare_amount) AS observed_fare,
+               CAST(count(f.fare_amount) AS BIGINT) AS fare_trip_count,
+               sum(CASE WHEN f.trip_miles > 0 THEN f.trip_miles END) AS paid_miles
+        FROM fct f JOIN dim_zone z ON z.zone_id = f.pickup_zone_id
+        GROUP BY ALL
+    ) g
+),
+mart_hourly AS (
+    SELECT md5(concat_ws('|', zone_id, day_of_week, pickup_hour)) AS demand_grain_key, zone_id, day_of_week,
+           pickup_hour, completed_trips, observed_days,
+           completed_trips / CAST(observed_days AS DOUBLE) AS avg_completed_trips_per_observed_day, avg_observed_fare
+    FROM (
+        SELECT pickup_zone_id AS zone_id, pickup_day_of_week AS day_of_week, pickup_hour,
+               CAST(count(*) AS BIGINT) AS completed_trips, CAST(count(DISTINCT date_key) AS BIGINT) AS observed_days,
+               avg(fare_amount) AS avg_observed_fare
+        FROM fct GROUP BY ALL
+    ) g
+),
+mart_concentration AS (
+    SELECT pickup_year, round(sum(share * share) * 10000, 0) AS completed_trip_hhi,
+           CAST(sum(n) AS BIGINT) AS completed_trips
+    FROM (
+        SELECT pickup_year, n, n / CAST(sum(n) OVER (PARTITION BY pickup_year) AS DOUBLE) AS share
+        FROM (SELECT pickup_year, operator, count(*) AS n FROM fct GROUP BY ALL) o
+    ) s
+    GROUP BY pickup_year
+),
+mart_zones AS (
+    SELECT c.zone_id, z.borough, z.zone_name, c.pickup_year AS analysis_year,
+           round(c.a, 2) AS activity_component, round(c.g, 2) AS growth_component,
+           round(c.f, 2) AS fare_component, round(c.p, 2) AS airport_component,
+           round(0.35 * c.a + 0.30 * c.g + 0.20 * c.f + 0.15 * c.p, 2) AS opportunity_score
+    FROM (
+        SELECT *,
+            100.0 * percent_rank() OVER (ORDER BY completed_trips ASC NULLS LAST) AS a,
+            100.0 * percent_rank() OVER (ORDER BY coalesce(growth, 0) ASC NULLS LAST) AS g,
+            100.0 * percent_rank() OVER (ORDER BY avg_fare ASC NULLS LAST) AS f,
+            100.0 * percent_rank() OVER (ORDER BY airport_share ASC NULLS LAST) AS p
+        FROM (
+            SELECT l.zone_id, l.pickup_year, l.completed_trips,
+                   (l.completed_trips - p.completed_trips) / CAST(p.completed_trips AS DOUBLE) AS growth,
+                   l.observed_fare / nullif(l.fare_trip_count, 0) AS avg_fare,
+                   l.airport_trips / CAST(l.completed_trips AS DOUBLE) AS airport_share
+            FROM zone_year l
+            LEFT JOIN zone_year p ON p.zone_id = l.zone_id AND p.pickup_year = l.pickup_year - 1
+            WHERE l.pickup_year = (SELECT max(pickup_year) FROM zone_year)
+        ) pop
+    ) c
+    JOIN dim_zone z ON z.zone_id = c.zone_id
 )
