@@ -129,19 +129,6 @@ def check_accepted_values(tables: Mapping[str, DataFrame], declared=ACCEPTED_VAL
     return _union([unaccepted_values(n, tables[t], c, vals) for n, t, c, vals in declared])
 
 
-def orphans(child_table: str, child: DataFrame, column: str, parent_table: str, parent: DataFrame,
-            key: str, parent_bound: int) -> DataFrame:
-    """Child rows whose non-NULL value has no parent row: counted rows and distinct values."""
-    keys = bounded_broadcast(parent.select(F.col(key).alias("_key")).distinct(), parent_bound)
-    missing = (child.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull())
-               .join(keys, F.col("_value") == F.col("_key"), "left_anti")
-               .groupBy("_value").agg(F.count(F.lit(1)).alias("n")))
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"),
-                       F.count(F.lit(1)).alias("orphan_values")).select(
-        F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
-        F.lit(parent_table).alias("parent_table"), "violating_rows", "orphan_values")
-
-
 def check_relationships(tables: Mapping[str, DataFrame], declared=RELATIONSHIPS) -> DataFrame:
     """Orphan counts of every declared reference, one scan per child table.
 
@@ -264,18 +251,31 @@ def declared_checks() -> list[Check]:
     return checks
 
 
-def quality_report(tables: Mapping[str, DataFrame], exclude_tags: tuple[str, ...] = ()) -> DataFrame:
+def quality_report(tables: Mapping[str, DataFrame], exclude_tags: tuple[str, ...] = (),
+                   trip_checks: DataFrame | None = None) -> DataFrame:
     """All declared checks as one table: table, check type, column, tag, violations, status.
 
     Checks carrying a tag in `exclude_tags` are left out (full-data builds skip the trip-key
     checks, each of which shuffles every trip id), as are checks of tables absent from `tables`.
+    When `trip_checks` is given (the trip-grain row checks already counted from the trip
+    cells of a build), the not-null, accepted-value and orphan checks of the trip-grain tables
+    are taken from it instead of scanning the trips again.
     """
     excluded = set(exclude_tags)
+    from_cells = trip_checks is not None
+
+    def covered(table: str, kind: str) -> bool:
+        return from_cells and table in TRIP_KEY_TABLES and kind in ("not_null", "accepted_values", "relationships")
+
     frames = []
+    if from_cells:
+        frames.append(trip_checks.where(F.col("tag").isNull() | ~F.col("tag").isin(list(excluded)) if excluded
+                                        else F.lit(True)))
     by_table: dict[str, list[str]] = {}
     for t, c in LAYER_NOT_NULL + MART_NOT_NULL:
-        if tag_of(t, c) not in excluded or tag_of(t, c) is None:
-            by_table.setdefault(t, []).append(c)
+        if covered(t, "not_null") or (tag_of(t, c) is not None and tag_of(t, c) in excluded):
+            continue
+        by_table.setdefault(t, []).append(c)
     for t, cols in by_table.items():
         if t not in tables:
             continue
@@ -286,6 +286,8 @@ def quality_report(tables: Mapping[str, DataFrame], exclude_tags: tuple[str, ...
     for chk in declared_checks():
         if (chk.tag is not None and chk.tag in excluded) or any(n not in tables for n in chk.needs):
             continue
+        if covered(chk.table_name, chk.check_type):
+            continue
         frames.append(chk.count(tables).select(
             F.lit(chk.table_name).alias("table_name"), F.lit(chk.check_type).alias("check_type"),
             F.lit(chk.column_name).alias("column_name"), F.lit(chk.tag).cast("string").alias("tag"),

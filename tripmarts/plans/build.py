@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.config import Window
-from tripmarts.operators import quality
+from tripmarts.operators import cells, quality
 from tripmarts.plans import dashboard
 from tripmarts.plans.warehouse import STORED_TABLES, VIEW_RELATIONS, BuiltWarehouse, TripWarehouse, materialize
 from tripmarts.sources import loads
@@ -69,10 +69,13 @@ def build_warehouse(spark: SparkSession, sources: RawSources, window: Window = W
     The report is stored as the `quality_report` table; a failing check marks the build failed.
     """
     store = store or TableStore(spark)
-    built = materialize(spark, TripWarehouse(sources, window), store)
+    with_trip_keys = quality.SAMPLE_ONLY not in exclude_tags
+    built = materialize(spark, TripWarehouse(sources, window), store, with_trip_keys)
     tables = check_tables(built, extra_tables)
     counts = store.store("build_table_counts", table_counts(tables))
-    report = store.store("quality_report", quality.quality_report(tables, exclude_tags))
+    trip_checks = cells.cell_checks(built.cells, tables["dim_service"], tables["dim_zone"], tables["dim_date"],
+                                    with_trip_keys)
+    report = store.store("quality_report", quality.quality_report(tables, exclude_tags, trip_checks))
     failed = [tuple(r) for r in report.where(F.col("status") == "fail").collect()]
     return BuildResult(built, counts, report, failed)
 
@@ -143,7 +146,7 @@ def end_to_end_refresh(spark: SparkSession, sources: dict[str, DataFrame], load_
     if built is None:
         return result
     provenance = dashboard.load_provenance(load_runs, raw.taxi, raw.app)
-    found = dashboard.datasets(built.warehouse, built.warehouse["fct_trips"], provenance)
+    found = dashboard.datasets(built.warehouse, built.warehouse.cells, provenance)
     folder = f"{store.run_dir}/dashboard"
     exported = run("export_dashboard", lambda: dashboard.export_dashboard(spark, found, folder))
     if exported is None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts import config
-from tripmarts.operators import marts
+from tripmarts.operators import cells
 from tripmarts.sources import contracts
 from tripmarts.sources.contracts import SortKey
 
@@ -66,10 +66,11 @@ def provenance_rollup(load_runs: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.coalesce("raw_row_count", F.lit(0))), F.lit(0)).cast("bigint").alias("total_raw_rows"))
 
 
-def datasets(tables, fact: DataFrame, provenance: DataFrame) -> dict[str, DataFrame]:
-    """The six datasets: marts without grain keys, the summary and the load record."""
+def datasets(tables, trip_cells: DataFrame, provenance: DataFrame) -> dict[str, DataFrame]:
+    """The six datasets: marts without grain keys, the summary (from the build's trip cells)
+    and the load record."""
     out = {
-        "summary": marts.trip_summary(fact),
+        "summary": cells.trip_summary(trip_cells),
         "market": tables["market_overview"].drop(GRAIN_KEYS["market"]),
         "zones": tables["zone_opportunity"],
         "fares": tables["fare_positioning"].drop(GRAIN_KEYS["fares"]),

@@ -369,7 +369,7 @@ def _published(spark: SparkSession, source_dir: str, window: Window, store: Tabl
     provenance = dashboard.load_provenance(T.read_table(spark, source_dir, T.LOADS),
                                            T.read_table(spark, source_dir, T.TAXI),
                                            T.read_table(spark, source_dir, T.APP))
-    return dashboard.datasets(built, built["fct_trips"], provenance)
+    return dashboard.datasets(built, built.cells, provenance)
 
 
 def check_publishable(spark: SparkSession, source_dir: str, window: Window = Window(),

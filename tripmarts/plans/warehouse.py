@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmarts.config import Window
-from tripmarts.operators import conform, marts, scoring, staging, star
+from tripmarts.operators import cells, conform, marts, scoring, staging, star
 from tripmarts.sources.store import TableStore
 from tripmarts.sources.tables import RawSources
 
@@ -94,6 +94,7 @@ class BuiltWarehouse:
 
     lazy: TripWarehouse
     tables: dict[str, DataFrame]
+    cells: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.tables:
@@ -101,22 +102,31 @@ class BuiltWarehouse:
         return self.lazy.relation(name)
 
 
-def materialize(spark: SparkSession, wh: TripWarehouse, store: TableStore | None = None) -> BuiltWarehouse:
+def materialize(spark: SparkSession, wh: TripWarehouse, store: TableStore | None = None,
+                with_trip_keys: bool = False) -> BuiltWarehouse:
     """Stores the dimensions and marts and registers staging, conformed and fact as views.
 
-    Dimensions are stored first; the marts that join a dimension then read its stored copy,
-    whose size (at most 265 zones) is known before the join is planned.
+    The trips are read once: they collapse into stored trip cells (date x hour x zone x
+    operator), and every dimension and mart is derived from the stored cells. The cells are
+    also the build's lineage cut: a lost executor recomputes marts from them, not from trips.
     """
     store = store or TableStore(spark)
-    tables: dict[str, DataFrame] = {}
     for name in VIEW_RELATIONS:
         store.view(name, wh.relation(name))
+    cell_table = store.store("trip_cells", cells.trip_cells(wh.conformed, with_trip_keys))
+    tables: dict[str, DataFrame] = {}
     tables["dim_zone"] = store.store("dim_zone", wh.dim_zone)
-    built = TripWarehouse(wh.sources, wh.window)
-    built.__dict__["dim_zone"] = tables["dim_zone"]
-    for name in STORED_TABLES[1:]:
-        tables[name] = store.store(name, built.relation(name))
-    return BuiltWarehouse(built, tables)
+    tables["dim_service"] = store.store("dim_service", cells.dim_service(cell_table))
+    tables["dim_date"] = store.store("dim_date", cells.dim_date(cell_table))
+    tables["market_overview"] = store.store("market_overview", cells.market_overview(cell_table, tables["dim_zone"]))
+    tables["fare_positioning"] = store.store("fare_positioning", cells.fare_positioning(cell_table))
+    tables["hourly_demand"] = store.store("hourly_demand", cells.hourly_demand(cell_table))
+    tables["market_concentration"] = store.store("market_concentration", cells.market_concentration(cell_table))
+    tables["zone_opportunity"] = store.store("zone_opportunity", cells.zone_opportunity(cell_table, tables["dim_zone"]))
+    lazy = TripWarehouse(wh.sources, wh.window)
+    lazy.__dict__["zone_year"] = cells.zone_yearly_metrics(cell_table)
+    store.view("zone_yearly_metrics", lazy.zone_year)
+    return BuiltWarehouse(lazy, tables, cell_table)
 
 
 def build(spark: SparkSession, sources: RawSources, window: Window = Window(),
