@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmarts import config
 from tripmarts.config import Window
 from tripmarts.functions import columns as C
-from tripmarts.operators import conform, marts, quality, reports, scoring, slices, staging, star
+from tripmarts.operators import conform, demand_model, marts, quality, reports, scoring, slices, staging, star
 from tripmarts.plans import build, dashboard, incremental
 from tripmarts.plans.warehouse import TripWarehouse, materialize
 from tripmarts.sources import contracts, loads
@@ -568,3 +568,11 @@ def late_trip_backfill(spark: SparkSession, source_dir: str, cutoff=None, window
     inc = incremental.run_incremental(spark, s[T.TAXI], s[T.APP], window=window, store=store, **kwargs)
     inc.backfill_fares()
     return inc.fares()
+
+
+def zone_demand_model(spark: SparkSession, source_dir: str, window: Window = Window(), step_weeks: int = 13,
+                      first_origin=None, last_origin=None) -> DataFrame:
+    """Gradient-boosted zone-hour forecast scored per rolling origin against the weekly baseline."""
+    fact = warehouse(spark, source_dir, window).fact
+    kwargs = {k: v for k, v in (("first_origin", first_origin), ("last_origin", last_origin)) if v is not None}
+    return demand_model.zone_demand_backtest(spark, fact, step_weeks=step_weeks, **kwargs)
