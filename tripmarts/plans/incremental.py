@@ -84,9 +84,14 @@ class IncrementalFact:
     def merge(self, taxi: DataFrame, app: DataFrame, month: dt.date, files: list[str]) -> MergeStep:
         """Upserts the rows of one month's files: new ids are inserted, existing ids replaced.
 
-        Only partitions holding a new row or an older copy of a new id are rewritten; merging
-        the same files again rewrites them with the same rows.
+        Only partitions holding a new row or an older copy of a new id are rewritten. Files already
+        recorded in the merge log are skipped, so merging a month again changes nothing.
         """
+        merged = {f for s in self.steps for f in s.files}
+        if files and all(f in merged for f in files):
+            step = MergeStep(month, [], 0, [])
+            self.steps.append(step)
+            return step
         batch = _one_per_trip(_fact_of(taxi, app, self.window))
         current = self.fact()
         older = current.select("trip_id", "pickup_month").join(batch.select("trip_id"), "trip_id", "left_semi")
