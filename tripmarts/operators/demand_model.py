@@ -64,8 +64,8 @@ def cell_features(weekly: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ModelOptions:
-    max_iter: int = 30
-    max_depth: int = 5
+    max_iter: int = 20
+    max_depth: int = 4
     seed: int = 7
 
 

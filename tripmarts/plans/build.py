@@ -111,7 +111,9 @@ def end_to_end_refresh(spark: SparkSession, sources: dict[str, DataFrame], load_
                        raise_on_failure: bool = True) -> RefreshResult:
     """Load raw feeds, build with checks, export six datasets; stop at the first failing stage.
 
-    'local' is full-data mode and leaves out the trip-key checks; 'sample' runs them all.
+    'local' is full-data mode and leaves out the trip-key checks; 'sample' runs them all. After
+    every stage the run log (stage, status, seconds, message) is stored as `refresh_log`, so the
+    outcome of a stopped run stays on record.
     """
     store = store or TableStore(spark)
     loaded_at = loaded_at or loads.utc_now()
@@ -123,10 +125,12 @@ def end_to_end_refresh(spark: SparkSession, sources: dict[str, DataFrame], load_
             value = fn()
         except Exception as exc:
             result.stages.append(StageLog(stage, "failed", time.monotonic() - start, str(exc)[:500]))
+            store.store("refresh_log", result.log(spark))
             if raise_on_failure:
                 raise StageFailed(stage, str(exc)[:500]) from exc
             return None
         result.stages.append(StageLog(stage, "passed", time.monotonic() - start))
+        store.store("refresh_log", result.log(spark))
         return value
 
     loaded = run("load_raw_feeds", lambda: loads.load_raw_feeds(spark, sources, mode, loaded_at, store))

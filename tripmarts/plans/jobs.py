@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmarts import config
 from tripmarts.config import Window
 from tripmarts.functions import columns as C
-from tripmarts.operators import conform, demand_model, marts, quality, reports, scoring, slices, staging, star
+from tripmarts.operators import cells, conform, demand_model, marts, quality, reports, scoring, slices, staging, star
 from tripmarts.plans import build, dashboard, incremental
 from tripmarts.plans.warehouse import TripWarehouse, materialize
 from tripmarts.sources import contracts, loads
@@ -280,8 +280,28 @@ def check_non_negative(spark: SparkSession, source_dir: str, window: Window = Wi
 
 def quality_report(spark: SparkSession, source_dir: str, window: Window = Window(),
                    exclude_tags: tuple[str, ...] = ()) -> DataFrame:
-    """All declared checks of every layer as one table; pass ('sample_only',) to skip trip keys."""
-    return quality.quality_report(_lazy_tables(spark, source_dir, window), exclude_tags)
+    """All declared checks of every layer as one table; pass ('sample_only',) to skip trip keys.
+
+    The trip-grain checks are counted from trip cells (one scan of the trips), checkpointed to
+    the shared folder so the dimensions and marts the other checks address reuse them.
+    """
+    wh = warehouse(spark, source_dir, window)
+    with_keys = quality.SAMPLE_ONLY not in exclude_tags
+    trip_cells = cells.trip_cells(wh.conformed, with_keys).checkpoint(eager=True)
+    zone_dim = wh.dim_zone
+    tables = {
+        "dim_zone": zone_dim, "taxi_zones": zone_dim,
+        "dim_service": cells.dim_service(trip_cells), "dim_date": cells.dim_date(trip_cells),
+        "market_overview": cells.market_overview(trip_cells, zone_dim),
+        "fare_positioning": cells.fare_positioning(trip_cells), "hourly_demand": cells.hourly_demand(trip_cells),
+        "market_concentration": cells.market_concentration(trip_cells),
+        "zone_opportunity": cells.zone_opportunity(trip_cells, zone_dim),
+        "zone_yearly_metrics": cells.zone_yearly_metrics(trip_cells),
+        "stage_taxi_trips": wh.staged_taxi, "stage_app_trips": wh.staged_app, "conformed_trips": wh.conformed,
+        "fct_trips": wh.fact, "load_runs": T.read_table(spark, source_dir, T.LOADS),
+    }
+    trip_checks = cells.cell_checks(trip_cells, tables["dim_service"], zone_dim, tables["dim_date"], with_keys)
+    return quality.quality_report(tables, exclude_tags, trip_checks)
 
 
 # Loads --------------------------------------------------------------------------------------
