@@ -131,3 +131,29 @@ def trip_summary(fact: DataFrame) -> DataFrame:
         C.round2(C.ratio(F.sum("fs"), F.sum("fc"))).alias("avg_observed_fare"),
         F.min("lo").alias("period_start"),
         F.max("hi").alias("period_end"))
+
+
+def grain_keys(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Distinct keys of the hashed grains, with the '|'-joined text each key hashes.
+
+    Services hash (service type, operator); market rows (month, borough, operator) over trips in
+    known zones; fare rows (month, operator); demand cells (zone, weekday, hour). NULL parts are
+    skipped, as in the marts.
+    """
+    z = bounded_broadcast(zones.select("zone_id", "borough"), zone_bound())
+    month = C.month_text("pickup_month")
+    parts = {
+        "service": [F.col("service_type"), F.col("operator")],
+        "fare": [month, F.col("operator")],
+        "demand": [F.col("pickup_zone_id").cast("string"), F.col("pickup_day_of_week").cast("string"),
+                   F.col("pickup_hour").cast("string")],
+    }
+    frames = [fact.select(F.lit(g).alias("grain"), F.concat_ws("|", *cols).alias("key_text")).distinct()
+              for g, cols in parts.items()]
+    market = (fact.join(z, fact["pickup_zone_id"] == z["zone_id"], "inner")
+              .select(F.lit("market").alias("grain"), F.concat_ws("|", month, "borough", "operator").alias("key_text"))
+              .distinct())
+    out = frames[0]
+    for f in frames[1:] + [market]:
+        out = out.unionByName(f)
+    return out.withColumn("grain_key", F.md5("key_text"))

@@ -102,6 +102,12 @@ def zone_percentiles(zone_year: DataFrame) -> DataFrame:
     return _scored_population(zone_year).select("zone_id", *COMPONENT_COLUMNS)
 
 
+def scored_zone_labels(scored: DataFrame, zones: DataFrame) -> DataFrame:
+    """Borough and zone name of scored zones, joined after ranking: unknown zones drop out here."""
+    labels = bounded_broadcast(zones.select("zone_id", "borough", "zone_name"), zone_bound())
+    return scored.join(labels, "zone_id", "inner")
+
+
 def zone_opportunity(zone_year: DataFrame, zones: DataFrame, weights=config.SCORE_WEIGHTS) -> DataFrame:
     """Weighted percentile score of latest-year zones, labelled from the zone dimension.
 
@@ -114,8 +120,7 @@ def zone_opportunity(zone_year: DataFrame, zones: DataFrame, weights=config.SCOR
         term = F.lit(float(weight)) * F.col(component)
         score = term if score is None else score + term
     scored = scored.withColumn("opportunity_score", score)
-    labels = bounded_broadcast(zones.select("zone_id", "borough", "zone_name"), zone_bound())
-    return (scored.join(labels, "zone_id", "inner")
+    return (scored_zone_labels(scored, zones)
             .select("zone_id", "borough", "zone_name",
                     F.col("pickup_year").alias("analysis_year"),
                     "completed_trips", "prior_year_completed_trips", "yoy_completed_trip_growth",

@@ -43,6 +43,16 @@ def type_app_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.type_app_trips(T.read_table(spark, source_dir, T.APP))
 
 
+def valid_taxi_trips(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Typed taxi rows that pass every validity rule and the window."""
+    return staging.valid_taxi_trips(type_taxi_trips(spark, source_dir), window)
+
+
+def valid_app_trips(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Typed app rows that pass every validity rule (no total rule) and the window."""
+    return staging.valid_app_trips(type_app_trips(spark, source_dir), window)
+
+
 def analysis_window(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
     """Raw taxi rows whose pickup lies in the half-open window."""
     return staging.analysis_window(T.read_table(spark, source_dir, T.TAXI), "tpep_pickup_datetime", window)
@@ -221,6 +231,18 @@ def zone_percentiles(spark: SparkSession, source_dir: str, window: Window = Wind
     return scoring.zone_percentiles(warehouse(spark, source_dir, window).zone_year)
 
 
+def scored_zone_labels(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Latest-year scores with borough and name; zones missing from the lookup ranked, then dropped."""
+    return warehouse(spark, source_dir, window).zone_opportunity.select(
+        "zone_id", "borough", "zone_name", "analysis_year", "opportunity_score")
+
+
+def grain_keys(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Every key of the four hashed grains with the text it hashes: service, market, fare, demand."""
+    wh = warehouse(spark, source_dir, window)
+    return marts.grain_keys(wh.fact, wh.dim_zone)
+
+
 def zone_opportunity(spark: SparkSession, source_dir: str, window: Window = Window(),
                      store: TableStore | None = None) -> DataFrame:
     """Flagship: latest-year zone opportunity scores, stored as the `zone_opportunity` table."""
