@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tripmarts.operators import marts, quality, scoring, slices, star
+from tripmarts.operators import marts, quality, scoring, slices
 from tripmarts.plans import dashboard
 
-from builders import T0, app_row, frames, taxi_row
+from builders import app_row, frames, taxi_row
 
 ZONE_YEAR = "zone_id int, pickup_year int, completed_trips bigint, observed_fare double, " \
             "fare_trip_count bigint, airport_trips bigint"

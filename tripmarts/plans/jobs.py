@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmarts import config
 from tripmarts.config import Window
 from tripmarts.functions import columns as C
-from tripmarts.operators import cells, conform, demand_model, marts, quality, reports, scoring, slices, staging, star
+from tripmarts.operators import cells, conform, demand_model, marts, quality, reports, scoring, slices, staging
 from tripmarts.plans import build, dashboard, incremental
 from tripmarts.plans.warehouse import TripWarehouse, materialize
 from tripmarts.sources import contracts, loads
