@@ -188,3 +188,48 @@ def cell_checks(cells: DataFrame, dim_service: DataFrame, dim_zone: DataFrame, d
                               F.lit(tag).cast("string").alias("tag"), F.col(f"c{i}").alias("violations"))
                      for i, (t, k, c, tag, _) in enumerate(checks)])
     return counted.select(F.inline(rows))
+
+
+def unaccepted_trip_values(cells: DataFrame) -> DataFrame:
+    """Trip-grain values outside their accepted lists with their trip counts (check_name, value, rows)."""
+    frames = []
+    for name, table, column, accepted in quality.ACCEPTED_VALUES:
+        if table not in quality.TRIP_KEY_TABLES:
+            continue
+        scope = (F.col("service_type") == "yellow" if table == "stage_taxi_trips"
+                 else F.col("service_type") == "fhvhv" if table == "stage_app_trips" else F.lit(True))
+        c = F.col(column)
+        frames.append(cells.where(scope & c.isNotNull() & ~c.isin(list(accepted))).groupBy(column)
+                      .agg(F.sum("trips").cast("bigint").alias("rows"))
+                      .select(F.lit(name).alias("check_name"), F.col(column).cast("string").alias("value"), "rows"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def fact_orphans(cells: DataFrame, dim_service: DataFrame, dim_zone: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orphan references of the fact, counted from cells: trips and distinct values per reference."""
+    svc = bounded_broadcast(dim_service.select(F.col("service_key").alias("_svc")).distinct(),
+                            quality.PARENT_ROW_BOUNDS["dim_service"])
+    zone = bounded_broadcast(dim_zone.select(F.col("zone_id").alias("_zone")).distinct(), zone_bound())
+    day = bounded_broadcast(dim_date.select(F.col("date_key").alias("_day")).distinct(),
+                            quality.PARENT_ROW_BOUNDS["dim_date"])
+    keyed = cells.withColumn("_key", C.hash_key("service_type", "operator"))
+    j = (keyed.join(svc, F.col("_key") == F.col("_svc"), "left")
+         .join(zone, F.col("pickup_zone_id") == F.col("_zone"), "left")
+         .join(day, F.col("pickup_date") == F.col("_day"), "left"))
+    refs = (("service_key", "dim_service", F.col("_key"), F.col("_svc")),
+            ("pickup_zone_id", "dim_zone", F.col("pickup_zone_id"), F.col("_zone")),
+            ("date_key", "dim_date", F.col("pickup_date"), F.col("_day")))
+    aggs = []
+    for i, (_, _, value, key) in enumerate(refs):
+        orphan = value.isNotNull() & key.isNull()
+        aggs += [F.coalesce(F.sum(F.when(orphan, F.col("trips"))), F.lit(0)).cast("bigint").alias(f"r{i}"),
+                 F.count_distinct(F.when(orphan, value)).alias(f"v{i}")]
+    counted = j.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit("fct_trips").alias("child_table"), F.lit(col).alias("child_column"),
+                              F.lit(parent).alias("parent_table"), F.col(f"r{i}").alias("violating_rows"),
+                              F.col(f"v{i}").cast("bigint").alias("orphan_values"))
+                     for i, (col, parent, _, _) in enumerate(refs)])
+    return counted.select(F.inline(rows))

@@ -253,6 +253,7 @@ def zone_opportunity(spark: SparkSession, source_dir: str, window: Window = Wind
 # Data checks --------------------------------------------------------------------------------
 
 def _lazy_tables(spark: SparkSession, source_dir: str, window: Window = Window()) -> dict[str, DataFrame]:
+    """Every relation the checks address, each computed directly from the trips."""
     wh = warehouse(spark, source_dir, window)
     names = {"dim_zone", "dim_service", "dim_date", "market_overview", "fare_positioning", "hourly_demand",
              "market_concentration", "zone_opportunity", "stage_taxi_trips", "stage_app_trips",
@@ -263,20 +264,54 @@ def _lazy_tables(spark: SparkSession, source_dir: str, window: Window = Window()
     return tables
 
 
+def _cell_tables(spark: SparkSession, source_dir: str, window: Window = Window(),
+                 with_trip_keys: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Trip cells (one scan of the trips, checkpointed to the shared folder) and every relation the
+    checks address: dimensions and marts derived from the cells, trip-grain layers lazy."""
+    wh = warehouse(spark, source_dir, window)
+    trip_cells = cells.trip_cells(wh.conformed, with_trip_keys).checkpoint(eager=True)
+    zone_dim = wh.dim_zone
+    tables = {
+        "dim_zone": zone_dim, "taxi_zones": zone_dim,
+        "dim_service": cells.dim_service(trip_cells), "dim_date": cells.dim_date(trip_cells),
+        "market_overview": cells.market_overview(trip_cells, zone_dim),
+        "fare_positioning": cells.fare_positioning(trip_cells), "hourly_demand": cells.hourly_demand(trip_cells),
+        "market_concentration": cells.market_concentration(trip_cells),
+        "zone_opportunity": cells.zone_opportunity(trip_cells, zone_dim),
+        "zone_yearly_metrics": cells.zone_yearly_metrics(trip_cells),
+        "stage_taxi_trips": wh.staged_taxi, "stage_app_trips": wh.staged_app, "conformed_trips": wh.conformed,
+        "fct_trips": wh.fact, "load_runs": T.read_table(spark, source_dir, T.LOADS),
+    }
+    return trip_cells, tables
+
+
 def check_not_null(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
-    return quality.check_not_null(_lazy_tables(spark, source_dir, window))
+    """NULL counts of the declared not-null columns; the fact's trip ids are counted in the cells."""
+    trip_cells, tables = _cell_tables(spark, source_dir, window, with_trip_keys=True)
+    small = [(t, c) for t, c in quality.MART_NOT_NULL if t != "fct_trips"]
+    fact_ids = trip_cells.agg(F.coalesce(F.sum("null_trip_id"), F.lit(0)).cast("bigint").alias("violating_rows")) \
+        .select(F.lit("fct_trips").alias("table_name"), F.lit("trip_id").alias("column_name"), "violating_rows")
+    return quality.check_not_null(tables, tuple(small)).unionByName(fact_ids)
 
 
 def check_unique(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
-    return quality.check_unique(_lazy_tables(spark, source_dir, window))
+    """Repeated key values; mart keys come from cell-derived marts, trip ids from the fact."""
+    return quality.check_unique(_cell_tables(spark, source_dir, window)[1])
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
-    return quality.check_accepted_values(_lazy_tables(spark, source_dir, window))
+    """Values outside their lists: trip-grain checks counted in the cells, load modes in the log."""
+    trip_cells, tables = _cell_tables(spark, source_dir, window)
+    load_checks = tuple(c for c in quality.ACCEPTED_VALUES if c[1] not in quality.TRIP_KEY_TABLES)
+    return cells.unaccepted_trip_values(trip_cells).unionByName(quality.check_accepted_values(tables, load_checks))
 
 
 def check_relationships(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
-    return quality.check_relationships(_lazy_tables(spark, source_dir, window))
+    """Orphan references: the fact's counted in the cells, the hourly mart's against the zones."""
+    trip_cells, tables = _cell_tables(spark, source_dir, window)
+    hourly = tuple(r for r in quality.RELATIONSHIPS if r[0] != "fct_trips")
+    return cells.fact_orphans(trip_cells, tables["dim_service"], tables["dim_zone"], tables["dim_date"]).unionByName(
+        quality.check_relationships(tables, hourly))
 
 
 def check_row_counts(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
@@ -307,22 +342,10 @@ def quality_report(spark: SparkSession, source_dir: str, window: Window = Window
     The trip-grain checks are counted from trip cells (one scan of the trips), checkpointed to
     the shared folder so the dimensions and marts the other checks address reuse them.
     """
-    wh = warehouse(spark, source_dir, window)
     with_keys = quality.SAMPLE_ONLY not in exclude_tags
-    trip_cells = cells.trip_cells(wh.conformed, with_keys).checkpoint(eager=True)
-    zone_dim = wh.dim_zone
-    tables = {
-        "dim_zone": zone_dim, "taxi_zones": zone_dim,
-        "dim_service": cells.dim_service(trip_cells), "dim_date": cells.dim_date(trip_cells),
-        "market_overview": cells.market_overview(trip_cells, zone_dim),
-        "fare_positioning": cells.fare_positioning(trip_cells), "hourly_demand": cells.hourly_demand(trip_cells),
-        "market_concentration": cells.market_concentration(trip_cells),
-        "zone_opportunity": cells.zone_opportunity(trip_cells, zone_dim),
-        "zone_yearly_metrics": cells.zone_yearly_metrics(trip_cells),
-        "stage_taxi_trips": wh.staged_taxi, "stage_app_trips": wh.staged_app, "conformed_trips": wh.conformed,
-        "fct_trips": wh.fact, "load_runs": T.read_table(spark, source_dir, T.LOADS),
-    }
-    trip_checks = cells.cell_checks(trip_cells, tables["dim_service"], zone_dim, tables["dim_date"], with_keys)
+    trip_cells, tables = _cell_tables(spark, source_dir, window, with_keys)
+    trip_checks = cells.cell_checks(trip_cells, tables["dim_service"], tables["dim_zone"], tables["dim_date"],
+                                    with_keys)
     return quality.quality_report(tables, exclude_tags, trip_checks)
 
 
