@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmarts.functions import columns as C
+from tripmarts.sources.store import TableStore
 
 HISTORY_WEEKS = 4
 LAGS = tuple(f"lag{k}" for k in range(1, HISTORY_WEEKS + 1))
@@ -88,13 +89,14 @@ def origins_between(first: dt.date, last: dt.date, step_weeks: int) -> list[dt.d
 
 def zone_demand_backtest(spark: SparkSession, fact: DataFrame, first_origin: dt.date = dt.date(2024, 1, 7),
                          last_origin: dt.date = dt.date(2025, 12, 21), step_weeks: int = 13,
-                         options: ModelOptions = ModelOptions()) -> DataFrame:
+                         options: ModelOptions = ModelOptions(), store: TableStore | None = None) -> DataFrame:
     """Per origin: cells, actual trips, both forecasts' totals and mean absolute errors.
 
-    The feature table is checkpointed once (to the shared checkpoint folder) and every origin's
-    fit and score reads it, so the trips are aggregated once for all origins.
+    The feature table is written once to the shared folder and every origin's fit and score
+    reads it, so the trips are aggregated once for all origins.
     """
-    features = cell_features(weekly_cells(fact)).checkpoint(eager=True)
+    store = store or TableStore(spark)
+    features = spark.read.parquet(store.write("zone_hour_features", cell_features(weekly_cells(fact))))
     first_week = features.agg(F.min("target_week")).first()[0]
     if first_week is None:
         return spark.createDataFrame([], RESULT_SCHEMA)

@@ -265,11 +265,11 @@ def _lazy_tables(spark: SparkSession, source_dir: str, window: Window = Window()
 
 
 def _cell_tables(spark: SparkSession, source_dir: str, window: Window = Window(),
-                 with_trip_keys: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Trip cells (one scan of the trips, checkpointed to the shared folder) and every relation the
+                 with_trip_keys: bool = False, store: TableStore | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Trip cells (one scan of the trips, written once to the shared folder) and every relation the
     checks address: dimensions and marts derived from the cells, trip-grain layers lazy."""
     wh = warehouse(spark, source_dir, window)
-    trip_cells = cells.trip_cells(wh.conformed, with_trip_keys).checkpoint(eager=True)
+    trip_cells = (store or TableStore(spark)).store("trip_cells", cells.trip_cells(wh.conformed, with_trip_keys))
     zone_dim = wh.dim_zone
     tables = {
         "dim_zone": zone_dim, "taxi_zones": zone_dim,
@@ -339,8 +339,8 @@ def quality_report(spark: SparkSession, source_dir: str, window: Window = Window
                    exclude_tags: tuple[str, ...] = ()) -> DataFrame:
     """All declared checks of every layer as one table; pass ('sample_only',) to skip trip keys.
 
-    The trip-grain checks are counted from trip cells (one scan of the trips), checkpointed to
-    the shared folder so the dimensions and marts the other checks address reuse them.
+    The trip-grain checks are counted from trip cells (one scan of the trips), written to the
+    shared folder so the dimensions and marts the other checks address reuse them.
     """
     with_keys = quality.SAMPLE_ONLY not in exclude_tags
     trip_cells, tables = _cell_tables(spark, source_dir, window, with_keys)
@@ -640,4 +640,4 @@ def zone_demand_model(spark: SparkSession, source_dir: str, window: Window = Win
     """Gradient-boosted zone-hour forecast scored per rolling origin against the weekly baseline."""
     fact = warehouse(spark, source_dir, window).fact
     kwargs = {k: v for k, v in (("first_origin", first_origin), ("last_origin", last_origin)) if v is not None}
-    return demand_model.zone_demand_backtest(spark, fact, step_weeks=step_weeks, **kwargs)
+    return demand_model.zone_demand_backtest(spark, fact, step_weeks=step_weeks, store=TableStore(spark), **kwargs)
