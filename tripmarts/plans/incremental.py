@@ -1,9 +1,14 @@
 """Incremental upkeep of a stored trip fact: upsert newly landed monthly files by trip id.
 
 The fact is stored partitioned by pickup_month. A merge stages the new files, finds the months
-it touches (months of the new rows, and months holding an older copy of any new trip id), and
-rewrites only those partitions. The fare mart, also stored by month, is then recomputed for the
-touched months only.
+it touches (months of the new rows, and months that may hold an older copy of a new trip id),
+and rewrites only those partitions. The fare mart, also stored by month, is then recomputed for
+the touched months only.
+
+A trip id hashes the service, the file's base name and the row number, so an older copy of a new
+id can only come from an earlier landing of a file with the same base name. A small index of
+(service, base name, pickup month) per landing answers where such copies may lie, so a merge
+never scans the stored fact's ids.
 """
 
 from __future__ import annotations
@@ -14,7 +19,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmarts import config
 from tripmarts.config import Window
+from tripmarts.functions import columns as C
 from tripmarts.operators import conform, marts, staging, star
 from tripmarts.sources.loads import file_month
 from tripmarts.sources.store import TableStore
@@ -34,6 +41,17 @@ def _one_per_trip(fact: DataFrame) -> DataFrame:
     return fact.dropDuplicates(["trip_id"])
 
 
+def _file_months(taxi: DataFrame, app: DataFrame) -> DataFrame:
+    """Pickup months each landed file's rows fall in, per service and base name (raw rows, so a
+    superset of where its staged rows can be)."""
+    def months(df: DataFrame, service: str, pickup: str) -> DataFrame:
+        return df.select(F.lit(service).alias("service_type"), C.base_name("source_file").alias("base_name"),
+                         F.trunc(F.col(pickup).cast("date"), "month").alias("pickup_month"))
+    both = months(taxi, config.TAXI_SERVICE_TYPE, "tpep_pickup_datetime").unionByName(
+        months(app, config.APP_SERVICE_TYPE, "pickup_datetime"))
+    return both.where(F.col("pickup_month").isNotNull()).distinct()
+
+
 def _months(df: DataFrame) -> list[dt.date]:
     """Distinct pickup months of a relation: a short list, bounded by the months of the window."""
     return sorted(r[0] for r in df.select("pickup_month").distinct().collect() if r[0] is not None)
@@ -55,6 +73,7 @@ class IncrementalFact:
     store: TableStore
     window: Window = field(default_factory=Window)
     steps: list[MergeStep] = field(default_factory=list)
+    landings: int = 0
 
     @property
     def fact_path(self) -> str:
@@ -64,6 +83,17 @@ class IncrementalFact:
     def fare_path(self) -> str:
         return f"{self.store.run_dir}/{FARE_TABLE}"
 
+    @property
+    def index_path(self) -> str:
+        return f"{self.store.run_dir}/file_months"
+
+    def _record_landing(self, taxi: DataFrame, app: DataFrame) -> DataFrame:
+        """Appends this landing's (service, base name, pickup month) rows to the index."""
+        fresh = _file_months(taxi, app)
+        fresh.write.mode("errorifexists").parquet(f"{self.index_path}/landing={self.landings}")
+        self.landings += 1
+        return fresh
+
     def fact(self) -> DataFrame:
         df = self.spark.read.parquet(self.fact_path)
         return df.select(*star.FACT_COLUMNS)
@@ -78,6 +108,7 @@ class IncrementalFact:
         """Stores the initial fact (one row per trip id) and its fare mart, both by month."""
         fact = _one_per_trip(_fact_of(taxi, app, self.window))
         fact.write.mode("errorifexists").partitionBy("pickup_month").parquet(self.fact_path)
+        self._record_landing(taxi, app)
         marts.fare_positioning(self.fact()).write.mode("errorifexists").partitionBy("pickup_month").parquet(
             self.fare_path)
 
@@ -94,7 +125,9 @@ class IncrementalFact:
             return step
         batch = _one_per_trip(_fact_of(taxi, app, self.window))
         current = self.fact()
-        older = current.select("trip_id", "pickup_month").join(batch.select("trip_id"), "trip_id", "left_semi")
+        landed_before = self.spark.read.parquet(self.index_path)
+        arriving = _file_months(taxi, app).select("service_type", "base_name").distinct()
+        older = landed_before.join(arriving, ["service_type", "base_name"], "left_semi")
         touched = sorted(set(_months(batch)) | set(_months(older)))
         step = MergeStep(month, files, 0, touched)
         if touched:
@@ -108,6 +141,7 @@ class IncrementalFact:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("pickup_month").parquet(self.fact_path))
             step.rows = batch.count()
+        self._record_landing(taxi, app)
         self.steps.append(step)
         return step
 
