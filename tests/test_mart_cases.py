@@ -192,3 +192,10 @@ def test_checks_find_seeded_faults(spark):
     modes = spark.createDataFrame([("local",), ("LOCAL",), ("Local ",), (None,)], "data_mode string")
     bad = quality.check_accepted_values({"load_runs": modes}, (("data_mode", "load_runs", "data_mode", ("sample", "local")),))
     assert sorted(r["value"] for r in bad.collect()) == ["LOCAL", "Local "]
+
+
+def test_row_count_check_against_a_known_total(spark):
+    wh = _fact(spark, taxi=[taxi_row(i) for i in range(3)])
+    known = spark.createDataFrame([(3,)], "conformed_rows bigint")
+    assert quality.counts_differ(known, wh.fact).count() == 0
+    assert quality.counts_differ(known, wh.fact.limit(1)).collect()[0]["fact_rows"] == 1

@@ -173,6 +173,15 @@ def check_row_counts(conformed: DataFrame, fact: DataFrame) -> DataFrame:
     return totals.where(F.col("conformed_rows") != F.col("fact_rows"))
 
 
+def counts_differ(conformed_rows: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row when a known conformed row count differs from the fact's count."""
+    both = (conformed_rows.select(F.col("conformed_rows").cast("bigint"), F.lit(0).cast("bigint").alias("fact_rows"))
+            .unionByName(fact.agg(F.lit(0).cast("bigint").alias("conformed_rows"), F.count(F.lit(1)).alias("fact_rows"))))
+    totals = both.agg(F.sum("conformed_rows").cast("bigint").alias("conformed_rows"),
+                      F.sum("fact_rows").cast("bigint").alias("fact_rows"))
+    return totals.where(F.col("conformed_rows") != F.col("fact_rows"))
+
+
 def check_ratio_reconciles(market: DataFrame, tolerance: float = config.CHECK_TOLERANCE) -> DataFrame:
     """Market rows whose stored ratios differ from numerator / denominator beyond tolerance."""
     pairs = (("avg_observed_fare", "observed_fare", "fare_trip_count"),
@@ -252,14 +261,16 @@ def declared_checks() -> list[Check]:
 
 
 def quality_report(tables: Mapping[str, DataFrame], exclude_tags: tuple[str, ...] = (),
-                   trip_checks: DataFrame | None = None) -> DataFrame:
+                   trip_checks: DataFrame | None = None, conformed_rows: DataFrame | None = None) -> DataFrame:
     """All declared checks as one table: table, check type, column, tag, violations, status.
 
     Checks carrying a tag in `exclude_tags` are left out (full-data builds skip the trip-key
     checks, each of which shuffles every trip id), as are checks of tables absent from `tables`.
     When `trip_checks` is given (the trip-grain row checks already counted from the trip
     cells of a build), the not-null, accepted-value and orphan checks of the trip-grain tables
-    are taken from it instead of scanning the trips again.
+    are taken from it instead of scanning the trips again. `conformed_rows` (one row, column
+    `conformed_rows`, e.g. the trip total of the cells) stands in for a count of the conformed
+    trips in the row-count check, so only the fact is counted.
     """
     excluded = set(exclude_tags)
     from_cells = trip_checks is not None
@@ -288,7 +299,11 @@ def quality_report(tables: Mapping[str, DataFrame], exclude_tags: tuple[str, ...
             continue
         if covered(chk.table_name, chk.check_type):
             continue
-        frames.append(chk.count(tables).select(
+        if chk.check_type == "row_count_preserved" and conformed_rows is not None:
+            counted = _count_rows(counts_differ(conformed_rows, tables["fct_trips"]))
+        else:
+            counted = chk.count(tables)
+        frames.append(counted.select(
             F.lit(chk.table_name).alias("table_name"), F.lit(chk.check_type).alias("check_type"),
             F.lit(chk.column_name).alias("column_name"), F.lit(chk.tag).cast("string").alias("tag"),
             F.col("violations").cast("bigint").alias("violations")))

@@ -75,7 +75,8 @@ def build_warehouse(spark: SparkSession, sources: RawSources, window: Window = W
     counts = store.store("build_table_counts", table_counts(tables))
     trip_checks = cells.cell_checks(built.cells, tables["dim_service"], tables["dim_zone"], tables["dim_date"],
                                     with_trip_keys)
-    report = store.store("quality_report", quality.quality_report(tables, exclude_tags, trip_checks))
+    conformed_rows = built.cells.agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("conformed_rows"))
+    report = store.store("quality_report", quality.quality_report(tables, exclude_tags, trip_checks, conformed_rows))
     failed = [tuple(r) for r in report.where(F.col("status") == "fail").collect()]
     return BuildResult(built, counts, report, failed)
 

@@ -346,7 +346,8 @@ def quality_report(spark: SparkSession, source_dir: str, window: Window = Window
     trip_cells, tables = _cell_tables(spark, source_dir, window, with_keys)
     trip_checks = cells.cell_checks(trip_cells, tables["dim_service"], tables["dim_zone"], tables["dim_date"],
                                     with_keys)
-    return quality.quality_report(tables, exclude_tags, trip_checks)
+    conformed_rows = trip_cells.agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("conformed_rows"))
+    return quality.quality_report(tables, exclude_tags, trip_checks, conformed_rows)
 
 
 # Loads --------------------------------------------------------------------------------------
