@@ -22,7 +22,8 @@ def duck(source_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    """Plain Python value of a pandas cell: NULL-likes to None, arrays to tuples, numpy scalars unwrapped."""
+    if v is None or (not hasattr(v, "ndim") and (v is pd.NA or v is pd.NaT)):
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -30,6 +31,8 @@ def _norm(v):
         return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())

@@ -13,8 +13,12 @@ ROUNDED = {c: 0.0100001 for c in ("activity_component", "growth_component", "far
 ROUNDED_QUERIES = {"zone_opportunity", "trip_summary"}
 
 
+# Inventory names registered for jobs that carry another name in the library.
+ALIASES = {"raw_reload": "load_raw_feeds", "json_contract_export": "export_dashboard"}
+
+
 def _compare(spark, folder, name):
-    result = getattr(jobs, name)(spark, folder)
+    result = getattr(jobs, ALIASES.get(name, name))(spark, folder)
     expected = duck(folder, reference_sql(name))
     assert result.columns == list(expected.columns)
     assert_same_rows(result.toPandas(), expected, loose=ROUNDED if name in ROUNDED_QUERIES else None)
