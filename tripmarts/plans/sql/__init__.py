@@ -21,10 +21,14 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
-def reference_sql(query: str) -> str:
-    """Full DuckDB statement computing `query` from the raw tables."""
-    body = _read(f"{query}.sql")
+def with_layers(body: str) -> str:
+    """A query body as one statement: the warehouse layers first, unless it brings its own WITH."""
     stripped = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).lstrip()
     if stripped.upper().startswith("WITH"):
         return body
     return _read(LAYERS) + "\n" + body
+
+
+def reference_sql(query: str) -> str:
+    """Full DuckDB statement computing `query` from the raw tables."""
+    return with_layers(_read(f"{query}.sql"))
