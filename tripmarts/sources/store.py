@@ -36,8 +36,16 @@ def relation_kind(spark: SparkSession, name: str) -> str | None:
     return "view" if (t.isTemporary or (t.tableType or "").upper() == "VIEW") else "table"
 
 
-def drop_relation(spark: SparkSession, name: str) -> None:
-    """Removes a catalog entry whatever kind it is; external table data is left in place."""
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def drop_relation(spark: SparkSession, name: str, aside_suffix: str | None = None) -> None:
+    """Frees a catalog name whatever holds it, without deleting any data.
+
+    Views and external tables only lose their catalog entry. A managed table owns its files, so it
+    is renamed aside (to `<name>_<suffix>`) instead of dropped.
+    """
     kind = relation_kind(spark, name)
     if kind is None:
         return
@@ -45,9 +53,12 @@ def drop_relation(spark: SparkSession, name: str) -> None:
     if t.isTemporary:
         spark.catalog.dropTempView(name)
     elif kind == "view":
-        spark.sql(f"DROP VIEW IF EXISTS `{name}`")
+        spark.sql(f"DROP VIEW IF EXISTS {_quoted(name)}")
+    elif (t.tableType or "").upper() == "MANAGED":
+        suffix = aside_suffix or new_run_id().replace("-", "_")
+        spark.sql(f"ALTER TABLE {_quoted(name)} RENAME TO {_quoted(f'{name}_{suffix}')}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
 
 
 class TableStore:
@@ -79,7 +90,7 @@ class TableStore:
 
     def register(self, name: str, path: str, partitioned: bool = False) -> DataFrame:
         """Points the catalog name at a written folder, replacing a table or view of that name."""
-        drop_relation(self.spark, name)
+        drop_relation(self.spark, name, self.run_id.replace("-", "_"))
         self.spark.catalog.createTable(name, path=path, source="parquet")
         if partitioned:
             self.spark.catalog.recoverPartitions(name)
@@ -92,6 +103,6 @@ class TableStore:
 
     def view(self, name: str, df: DataFrame) -> DataFrame:
         """Registers an unstored relation under a name, replacing a table or view of that name."""
-        drop_relation(self.spark, name)
+        drop_relation(self.spark, name, self.run_id.replace("-", "_"))
         df.createOrReplaceTempView(name)
         return df
