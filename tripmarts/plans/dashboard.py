@@ -6,6 +6,7 @@ gate runs before anything is written; a failed rule raises and leaves the target
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -137,10 +138,16 @@ def export_dashboard(spark: SparkSession, found: dict[str, DataFrame], folder: s
     if failed:
         raise PublishBlocked(f"publication gate failed: {failed}")
     docs = {name: contracts.envelope(found[name], PUBLICATION_ORDER[name], version) for name in DATASETS}
-    counts = {}
-    for name, doc in docs.items():
-        doc = doc.persist()
-        contracts.write_envelope(doc, f"{folder}/{name}.json")
-        counts[name] = doc.select("row_count").first()[0]
-        doc.unpersist()
+
+    def write(name: str) -> int:
+        doc = docs[name].persist()
+        try:
+            contracts.write_envelope(doc, f"{folder}/{name}.json")
+            return doc.select("row_count").first()[0]
+        finally:
+            doc.unpersist()
+
+    # The six envelopes are independent jobs; they are submitted together.
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        counts = dict(zip(DATASETS, pool.map(write, DATASETS)))
     return ExportResult(folder, contracts.manifest(spark, counts, version))

@@ -113,16 +113,19 @@ def materialize(spark: SparkSession, wh: TripWarehouse, store: TableStore | None
     store = store or TableStore(spark)
     for name in VIEW_RELATIONS:
         store.view(name, wh.relation(name))
-    cell_table = store.store("trip_cells", cells.trip_cells(wh.conformed, with_trip_keys))
-    tables: dict[str, DataFrame] = {}
-    tables["dim_zone"] = store.store("dim_zone", wh.dim_zone)
-    tables["dim_service"] = store.store("dim_service", cells.dim_service(cell_table))
-    tables["dim_date"] = store.store("dim_date", cells.dim_date(cell_table))
-    tables["market_overview"] = store.store("market_overview", cells.market_overview(cell_table, tables["dim_zone"]))
-    tables["fare_positioning"] = store.store("fare_positioning", cells.fare_positioning(cell_table))
-    tables["hourly_demand"] = store.store("hourly_demand", cells.hourly_demand(cell_table))
-    tables["market_concentration"] = store.store("market_concentration", cells.market_concentration(cell_table))
-    tables["zone_opportunity"] = store.store("zone_opportunity", cells.zone_opportunity(cell_table, tables["dim_zone"]))
+    first = store.store_all({"trip_cells": cells.trip_cells(wh.conformed, with_trip_keys), "dim_zone": wh.dim_zone})
+    cell_table, zone_dim = first["trip_cells"], first["dim_zone"]
+    tables: dict[str, DataFrame] = {"dim_zone": zone_dim}
+    tables.update(store.store_all({
+        "dim_service": cells.dim_service(cell_table),
+        "dim_date": cells.dim_date(cell_table),
+        "market_overview": cells.market_overview(cell_table, zone_dim),
+        "fare_positioning": cells.fare_positioning(cell_table),
+        "hourly_demand": cells.hourly_demand(cell_table),
+        "market_concentration": cells.market_concentration(cell_table),
+        "zone_opportunity": cells.zone_opportunity(cell_table, zone_dim),
+    }))
+    tables = {name: tables[name] for name in STORED_TABLES}
     lazy = TripWarehouse(wh.sources, wh.window)
     lazy.__dict__["zone_year"] = cells.zone_yearly_metrics(cell_table)
     store.view("zone_yearly_metrics", lazy.zone_year)

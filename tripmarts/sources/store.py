@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,6 +102,25 @@ class TableStore:
         path = self.write(name, df, partition_by)
         return self.register(name, path, partitioned=bool(partition_by))
 
+    def store_all(self, frames: dict[str, DataFrame], max_parallel: int = 8) -> dict[str, DataFrame]:
+        """Writes independent tables as concurrent Spark jobs, then registers them in order.
+
+        Small aggregates leave most of a cluster idle when written one after another; submitting
+        them together lets the scheduler run their stages side by side.
+        """
+        names = list(frames)
+        for name in names:
+            self._next_path(name)
+        paths = {name: self.path(name) for name in names}
+
+        def write(name: str) -> None:
+            frames[name].write.mode("errorifexists").parquet(paths[name])
+
+        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(names)))) as pool:
+            for future in [pool.submit(write, n) for n in names]:
+                future.result()
+        return {name: self.register(name, paths[name]) for name in names}
+
     def view(self, name: str, df: DataFrame) -> DataFrame:
         """Registers an unstored relation under a name, replacing a table or view of that name."""
         drop_relation(self.spark, name, self.run_id.replace("-", "_"))
