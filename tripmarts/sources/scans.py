@@ -9,6 +9,7 @@ and consecutive ids, and each split is offset by the rows of the earlier splits
 from __future__ import annotations
 
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -97,7 +98,7 @@ class ScanResult:
     file_count: int
 
 
-def parquet_scan_by_name(spark: SparkSession, path: str) -> ScanResult:
+def parquet_scan_by_name(spark: SparkSession, path: str, footer_readers: int = 16) -> ScanResult:
     """Every Parquet file of a path or glob, columns aligned by name across drifting schemas.
 
     Files are grouped by their footer schema and each group is read by one scan; the groups are
@@ -105,11 +106,12 @@ def parquet_scan_by_name(spark: SparkSession, path: str) -> ScanResult:
     follows the schema shared by the most files, then columns first seen elsewhere.
     """
     files = _matched_paths(spark, path)
+    # Footer reads are small and I/O bound: read them concurrently, keep path order for grouping.
+    with ThreadPoolExecutor(max_workers=max(1, min(footer_readers, len(files)))) as pool:
+        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
     groups: OrderedDict[str, tuple[StructType, list[str]]] = OrderedDict()
-    for f in files:
-        schema = spark.read.parquet(f).schema
-        key = schema.json()
-        groups.setdefault(key, (schema, []))[1].append(f)
+    for f, schema in zip(files, schemas):
+        groups.setdefault(schema.json(), (schema, []))[1].append(f)
     target: OrderedDict[str, DataType] = OrderedDict()
     for schema, _ in sorted(groups.values(), key=lambda g: -len(g[1])):
         for fld in schema.fields:
