@@ -555,13 +555,14 @@ def filtered_dashboard_view(spark: SparkSession, source_dir: str, year: int | No
                             borough: str | None = None, service_category: str | None = None,
                             zone_id: int | None = None, k: int = config.TOP_ZONES_K,
                             window: Window = Window(), store: TableStore | None = None) -> DataFrame:
-    """One filter state answered from stored marts: panel, item position and a JSON record.
+    """One filter state answered from marts: panel, item position and a JSON record.
 
     Panels: 'kpis', 'series' (month-by-operator grid), 'ranking' (top k), 'breakdown' (the
     shown zone's components) and 'heatmap' (168 cells of the shown zone, as the page draws it).
+    The trips are read once into stored trip cells; the three marts a view needs derive from them.
     """
-    built = materialize(spark, warehouse(spark, source_dir, window), store or TableStore(spark))
-    return slices.dashboard_view(built["market_overview"], built["zone_opportunity"], built["hourly_demand"],
+    _, tables = _cell_tables(spark, source_dir, window, store=store)
+    return slices.dashboard_view(tables["market_overview"], tables["zone_opportunity"], tables["hourly_demand"],
                                  slices.SliceFilter(year, borough, service_category), zone_id, k)
 
 
