@@ -199,3 +199,18 @@ def test_row_count_check_against_a_known_total(spark):
     known = spark.createDataFrame([(3,)], "conformed_rows bigint")
     assert quality.counts_differ(known, wh.fact).count() == 0
     assert quality.counts_differ(known, wh.fact.limit(1)).collect()[0]["fact_rows"] == 1
+
+
+def test_envelope_reader_rejects_mixed_versions_and_bad_counts(spark, tmp_path):
+    from tripmarts.sources import contracts
+    one = spark.range(2).select(F.col("id").alias("x"))
+    contracts.write_envelope(contracts.envelope(one, (), "1.0.0"), str(tmp_path / "a.json"))
+    contracts.write_envelope(contracts.envelope(one, (), "2.0.0"), str(tmp_path / "b.json"))
+    with pytest.raises(contracts.ContractError, match="b"):
+        contracts.read_envelopes(spark, str(tmp_path), ["a", "b"])
+    # A hand-written envelope whose declared count disagrees with its array (made up for the test).
+    (tmp_path / "c.json").mkdir()
+    (tmp_path / "c.json" / "part-0.txt").write_text('{"data":[{"x":1}],"row_count":5,"schema_version":"1.0.0"}')
+    with pytest.raises(contracts.ContractError, match="dataset c"):
+        contracts.read_envelopes(spark, str(tmp_path), ["a", "c"])
+    assert [r["data_rows"] for r in contracts.read_envelopes(spark, str(tmp_path), ["a"]).collect()] == [2]
