@@ -157,6 +157,7 @@ def check_relationships(tables: Mapping[str, DataFrame], declared=RELATIONSHIPS)
                                                F.count(F.lit(1)).alias("orphan_values"))
     listed = spark.createDataFrame([(i, ct, cc, pt) for i, (ct, cc, pt, _) in enumerate(declared)],
                                    "check int, child_table string, child_column string, parent_table string")
+    # One row per declared reference at most.
     return (listed.join(F.broadcast(per_check), "check", "left")
             .select("child_table", "child_column", "parent_table",
                     F.coalesce("violating_rows", F.lit(0)).cast("bigint").alias("violating_rows"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmarts.functions import columns as C
+from tripmarts.functions.joins import bounded_broadcast
 
 
 
@@ -47,7 +48,8 @@ def annual_growth(concentration: DataFrame) -> DataFrame:
     prior = years.select((F.col("pickup_year") + 1).alias("pickup_year"),
                          F.col("completed_trips").alias("_prior"))
     first = F.min_by("completed_trips", "pickup_year").over(_everything())
-    return (years.join(F.broadcast(prior), "pickup_year", "left")
+    # One row per year of the mart.
+    return (years.join(bounded_broadcast(prior, 1000), "pickup_year", "left")
             .select("pickup_year", "completed_trips",
                     ((F.col("completed_trips") - first) / first.cast("double")).alias("growth_since_first_year"),
                     ((F.col("completed_trips") - F.col("_prior")) / F.col("_prior").cast("double")).alias("yoy_growth")))

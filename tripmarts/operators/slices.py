@@ -158,6 +158,7 @@ def weekday_hour_grid(in_scope: DataFrame) -> DataFrame:
         F.sum("avg_completed_trips_per_observed_day").alias("value"))
     cells = in_scope.sparkSession.range(CELLS).select(
         (F.col("id") / 24).cast("int").alias("day_of_week"), (F.col("id") % 24).cast("int").alias("pickup_hour"))
+    # At most one row per weekday-hour cell: 168.
     return (cells.join(F.broadcast(sums), ["day_of_week", "pickup_hour"], "left")
             .select("day_of_week", "pickup_hour", F.coalesce("value", F.lit(0.0)).alias("value")))
 
@@ -185,6 +186,7 @@ def dashboard_view(market: DataFrame, zones: DataFrame, hourly: DataFrame, f: Sl
     rollup = market_rollup(market_slice(market, f))
     breakdown = zone_score_breakdown(zones, f.borough, zone_id)
     shown = breakdown.select("zone_id").distinct()
+    # The shown zone: one row at most.
     in_scope = hourly_in_scope(hourly, zones, f.borough).join(F.broadcast(shown), "zone_id", "left_semi")
     heat = demand_heatmap(weekday_hour_grid(in_scope))
     parts = [
