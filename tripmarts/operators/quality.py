@@ -105,16 +105,18 @@ def check_not_null(tables: Mapping[str, DataFrame], declared=MART_NOT_NULL) -> D
     return _union([null_counts(t, tables[t], cols) for t, cols in by_table.items()])
 
 
-def duplicated_values(table_name: str, df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values seen more than once, with their occurrences."""
-    return (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.col(column).cast("string").alias("value"), "occurrences"))
-
-
 def check_unique(tables: Mapping[str, DataFrame], declared=MART_UNIQUE) -> DataFrame:
-    return _union([duplicated_values(t, tables[t], c) for t, c in declared])
+    """Repeated non-NULL values of every declared unique column, found with one shuffle.
+
+    All declared columns become (table, column, value-as-text) rows of one relation, which is
+    counted once; keys are integers, dates or text, so distinct values keep distinct texts.
+    """
+    values = _union([tables[t].select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                                      F.col(c).cast("string").alias("value"))
+                     for t, c in declared if t in tables])
+    return (values.where(F.col("value").isNotNull())
+            .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1))
 
 
 def unaccepted_values(check_name: str, df: DataFrame, column: str, accepted) -> DataFrame:
@@ -232,11 +234,8 @@ def _count_rows(df: DataFrame) -> DataFrame:
 
 
 def declared_checks() -> list[Check]:
-    """Every declared check of the warehouse, not-null counts fused per table elsewhere."""
+    """Every declared check of the warehouse; not-null and unique checks are fused elsewhere."""
     checks: list[Check] = []
-    for t, c in LAYER_UNIQUE + MART_UNIQUE:
-        checks.append(Check(t, "unique", c, tag_of(t, c),
-                            lambda tb, t=t, c=c: _count_rows(duplicated_values(t, tb[t], c)), (t,)))
     for n, t, c, vals in ACCEPTED_VALUES:
         checks.append(Check(t, "accepted_values", c, None,
                             lambda tb, n=n, t=t, c=c, vals=vals: unaccepted_values(n, tb[t], c, vals)
@@ -308,5 +307,22 @@ def quality_report(tables: Mapping[str, DataFrame], exclude_tags: tuple[str, ...
             F.lit(chk.table_name).alias("table_name"), F.lit(chk.check_type).alias("check_type"),
             F.lit(chk.column_name).alias("column_name"), F.lit(chk.tag).cast("string").alias("tag"),
             F.col("violations").cast("bigint").alias("violations")))
+    unique = [(t, c) for t, c in LAYER_UNIQUE + MART_UNIQUE
+              if t in tables and not (tag_of(t, c) is not None and tag_of(t, c) in excluded)]
+    if unique:
+        frames.append(_unique_counts(tables, unique))
     report = _union(frames)
     return report.withColumn("status", F.when(F.col("violations") == 0, "pass").otherwise("fail"))
+
+
+def _unique_counts(tables: Mapping[str, DataFrame], declared) -> DataFrame:
+    """Duplicated values per declared unique column, zeros included, from one fused check."""
+    spark = next(iter(tables.values())).sparkSession
+    per_column = check_unique(tables, declared).groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("violations"))
+    listed = spark.createDataFrame([(t, c, tag_of(t, c)) for t, c in declared],
+                                   "table_name string, column_name string, tag string")
+    # One row per declared column at most.
+    return (listed.join(F.broadcast(per_column), ["table_name", "column_name"], "left")
+            .select("table_name", F.lit("unique").alias("check_type"), "column_name", "tag",
+                    F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))

@@ -89,10 +89,16 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def register(self, name: str, path: str, partitioned: bool = False) -> DataFrame:
-        """Points the catalog name at a written folder, replacing a table or view of that name."""
+    def register(self, name: str, path: str, partitioned: bool = False, schema=None) -> DataFrame:
+        """Points the catalog name at a written folder, replacing a table or view of that name.
+
+        A known schema spares the catalog a footer read; partitioned tables infer theirs.
+        """
         drop_relation(self.spark, name, self.run_id.replace("-", "_"))
-        self.spark.catalog.createTable(name, path=path, source="parquet")
+        if schema is not None and not partitioned:
+            self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        else:
+            self.spark.catalog.createTable(name, path=path, source="parquet")
         if partitioned:
             self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
@@ -100,7 +106,7 @@ class TableStore:
     def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Writes and registers a table; returns it read back from storage."""
         path = self.write(name, df, partition_by)
-        return self.register(name, path, partitioned=bool(partition_by))
+        return self.register(name, path, partitioned=bool(partition_by), schema=df.schema)
 
     def store_all(self, frames: dict[str, DataFrame], max_parallel: int = 8) -> dict[str, DataFrame]:
         """Writes independent tables as concurrent Spark jobs, then registers them in order.
@@ -119,7 +125,7 @@ class TableStore:
         with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(names)))) as pool:
             for future in [pool.submit(write, n) for n in names]:
                 future.result()
-        return {name: self.register(name, paths[name]) for name in names}
+        return {name: self.register(name, paths[name], schema=frames[name].schema) for name in names}
 
     def view(self, name: str, df: DataFrame) -> DataFrame:
         """Registers an unstored relation under a name, replacing a table or view of that name."""
