@@ -24,6 +24,7 @@ from tripmarts.sources.tables import RawSources
 
 
 def warehouse(spark: SparkSession, source_dir: str, window: Window = Window()) -> TripWarehouse:
+    """The lazy warehouse over the raw tables of `source_dir`."""
     return TripWarehouse(RawSources.read(spark, source_dir), window)
 
 
@@ -119,10 +120,12 @@ def rejected_trip_quarantine(spark: SparkSession, source_dir: str, window: Windo
 # Conformed trips ----------------------------------------------------------------------------
 
 def conformed_trips(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Staged trips of both feeds with calendar fields, rates and the airport flag; not stored."""
     return warehouse(spark, source_dir, window).conformed
 
 
 def calendar_fields(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Pickup date, month start, year, weekday (Sunday 0) and hour of every staged trip."""
     staged = _staged_union(warehouse(spark, source_dir, window))
     return conform.calendar_fields(staged).select(
         "trip_id", "pickup_at", "pickup_date", "pickup_month", "pickup_year", "pickup_day_of_week",
@@ -130,12 +133,14 @@ def calendar_fields(spark: SparkSession, source_dir: str, window: Window = Windo
 
 
 def trip_rates(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Speed and fare per mile of every staged trip, NULL where the divisor is not positive."""
     staged = _staged_union(warehouse(spark, source_dir, window))
     return conform.trip_rates(staged).select(
         "trip_id", "service_type", "trip_miles", "trip_minutes", "fare_amount", "speed_mph", "fare_per_mile")
 
 
 def airport_trip_flag(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Whether each staged trip starts or ends in an airport zone."""
     staged = _staged_union(warehouse(spark, source_dir, window))
     return conform.airport_trip_flag(staged).select(
         "trip_id", "service_type", "pickup_zone_id", "dropoff_zone_id", "is_airport_trip")
@@ -149,18 +154,21 @@ def fct_trips(spark: SparkSession, source_dir: str, window: Window = Window()) -
 
 
 def dim_zone(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Zone dimension from the lookup, stored as `dim_zone`."""
     wh = warehouse(spark, source_dir)
     return (store or TableStore(spark)).store("dim_zone", wh.dim_zone)
 
 
 def dim_service(spark: SparkSession, source_dir: str, window: Window = Window(),
                 store: TableStore | None = None) -> DataFrame:
+    """Observed service and operator combinations with their key, stored as `dim_service`."""
     wh = warehouse(spark, source_dir, window)
     return (store or TableStore(spark)).store("dim_service", wh.dim_service)
 
 
 def dim_date(spark: SparkSession, source_dir: str, window: Window = Window(),
              store: TableStore | None = None) -> DataFrame:
+    """Gap-free calendar over the pickup dates, stored as `dim_date`."""
     wh = warehouse(spark, source_dir, window)
     return (store or TableStore(spark)).store("dim_date", wh.dim_date)
 
@@ -168,66 +176,79 @@ def dim_date(spark: SparkSession, source_dir: str, window: Window = Window(),
 # Marts --------------------------------------------------------------------------------------
 
 def trips_with_borough(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Fact trips with their pickup zone's borough; trips in unknown zones drop out."""
     wh = warehouse(spark, source_dir, window)
     return marts.trips_with_borough(wh.fact, wh.dim_zone)
 
 
 def market_overview(spark: SparkSession, source_dir: str, window: Window = Window(),
                     store: TableStore | None = None) -> DataFrame:
+    """Fare measures and operator shares by month, borough, operator and category; stored."""
     wh = warehouse(spark, source_dir, window)
     return (store or TableStore(spark)).store("market_overview", wh.market_overview)
 
 
 def borough_month_share(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Each operator's share of trips within a month and pickup borough."""
     wh = warehouse(spark, source_dir, window)
     return marts.borough_month_share(wh.fact, wh.dim_zone)
 
 
 def fare_positioning(spark: SparkSession, source_dir: str, window: Window = Window(),
                      store: TableStore | None = None) -> DataFrame:
+    """Fare measures and average total by month, operator and category; stored."""
     wh = warehouse(spark, source_dir, window)
     return (store or TableStore(spark)).store("fare_positioning", wh.fare_positioning)
 
 
 def hourly_demand(spark: SparkSession, source_dir: str, window: Window = Window(),
                   store: TableStore | None = None) -> DataFrame:
+    """Trips and trips per observed day by zone, weekday and hour; stored."""
     wh = warehouse(spark, source_dir, window)
     return (store or TableStore(spark)).store("hourly_demand", wh.hourly_demand)
 
 
 def market_concentration(spark: SparkSession, source_dir: str, window: Window = Window(),
                          store: TableStore | None = None) -> DataFrame:
+    """Yearly Herfindahl-Hirschman index of operator trip shares; stored."""
     wh = warehouse(spark, source_dir, window)
     return (store or TableStore(spark)).store("market_concentration", wh.market_concentration)
 
 
 def operator_year_share(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Each operator's trips and share of all trips per year."""
     return marts.operator_year_share(warehouse(spark, source_dir, window).fact)
 
 
 def trip_summary(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """One-row headline of the fact: trips, operators, zones, average fare, period."""
     return marts.trip_summary(warehouse(spark, source_dir, window).fact)
 
 
 # Scoring ------------------------------------------------------------------------------------
 
 def zone_yearly_metrics(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Trips, fare sum, fare count and airport trips per pickup zone and year."""
     return warehouse(spark, source_dir, window).zone_year
 
 
 def zone_ratios(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Average fare and airport share per zone and year from the additive parts."""
     return scoring.zone_ratios(warehouse(spark, source_dir, window).zone_year)
 
 
 def latest_year_zones(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Zone-year rows of the latest year found anywhere."""
     return scoring.latest_year_zones(warehouse(spark, source_dir, window).zone_year)
 
 
 def zone_yoy_growth(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Trips of exactly the year before and growth, per zone and year."""
     return scoring.zone_yoy_growth(warehouse(spark, source_dir, window).zone_year)
 
 
 def zone_percentiles(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Unrounded percentile components of the latest year's zones."""
     return scoring.zone_percentiles(warehouse(spark, source_dir, window).zone_year)
 
 
@@ -315,23 +336,28 @@ def check_relationships(spark: SparkSession, source_dir: str, window: Window = W
 
 
 def check_row_counts(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """One row when the fact and the conformed trips differ in row count."""
     wh = warehouse(spark, source_dir, window)
     return quality.check_row_counts(wh.conformed, wh.fact)
 
 
 def check_ratio_reconciles(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Market rows whose stored ratios disagree with their parts."""
     return quality.check_ratio_reconciles(warehouse(spark, source_dir, window).market_overview)
 
 
 def check_shares_sum(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Month-borough groups whose operator shares do not total one."""
     return quality.check_shares_sum(warehouse(spark, source_dir, window).market_overview)
 
 
 def check_score_bounds(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Zones scored outside 0 to 100."""
     return quality.check_score_bounds(warehouse(spark, source_dir, window).zone_opportunity)
 
 
 def check_non_negative(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Fare rows with a negative average fare or fare per paid mile."""
     return quality.check_non_negative(warehouse(spark, source_dir, window).fare_positioning)
 
 
@@ -373,22 +399,26 @@ def load_metadata(spark: SparkSession, source_dir: str, mode: str = "local", loa
 
 
 def source_row_counts(spark: SparkSession, source_dir: str, mode: str = "local") -> DataFrame:
+    """Rows of each raw relation with the mode and the number of source files."""
     s = _sources(spark, source_dir)
     return loads.source_row_counts(s[T.TAXI], s[T.APP], s[T.ZONES], mode)
 
 
 def source_coverage(spark: SparkSession, source_dir: str, services=("yellow", "fhvhv"),
                     first_month: str = "2023-01", last_month: str = "2026-01") -> DataFrame:
+    """Raw rows per service and month named in the file names, over an inclusive range."""
     s = _sources(spark, source_dir)
     return loads.source_coverage(s[T.TAXI], s[T.APP], services, first_month, last_month)
 
 
 def source_freshness(spark: SparkSession, source_dir: str, as_of_month=None) -> DataFrame:
+    """Per service, how far the landed monthly files are behind an as-of month."""
     landed = T.read_table(spark, source_dir, T.LANDED)
     return loads.source_freshness(landed) if as_of_month is None else loads.source_freshness(landed, as_of_month)
 
 
 def late_row_profile(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Per feed and file month, rows picked up before, inside or after that month."""
     s = _sources(spark, source_dir)
     return loads.late_row_profile(s[T.TAXI], s[T.APP], window)
 
@@ -440,6 +470,7 @@ def _published(spark: SparkSession, source_dir: str, window: Window, store: Tabl
 
 def check_publishable(spark: SparkSession, source_dir: str, window: Window = Window(),
                       store: TableStore | None = None) -> DataFrame:
+    """Publication gate over the six dashboard datasets."""
     return dashboard.check_publishable(_published(spark, source_dir, window, store or TableStore(spark)))
 
 
@@ -474,11 +505,13 @@ def ordered_extracts(spark: SparkSession, source_dir: str, window: Window = Wind
 
 
 def load_provenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current load record with the raw trip rows of both feeds."""
     return dashboard.load_provenance(T.read_table(spark, source_dir, T.LOADS),
                                      T.read_table(spark, source_dir, T.TAXI), T.read_table(spark, source_dir, T.APP))
 
 
 def provenance_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Modes seen, latest load, distinct loads and reported raw rows of the load history."""
     return dashboard.provenance_rollup(T.read_table(spark, source_dir, T.LOADS))
 
 
@@ -494,22 +527,26 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, mode: str = "local"
 
 def market_slice(spark: SparkSession, source_dir: str, year: int | None = None, borough: str | None = None,
                  service_category: str | None = None, window: Window = Window()) -> DataFrame:
+    """Market mart rows matching the optional year, borough and category filters."""
     return slices.market_slice(warehouse(spark, source_dir, window).market_overview,
                                slices.SliceFilter(year, borough, service_category))
 
 
 def market_rollup(spark: SparkSession, source_dir: str, year: int | None = None, borough: str | None = None,
                   service_category: str | None = None, window: Window = Window()) -> DataFrame:
+    """A market slice re-aggregated to month and operator."""
     return slices.market_rollup(market_slice(spark, source_dir, year, borough, service_category, window))
 
 
 def slice_kpis(spark: SparkSession, source_dir: str, year: int | None = None, borough: str | None = None,
                service_category: str | None = None, window: Window = Window()) -> DataFrame:
+    """Headline figures of one filter state."""
     wh = warehouse(spark, source_dir, window)
     return slices.slice_kpis(wh.market_overview, wh.zone_opportunity, slices.SliceFilter(year, borough, service_category))
 
 
 def filter_domains(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Values each dashboard filter offers, in code-point order."""
     wh = warehouse(spark, source_dir, window)
     return slices.filter_domains(wh.market_overview, wh.zone_opportunity)
 
@@ -517,37 +554,44 @@ def filter_domains(spark: SparkSession, source_dir: str, window: Window = Window
 def operator_month_series(spark: SparkSession, source_dir: str, year: int | None = None,
                           borough: str | None = None, service_category: str | None = None,
                           window: Window = Window()) -> DataFrame:
+    """Dense month-by-operator grid of trips and average fare for a filter state."""
     return slices.operator_month_series(market_rollup(spark, source_dir, year, borough, service_category, window))
 
 
 def zone_ranking(spark: SparkSession, source_dir: str, borough: str | None = None,
                  window: Window = Window()) -> DataFrame:
+    """Zones ranked by score within an optional borough."""
     return slices.zone_ranking(warehouse(spark, source_dir, window).zone_opportunity, borough)
 
 
 def top_zones(spark: SparkSession, source_dir: str, k: int = config.TOP_ZONES_K, borough: str | None = None,
               window: Window = Window()) -> DataFrame:
+    """The k best-ranked zones within an optional borough."""
     return slices.top_zones(warehouse(spark, source_dir, window).zone_opportunity, k, borough)
 
 
 def zone_score_breakdown(spark: SparkSession, source_dir: str, borough: str | None = None,
                          zone_id: int | None = None, window: Window = Window()) -> DataFrame:
+    """The shown zone's four weighted score components."""
     return slices.zone_score_breakdown(warehouse(spark, source_dir, window).zone_opportunity, borough, zone_id)
 
 
 def hourly_in_scope(spark: SparkSession, source_dir: str, borough: str | None = None, zone_id: int | None = None,
                     window: Window = Window()) -> DataFrame:
+    """Hourly demand rows of ranked zones in the borough filter, optionally one zone."""
     wh = warehouse(spark, source_dir, window)
     return slices.hourly_in_scope(wh.hourly_demand, wh.zone_opportunity, borough, zone_id)
 
 
 def weekday_hour_grid(spark: SparkSession, source_dir: str, borough: str | None = None,
                       zone_id: int | None = None, window: Window = Window()) -> DataFrame:
+    """All 168 weekday-hour cells summing trips per observed day over the zones in scope."""
     return slices.weekday_hour_grid(hourly_in_scope(spark, source_dir, borough, zone_id, window))
 
 
 def demand_heatmap(spark: SparkSession, source_dir: str, borough: str | None = None, zone_id: int | None = None,
                    window: Window = Window()) -> DataFrame:
+    """Heat level of each weekday-hour cell against the busiest cell."""
     return slices.demand_heatmap(weekday_hour_grid(spark, source_dir, borough, zone_id, window))
 
 
@@ -569,40 +613,49 @@ def filtered_dashboard_view(spark: SparkSession, source_dir: str, year: int | No
 # Published analyses -------------------------------------------------------------------------
 
 def operator_totals(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Whole-period trips, shares and weighted fare per operator."""
     return reports.operator_totals(warehouse(spark, source_dir, window).market_overview)
 
 
 def borough_activity_share(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Whole-period share of trips per pickup borough."""
     return reports.borough_activity_share(warehouse(spark, source_dir, window).market_overview)
 
 
 def annual_growth(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Trips per year with growth since the first year and over the year before."""
     return reports.annual_growth(warehouse(spark, source_dir, window).market_concentration)
 
 
 def peak_activity_hour(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Busiest weekday and hour of each zone."""
     return reports.peak_activity_hour(warehouse(spark, source_dir, window).hourly_demand)
 
 
 def volume_anomaly_check(spark: SparkSession, source_dir: str, lookback: int = 3, threshold: float = 0.5,
                          window: Window = Window()) -> DataFrame:
+    """Months whose trips per service depart sharply from the months before."""
     return reports.volume_anomaly_check(warehouse(spark, source_dir, window).fact, lookback, threshold)
 
 
 def approx_distinct_pickup_zones(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Trips and an approximate count of distinct pickup zones per month and operator."""
     return reports.approx_distinct_pickup_zones(warehouse(spark, source_dir, window).fact)
 
 
 def approx_fare_quantiles(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Approximate median and 90th percentile fare per month and operator."""
     return reports.approx_fare_quantiles(warehouse(spark, source_dir, window).fact)
 
 
 def trip_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip ids carried by more than one raw row, as repeats or re-landed files."""
     return reports.trip_key_collisions(trip_identity(spark, source_dir))
 
 
 def zone_hour_baseline_forecast(spark: SparkSession, source_dir: str, forecast_start=None,
                                 window: Window = Window()) -> DataFrame:
+    """Next week's trips per zone and weekday-hour cell from the four weeks before."""
     fact = warehouse(spark, source_dir, window).fact
     if forecast_start is None:
         return reports.zone_hour_baseline_forecast(fact)
@@ -611,6 +664,7 @@ def zone_hour_baseline_forecast(spark: SparkSession, source_dir: str, forecast_s
 
 def forecast_backtest(spark: SparkSession, source_dir: str, first_origin=None, last_origin=None,
                       window: Window = Window()) -> DataFrame:
+    """Rolling-origin error of the weekly zone-hour baseline."""
     fact = warehouse(spark, source_dir, window).fact
     kwargs = {k: v for k, v in (("first_origin", first_origin), ("last_origin", last_origin)) if v is not None}
     return reports.forecast_backtest(fact, **kwargs)
