@@ -49,3 +49,18 @@ def test_dimension_joins_are_broadcast(spark, sf001):
 def test_hourly_demand_has_no_distinct_expansion(spark, sf001):
     text = plan_text(jobs.warehouse(spark, sf001).hourly_demand)
     assert "Expand" not in text
+
+
+def test_trip_cells_read_each_feed_once(spark, sf001):
+    from tripmarts.operators import cells
+    text = plan_text(cells.trip_cells(jobs.warehouse(spark, sf001).conformed))
+    assert scans(text) == 2
+    assert len(re.findall(r"^\(\d+\) Exchange", text, flags=re.M)) == 1
+    assert "md5(concat_ws(|, yellow" not in text
+
+
+def test_marts_from_cells_broadcast_the_zone_dimension(spark, sf001):
+    from tripmarts.operators import cells
+    wh = jobs.warehouse(spark, sf001)
+    text = plan_text(cells.market_overview(cells.trip_cells(wh.conformed), wh.dim_zone))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
