@@ -52,6 +52,18 @@ def test_drift_is_aligned_by_name_and_widened(spark, tmp_path):
     assert result.rows.count() == 5 and result.rows.where(F.col("fee").isNull()).count() == 2
 
 
+def test_files_sharing_a_footer_schema_are_read_by_one_scan(spark, tmp_path):
+    for name, count in (("a", 4), ("b", 3)):
+        spark.range(count).select(F.col("id").cast("int").alias("zone")).repartition(2).write.parquet(str(tmp_path / name))
+    spark.range(5).select(F.col("id").alias("zone"), F.lit("y").alias("tag")).write.parquet(str(tmp_path / "c"))
+    result = scans.parquet_scan_by_name(spark, f"{tmp_path}/*/*.parquet")
+    scans_in_plan = [n for n in result.rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+                     .mkString("\n").split("\n") if "Relation" in n]
+    assert len(scans_in_plan) == 2
+    assert result.rows.columns == ["zone", "tag"]
+    assert sorted(r["zone"] for r in result.rows.collect()) == [0, 0, 0, 1, 1, 1, 2, 2, 2, 3, 3, 4]
+
+
 def test_a_path_matching_nothing_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         scans.csv_scan(spark, f"{tmp_path}/nothing/*.csv")

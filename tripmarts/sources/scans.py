@@ -9,9 +9,11 @@ and consecutive ids, and each split is offset by the rows of the earlier splits
 from __future__ import annotations
 
 from collections import OrderedDict
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from typing import Iterator
+
+import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -98,26 +100,64 @@ class ScanResult:
     file_count: int
 
 
-def parquet_scan_by_name(spark: SparkSession, path: str, footer_readers: int = 16) -> ScanResult:
+_SPARK_ROW_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+
+
+def _arrow_path(uri: str):
+    """A pyarrow file system and path for a file URI from the cluster's file listing."""
+    from urllib.parse import urlparse
+
+    from pyarrow import fs
+
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), urlparse(uri).path
+    for hadoop_scheme in ("s3a://", "s3n://"):
+        if uri.startswith(hadoop_scheme):
+            uri = "s3://" + uri[len(hadoop_scheme):]
+    return fs.FileSystem.from_uri(uri)
+
+
+def _footer_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each file's Parquet schema, plus the Spark schema stored with it, as one text key."""
+    import pyarrow.parquet as pq
+
+    for batch in batches:
+        keys = []
+        for uri in batch["path"]:
+            filesystem, local = _arrow_path(uri)
+            meta = pq.read_metadata(local, filesystem=filesystem)
+            stored = (meta.metadata or {}).get(_SPARK_ROW_SCHEMA_KEY, b"")
+            # The schema text opens with a line naming the Python object; the tree follows it.
+            tree = str(meta.schema).split("\n", 1)[1]
+            keys.append(tree + stored.decode("utf-8", "replace"))
+        yield pd.DataFrame({"path": batch["path"], "schema_key": keys})
+
+
+def parquet_scan_by_name(spark: SparkSession, path: str) -> ScanResult:
     """Every Parquet file of a path or glob, columns aligned by name across drifting schemas.
 
     Files are grouped by their footer schema and each group is read by one scan; the groups are
     cast to the widest type per column and united by name, with absent columns NULL. Column order
     follows the schema shared by the most files, then columns first seen elsewhere.
+
+    The footers are read by Spark tasks, a slice of the file list each, so the listing scales
+    with the cluster; the driver resolves the Spark schema of one file per distinct footer schema.
     """
     files = _matched_paths(spark, path)
-    # Footer reads are small and I/O bound: read them concurrently, keep path order for grouping.
-    with ThreadPoolExecutor(max_workers=max(1, min(footer_readers, len(files)))) as pool:
-        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
-    groups: OrderedDict[str, tuple[StructType, list[str]]] = OrderedDict()
-    for f, schema in zip(files, schemas):
-        groups.setdefault(schema.json(), (schema, []))[1].append(f)
+    slices = max(1, min(len(files), spark.sparkContext.defaultParallelism))
+    keyed = (spark.createDataFrame([(f,) for f in files], "path string").repartition(slices)
+             .mapInPandas(_footer_keys, "path string, schema_key string")
+             .groupBy("schema_key").agg(F.min("path").alias("first_path"), F.collect_list("path").alias("paths"))
+             .collect())
+    # Groups in the order of their first file, members in path order.
+    groups = [(spark.read.parquet(g["first_path"]).schema, sorted(g["paths"]))
+              for g in sorted(keyed, key=lambda g: g["first_path"])]
     target: OrderedDict[str, DataType] = OrderedDict()
-    for schema, _ in sorted(groups.values(), key=lambda g: -len(g[1])):
+    for schema, _ in sorted(groups, key=lambda g: -len(g[1])):
         for fld in schema.fields:
             target[fld.name] = widest(target[fld.name], fld.dataType) if fld.name in target else fld.dataType
     frames = []
-    for schema, members in groups.values():
+    for schema, members in groups:
         df = spark.read.schema(schema).parquet(*members)
         present = set(schema.fieldNames())
         frames.append(df.select(*[
