@@ -1,7 +1,11 @@
 """File scans: exact per-file row positions across splits, drift alignment, missing paths."""
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, LongType, ShortType,
+                               StringType)
 
 from tripmarts.sources import scans
 
@@ -69,3 +73,23 @@ def test_a_path_matching_nothing_is_an_error(spark, tmp_path):
         scans.csv_scan(spark, f"{tmp_path}/nothing/*.csv")
     with pytest.raises(FileNotFoundError):
         scans.parquet_scan_by_name(spark, f"{tmp_path}/nothing/*.parquet")
+
+
+NUMERIC = [ByteType(), ShortType(), IntegerType(), LongType(), FloatType(), DoubleType()]
+
+
+@given(st.sampled_from(NUMERIC), st.sampled_from(NUMERIC))
+def test_widest_type_is_symmetric_and_holds_both(a, b):
+    wide = scans.widest(a, b)
+    assert wide == scans.widest(b, a)
+    if a == b:
+        assert wide == a
+    elif isinstance(a, (FloatType, DoubleType)) or isinstance(b, (FloatType, DoubleType)):
+        assert wide == DoubleType()
+    else:
+        assert wide in (a, b) and NUMERIC.index(wide) == max(NUMERIC.index(a), NUMERIC.index(b))
+
+
+def test_text_and_numbers_do_not_align():
+    with pytest.raises(TypeError):
+        scans.widest(StringType(), LongType())
