@@ -149,9 +149,13 @@ def parquet_scan_by_name(spark: SparkSession, path: str) -> ScanResult:
              .mapInPandas(_footer_keys, "path string, schema_key string")
              .groupBy("schema_key").agg(F.min("path").alias("first_path"), F.collect_list("path").alias("paths"))
              .collect())
-    # Groups in the order of their first file, members in path order.
-    groups = [(spark.read.parquet(g["first_path"]).schema, sorted(g["paths"]))
-              for g in sorted(keyed, key=lambda g: g["first_path"])]
+    # Groups in the order of their first file, members in path order; footers that differ only
+    # in what Spark ignores resolve to one Spark schema and share a group.
+    by_schema: OrderedDict[str, tuple[StructType, list[str]]] = OrderedDict()
+    for g in sorted(keyed, key=lambda g: g["first_path"]):
+        schema = spark.read.parquet(g["first_path"]).schema
+        by_schema.setdefault(schema.json(), (schema, []))[1].extend(g["paths"])
+    groups = [(schema, sorted(members)) for schema, members in by_schema.values()]
     target: OrderedDict[str, DataType] = OrderedDict()
     for schema, _ in sorted(groups, key=lambda g: -len(g[1])):
         for fld in schema.fields:
