@@ -6,10 +6,13 @@ follow from `bytes.lower` and `bytes.split` on the UTF-8 form.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import xxhash
 
 U64 = np.uint64
+PUNCTUATION = string.punctuation.encode()
 
 
 def words(text: str | None) -> list[bytes]:
@@ -17,6 +20,11 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
+def bare_words(text: str | None) -> list[bytes]:
+    """Words without ASCII punctuation, so that marks and quotes do not set copies apart."""
+    return text.encode("utf-8", "replace").lower().translate(None, PUNCTUATION).split() if text else []
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Bijective 64-bit finaliser that spreads every input bit over the whole word."""
     x = (x ^ (x >> U64(30))) * U64(0xBF58476D1CE4E5B9)
