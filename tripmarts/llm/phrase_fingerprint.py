@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmarts.llm.text import U64, mix
 
-BINS = 128
+BINS = 64
 DIGITS = 4
 EMPTY = "-" * DIGITS
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripmarts.llm.storage import Scratch, documents
 from tripmarts.llm.text import U64, word_hashes, words
 
-DEPTH = 6
+DEPTH = 5
 """Longest context in bytes; a context and its next byte fit one 64-bit key."""
 
 MIN_SHARE = 5e-6
@@ -81,7 +81,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"kind": np.int32(0), "key": np.array([end]).view(np.int64), "n": [len(texts)]})
 
 
-def kept_contexts(grams: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def kept_contexts(scratch: Scratch, grams: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Next-byte counts (depth, gram, n) of the contexts that the tree keeps.
 
     `grams` has packed contexts with their next byte and counts. A context stays if it covers
@@ -89,14 +89,13 @@ def kept_contexts(grams: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     description length of its distribution, half a logarithm of its count per next byte.
     """
     mask = F.expr("shiftleft(1L, 8 * (depth + 1)) - 1")
-    by_depth = (grams.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "key", "n")
-                .groupBy("depth", F.col("key").bitwiseAND(mask).alias("gram")).agg(F.sum("n").alias("n")))
-    context = F.shiftright("gram", 8)
-    totals = (by_depth.groupBy("depth", context.alias("context"))
-              .agg(F.sum("n").alias("total"), F.count("*").alias("next_bytes")))
-    positions = grams.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
-    frequent = totals.where(F.col("total") >= max(2.0, min_share * positions))
-    rows = by_depth.withColumn("context", context).join(frequent, ["depth", "context"])
+    by_depth = scratch.keep("contexts", grams.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "key", "n")
+                            .groupBy("depth", F.col("key").bitwiseAND(mask).alias("gram")).agg(F.sum("n").alias("n"))
+                            .withColumn("context", F.shiftright("gram", 8)))
+    positions = by_depth.where("depth = 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
+    frequent = (by_depth.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.count("*").alias("next_bytes"))
+                .where(F.col("total") >= max(2.0, min_share * positions)))
+    rows = scratch.keep("frequent_contexts", by_depth.join(frequent, ["depth", "context"]))
     suffix = rows.select((F.col("depth") + 1).alias("depth"), F.col("gram").alias("suffix_gram"),
                          (F.col("n") / F.col("total")).alias("suffix_p"))
     suffix_gram = F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * depth) - 1"))
@@ -219,7 +218,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column) -> Data
                           .mapInPandas(_counted, "kind int, key long, n long")
                           .groupBy("kind", "key").agg(F.sum("n").alias("n")))
     vocabulary, grams = counts.where("kind = 0 and n > 0"), counts.where("kind = 1")
-    tree = kept_contexts(grams).toPandas()
+    tree = kept_contexts(scratch, grams).toPandas()
     model = spark.sparkContext.broadcast(tuple(tree[c].to_numpy(np.int64) for c in ("depth", "gram", "n")))
 
     # Words by size class of their count, from the largest: as many classes as fit the bound are sent out.
