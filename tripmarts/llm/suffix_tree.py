@@ -24,7 +24,7 @@ from tripmarts.llm.text import U64, word_hashes, words
 DEPTH = 5
 """Longest context in bytes; a context and its next byte fit one 64-bit key."""
 
-MIN_SHARE = 5e-6
+MIN_SHARE = 2e-6
 """Least share of all positions a kept context has, so a tree has at most DEPTH / MIN_SHARE contexts."""
 
 FREQUENT_WORDS = 1 << 19
@@ -86,7 +86,7 @@ def kept_contexts(scratch: Scratch, grams: DataFrame, min_share: float = MIN_SHA
 
     `grams` has packed contexts with their next byte and counts. A context stays if it covers
     `min_share` of all positions and the log-likelihood it gains over its suffix exceeds the
-    description length of its distribution, half a logarithm of its count per next byte.
+    number of its next bytes, the gain that chance alone would give it (Akaike's criterion).
     """
     mask = F.expr("shiftleft(1L, 8 * (depth + 1)) - 1")
     by_depth = scratch.keep("contexts", grams.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "key", "n")
@@ -102,8 +102,8 @@ def kept_contexts(scratch: Scratch, grams: DataFrame, min_share: float = MIN_SHA
     gains = (rows.where("depth > 0").withColumn("suffix_gram", suffix_gram).join(suffix, ["depth", "suffix_gram"])
              .groupBy("depth", "context")
              .agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("suffix_p"))).alias("gain"),
-                  F.first("total").alias("total"), F.first("next_bytes").alias("next_bytes"))
-             .where(F.col("gain") > 0.5 * F.col("next_bytes") * F.log("total")).select("depth", "context"))
+                  F.first("next_bytes").alias("next_bytes"))
+             .where(F.col("gain") > F.col("next_bytes")).select("depth", "context"))
     return (rows.join(gains, ["depth", "context"], "left_semi").select("depth", "gram", "n")
             .unionByName(rows.where("depth = 0").select("depth", "gram", "n")))
 
