@@ -33,6 +33,7 @@ FREQUENT_WORDS = 1 << 19
 END = 10
 """Byte of the end mark; white space cannot be part of a word."""
 
+SLICE_ROWS = 500
 SLICE_BYTES = 4 << 20
 CHUNK = 512
 
@@ -42,6 +43,13 @@ def encoded(tokens: list[bytes]) -> bytes:
     return b"\n" * DEPTH + b"".join(w + b" " for w in tokens) + b"\n"
 
 
+def _few_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words take many times the memory of their text, so few texts are split at a time."""
+    for batch in batches:
+        for i in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[i:i + SLICE_ROWS]
+
+
 def _slices(texts: list[list[bytes]]) -> Iterator[list[bytes]]:
     held, size = [], 0
     for tokens in texts:
@@ -69,15 +77,13 @@ def context_keys(texts: list[bytes]) -> np.ndarray:
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Partial counts of words (kind 0) and of contexts with their next byte (kind 1)."""
     end = word_hashes([b"\n"])[0]
-    for batch in batches:
+    for batch in _few_rows(batches):
         texts = [words(t) for t in batch["text"]]
         for part in _slices(texts):
             keys, n = np.unique(context_keys(part), return_counts=True)
             yield pd.DataFrame({"kind": np.int32(1), "key": keys.view(np.int64), "n": n})
-        for i in range(0, len(texts), 2000):
-            tokens = [w for t in texts[i:i + 2000] for w in t]
-            keys, n = np.unique(word_hashes(tokens), return_counts=True)
-            yield pd.DataFrame({"kind": np.int32(0), "key": keys.view(np.int64), "n": n})
+        keys, n = np.unique(word_hashes([w for t in texts for w in t]), return_counts=True)
+        yield pd.DataFrame({"kind": np.int32(0), "key": keys.view(np.int64), "n": n})
         yield pd.DataFrame({"kind": np.int32(0), "key": np.array([end]).view(np.int64), "n": [len(texts)]})
 
 
@@ -185,7 +191,7 @@ def _scorer(model, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learn
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree = SuffixTree(*rows)
         log_frequent = np.log10((frequent_counts + 0.1) / (learned + 0.1 * (distinct + 1)))
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = [[*words(t), b"\n"] for t in batch["text"]]
             hashes = [word_hashes(t) for t in texts]
             flat = np.concatenate(hashes)
@@ -194,7 +200,7 @@ def _scorer(model, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learn
             known = frequent_keys[found] == flat if len(frequent_keys) else np.zeros(len(flat), dtype=bool)
             rare = np.split(flat[~known].view(np.int64), np.cumsum(np.bincount(owner[~known], minlength=len(texts)))[:-1])
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "held_out": batch["held_out"],
+                "doc_id": batch["doc_id"].array, "held_out": batch["held_out"].array,
                 "n_tokens": np.array(list(map(len, texts)), dtype=np.int64),
                 "n_known": np.bincount(owner[known], minlength=len(texts)),
                 "base_score": np.bincount(owner[known], weights=log_frequent[found[known]], minlength=len(texts)),
