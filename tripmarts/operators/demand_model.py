@@ -88,12 +88,13 @@ def origins_between(first: dt.date, last: dt.date, step_weeks: int) -> list[dt.d
 
 
 def zone_demand_backtest(spark: SparkSession, fact: DataFrame, first_origin: dt.date = dt.date(2024, 1, 7),
-                         last_origin: dt.date = dt.date(2025, 12, 21), step_weeks: int = 13,
+                         last_origin: dt.date = dt.date(2025, 12, 21), refit_weeks: int = 13,
                          options: ModelOptions = ModelOptions(), store: TableStore | None = None) -> DataFrame:
-    """Per origin: cells, actual trips, both forecasts' totals and mean absolute errors.
+    """Per weekly origin: cells, actual trips, both forecasts' totals and mean absolute errors.
 
-    The feature table is written once to the shared folder and every origin's fit and score
-    reads it, so the trips are aggregated once for all origins.
+    The model is fitted again every `refit_weeks` weeks, on weeks before the fit only, and scores
+    every week until the next fit. The feature table is written once to the shared folder and every
+    fit and score reads it, so the trips are aggregated once.
     """
     store = store or TableStore(spark)
     features = spark.read.parquet(store.write("zone_hour_features", cell_features(weekly_cells(fact))))
@@ -101,28 +102,30 @@ def zone_demand_backtest(spark: SparkSession, fact: DataFrame, first_origin: dt.
     if first_week is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     trainable_from = first_week + dt.timedelta(days=7 * HISTORY_WEEKS)
+    week = F.col("target_week")
     rows = []
-    for origin in origins_between(first_origin, last_origin, step_weeks):
-        train = features.where(F.col("warm") & (F.col("target_week") >= C.date_literal(trainable_from))
-                               & (F.col("target_week") < C.date_literal(origin)))
-        test = features.where(F.col("target_week") == C.date_literal(origin))
+    for fit_at in origins_between(first_origin, last_origin, refit_weeks):
+        train = features.where(F.col("warm") & (week >= C.date_literal(trainable_from)) & (week < C.date_literal(fit_at)))
         train_rows = train.count()
         if train_rows == 0:
             continue
-        fitted = _model(options).fit(train)
-        warm = fitted.transform(test.where(F.col("warm"))).withColumn(
+        origins = origins_between(fit_at, min(last_origin, fit_at + dt.timedelta(days=7 * (refit_weeks - 1))), 1)
+        test = features.where(week.between(C.date_literal(fit_at), C.date_literal(origins[-1])))
+        warm = _model(options).fit(train).transform(test.where(F.col("warm"))).withColumn(
             "forecast", F.greatest(F.col("prediction"), F.lit(0.0))).drop("features", "prediction")
         scored = warm.unionByName(test.where(~F.col("warm")).withColumn("forecast", F.lit(0.0)))
-        summary = scored.agg(
+        # One row per week of the block.
+        found = {r["target_week"]: r for r in scored.groupBy("target_week").agg(
             F.count_distinct("zone_id").alias("zones"), F.sum("label").alias("actual"),
             F.sum("baseline").alias("baseline_total"), F.sum("forecast").alias("model_total"),
             F.sum(F.abs(F.col("label") - F.col("baseline"))).alias("baseline_err"),
-            F.sum(F.abs(F.col("label") - F.col("forecast"))).alias("model_err")).first()
-        cells = (summary["zones"] or 0) * 168
-        rows.append((origin, cells, int(summary["actual"] or 0), float(summary["baseline_total"] or 0.0),
-                     float(summary["model_total"] or 0.0),
-                     (summary["baseline_err"] / cells) if cells else None,
-                     (summary["model_err"] / cells) if cells else None, train_rows))
+            F.sum(F.abs(F.col("label") - F.col("forecast"))).alias("model_err")).collect()}
+        for origin in origins:
+            r = found.get(origin)
+            cells = r["zones"] * 168 if r else 0
+            rows.append((origin, cells, int(r["actual"] or 0) if r else 0, float(r["baseline_total"] or 0.0) if r else 0.0,
+                         float(r["model_total"] or 0.0) if r else 0.0, r["baseline_err"] / cells if cells else None,
+                         r["model_err"] / cells if cells else None, train_rows))
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 

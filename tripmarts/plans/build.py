@@ -125,10 +125,10 @@ def end_to_end_refresh(spark: SparkSession, sources: dict[str, DataFrame], load_
         try:
             value = fn()
         except Exception as exc:
-            result.stages.append(StageLog(stage, "failed", time.monotonic() - start, str(exc)[:500]))
+            result.stages.append(StageLog(stage, "failed", time.monotonic() - start, str(exc)))
             store.store("refresh_log", result.log(spark))
             if raise_on_failure:
-                raise StageFailed(stage, str(exc)[:500]) from exc
+                raise StageFailed(stage, str(exc)) from exc
             return None
         result.stages.append(StageLog(stage, "passed", time.monotonic() - start))
         store.store("refresh_log", result.log(spark))

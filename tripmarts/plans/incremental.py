@@ -29,6 +29,8 @@ from tripmarts.sources.store import TableStore
 FACT_TABLE = "fct_trips_incremental"
 FARE_TABLE = "fare_positioning_incremental"
 LOG_TABLE = "merged_files"
+MONTH_FILES = 8
+"""Most files that a merge writes for a month."""
 
 
 def _fact_of(taxi: DataFrame, app: DataFrame, window: Window) -> DataFrame:
@@ -136,13 +138,21 @@ class IncrementalFact:
                 batch.select("trip_id"), "trip_id", "left_anti")
             rewritten = kept.unionByName(batch.select(*current.columns))
             staged = f"{self.store.run_dir}/_merge/{month.isoformat()}-{len(self.steps)}"
+            # A few tasks for each month, so that a merge leaves few files.
+            rewritten = rewritten.repartition(F.col("pickup_month"), F.pmod(F.xxhash64("trip_id"), F.lit(MONTH_FILES)))
             rewritten.write.mode("errorifexists").partitionBy("pickup_month").parquet(staged)
-            (self.spark.read.parquet(staged).select(*star.FACT_COLUMNS)
+            merged_rows = self.spark.read.schema(rewritten.schema).parquet(staged).select(*star.FACT_COLUMNS)
+            # A month whose last trip moved elsewhere has no rows to overwrite it with.
+            for emptied in sorted(set(touched) - set(_months(merged_rows))):
+                merged_rows.limit(0).drop("pickup_month").write.mode("overwrite").parquet(
+                    f"{self.fact_path}/pickup_month={emptied.isoformat()}")
+            (merged_rows
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("pickup_month").parquet(self.fact_path))
             step.rows = batch.count()
         self._record_landing(taxi, app)
         self.steps.append(step)
+        self.store.store(LOG_TABLE, self.log())
         return step
 
     def backfill_fares(self) -> list[dt.date]:
@@ -166,18 +176,23 @@ class IncrementalFact:
 
 def run_incremental(spark: SparkSession, taxi: DataFrame, app: DataFrame, cutoff: dt.date = dt.date(2025, 7, 1),
                     window: Window = Window(), store: TableStore | None = None) -> IncrementalFact:
-    """Builds the fact from files before `cutoff`, then merges each later month's files in order."""
+    """Builds the fact from files before `cutoff`, then merges each later month's files in order.
+
+    Files whose name tells no month belong to the first part.
+    """
     inc = IncrementalFact(spark, store or TableStore(spark), window)
     cut = F.lit(cutoff).cast("date")
     taxi_m, app_m = taxi.withColumn("_fm", file_month()), app.withColumn("_fm", file_month())
-    inc.start(taxi_m.where(F.col("_fm") < cut).drop("_fm"), app_m.where(F.col("_fm") < cut).drop("_fm"))
+    first = F.col("_fm").isNull() | (F.col("_fm") < cut)
+    inc.start(taxi_m.where(first).drop("_fm"), app_m.where(first).drop("_fm"))
     later = (taxi_m.where(F.col("_fm") >= cut).select("_fm", "source_file")
              .unionByName(app_m.where(F.col("_fm") >= cut).select("_fm", "source_file"))
              .groupBy("_fm").agg(F.sort_array(F.collect_set("source_file")).alias("files")).orderBy("_fm"))
     # One row per landed month after the cutoff: a short, bounded list of months and file names.
     for row in later.collect():
         month, files = row["_fm"], list(row["files"])
-        inc.merge(taxi_m.where(F.col("_fm") == F.lit(month)).drop("_fm"),
-                  app_m.where(F.col("_fm") == F.lit(month)).drop("_fm"), month, files)
-    inc.store.store(LOG_TABLE, inc.log())
+        # The file names reach the scan as a filter; the month worked out from them would not.
+        inc.merge(taxi.where(F.col("source_file").isin(files)), app.where(F.col("source_file").isin(files)), month, files)
+    if not inc.steps:
+        inc.store.store(LOG_TABLE, inc.log())
     return inc

@@ -373,6 +373,8 @@ def quality_report(spark: SparkSession, source_dir: str, window: Window = Window
     trip_checks = cells.cell_checks(trip_cells, tables["dim_service"], tables["dim_zone"], tables["dim_date"],
                                     with_keys)
     conformed_rows = trip_cells.agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("conformed_rows"))
+    raw = _sources(spark, source_dir)
+    tables["load_metadata"] = loads.load_record(raw[T.TAXI], raw[T.APP], "local", loads.utc_now())
     return quality.quality_report(tables, exclude_tags, trip_checks, conformed_rows)
 
 
@@ -691,9 +693,9 @@ def late_trip_backfill(spark: SparkSession, source_dir: str, cutoff=None, window
     return inc.fares()
 
 
-def zone_demand_model(spark: SparkSession, source_dir: str, window: Window = Window(), step_weeks: int = 13,
+def zone_demand_model(spark: SparkSession, source_dir: str, window: Window = Window(), refit_weeks: int = 13,
                       first_origin=None, last_origin=None) -> DataFrame:
-    """Gradient-boosted zone-hour forecast scored per rolling origin against the weekly baseline."""
+    """Gradient-boosted zone-hour forecast scored for every week against the weekly baseline."""
     fact = warehouse(spark, source_dir, window).fact
     kwargs = {k: v for k, v in (("first_origin", first_origin), ("last_origin", last_origin)) if v is not None}
-    return demand_model.zone_demand_backtest(spark, fact, step_weeks=step_weeks, store=TableStore(spark), **kwargs)
+    return demand_model.zone_demand_backtest(spark, fact, refit_weeks=refit_weeks, store=TableStore(spark), **kwargs)

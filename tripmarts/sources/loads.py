@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmarts import config
 from tripmarts.functions import columns as C
+from tripmarts.sources import scans
 from tripmarts.sources.store import TableStore
 from tripmarts.sources.tables import APP, TAXI, ZONES
 
@@ -76,6 +77,18 @@ def source_row_counts(taxi: DataFrame, app: DataFrame, zones: DataFrame, mode: s
             .select("relation", "row_count", F.lit(mode).alias("data_mode"), "source_file_count"))
 
 
+def landed_sources(spark: SparkSession, paths: dict[str, str], mode: str = "local") -> dict[str, DataFrame]:
+    """The raw relations as they lie in landed files, by relation: Parquet for 'local', CSV for 'sample'.
+
+    Each path is a file, a folder or a glob. Monthly files may differ in their columns; the trip feeds
+    get the file and the position of every row.
+    """
+    check_mode(mode)
+    scan = scans.csv_scan if mode == "sample" else scans.parquet_row_lineage
+    found = {name: scan(spark, paths[name]) for name in RAW_RELATIONS}
+    return found | {ZONES: found[ZONES].drop("source_file", "source_row_number")}
+
+
 @dataclass
 class LoadResult:
     relations: DataFrame

@@ -2,9 +2,10 @@
 
 The load works in batches of whole source files. Each batch writes the rows of its files, one
 row per (source_file, source_row_number), into a folder of its own; Spark's commit marker
-(`_SUCCESS`) makes the batch count. A restart reads which source files the committed batches
-hold and loads only the others; a batch stopped mid-write has no marker and is ignored, so
-nothing is ever deleted to recover. The raw relation is the union of committed batches.
+(`_SUCCESS`) makes the batch count. A restart compares the rows of every source file with those
+the committed batches hold and loads only what is missing, also from a file that has grown; a batch
+stopped mid-write has no marker and is ignored, so nothing is ever deleted to recover. The raw
+relation changes only when a run has loaded everything: it is the union of the batches listed then.
 """
 
 from __future__ import annotations
@@ -49,33 +50,56 @@ class ResumableRawLoad:
                 out.append(st.getPath().toString())
         return sorted(out)
 
-    def held(self) -> DataFrame | None:
-        """The raw relation: rows of every committed batch."""
+    def _committed(self) -> DataFrame | None:
         batches = self.committed_batches()
         return self.spark.read.parquet(*batches) if batches else None
 
-    def committed_files(self) -> set[str]:
-        held = self.held()
-        if held is None:
-            return set()
-        # One row per committed source file: a short list, bounded by months times re-deliveries.
-        return {r[0] for r in held.select("source_file").distinct().collect()}
+    def _published(self) -> list[str]:
+        """Finished lists of batches, oldest first."""
+        jvm, fs = _fs(self.spark, self.folder)
+        marks = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.folder}/published=*/_SUCCESS")) or []
+        return sorted(m.getPath().getParent().toString() for m in marks)
+
+    def held(self) -> DataFrame | None:
+        """The raw relation as of the last run that loaded everything; None before the first."""
+        lists = self._published()
+        if not lists:
+            return None
+        return self.spark.read.parquet(*sorted(r["value"] for r in self.spark.read.text(lists[-1]).collect()))
+
+    def _publish(self) -> None:
+        batches = self.committed_batches()
+        number = int(self._published()[-1].rsplit("=", 1)[-1]) + 1 if self._published() else 0
+        if batches:
+            self.spark.createDataFrame([(b,) for b in batches], "value string").coalesce(1).write.mode("overwrite").text(
+                f"{self.folder}/published={number:08d}")
 
     def run(self, landed: DataFrame, stop_after_batches: int | None = None) -> int:
-        """Loads every source file not yet held; returns the number of batches written.
+        """Loads every source row not yet held; returns the number of batches written.
 
         `stop_after_batches` ends the run early, as a stop between batches would.
         """
-        all_files = sorted(r[0] for r in landed.select("source_file").distinct().collect())
-        todo = [f for f in all_files if f not in self.committed_files()]
+        def rows_of(df: DataFrame) -> dict[str, int]:
+            # One row per source file: a short list, bounded by months times re-deliveries.
+            return {r[0]: r[1] for r in df.groupBy("source_file").agg(F.count_distinct("source_row_number")).collect()}
+
+        committed = self._committed()
+        held = rows_of(committed) if committed is not None else {}
+        todo = sorted(f for f, n in rows_of(landed).items() if n > held.get(f, 0))
         written = 0
         for i in range(0, len(todo), self.files_per_batch):
             if stop_after_batches is not None and written >= stop_after_batches:
-                break
+                return written
             chunk = todo[i:i + self.files_per_batch]
             rows = landed.where(F.col("source_file").isin(chunk)).dropDuplicates(list(SOURCE_KEY))
+            grown = [f for f in chunk if f in held]
+            if grown:
+                known = committed.where(F.col("source_file").isin(grown)).select(*SOURCE_KEY)
+                rows = rows.join(known, list(SOURCE_KEY), "left_anti").select(*landed.columns)
             rows.write.mode("errorifexists").parquet(f"{self.folder}/batch={uuid.uuid4().hex}")
             written += 1
+        if written or not self._published():
+            self._publish()
         return written
 
 

@@ -17,14 +17,18 @@ import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, DataType, DoubleType, FloatType, IntegerType, LongType, ShortType, StructType
+from pyspark.sql.types import ByteType, DataType, DoubleType, FloatType, IntegerType, LongType, ShortType, StructField, StructType, \
+    TimestampNTZType, TimestampType
 
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
                "nullValue": "", "mode": "FAILFAST"}
 
 
 def _matched_paths(spark: SparkSession, path: str) -> list[str]:
-    """Files matching a path or glob, through the cluster's file system; none is an error."""
+    """Files matching a path or glob, those in nested folders included; none is an error.
+
+    Names that start with an underscore or a dot are hidden, as for Spark's own readers.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -33,10 +37,11 @@ def _matched_paths(spark: SparkSession, path: str) -> list[str]:
     found = []
     for st in statuses or []:
         if st.isDirectory():
-            for child in fs.listStatus(st.getPath()):
-                name = child.getPath().getName()
-                if child.isFile() and not name.startswith(("_", ".")):
-                    found.append(child.getPath().toString())
+            top, files = st.getPath().toString().rstrip("/"), fs.listFiles(st.getPath(), True)
+            while files.hasNext():
+                file = files.next().getPath().toString()
+                if not any(name.startswith(("_", ".")) for name in file[len(top) + 1:].split("/")):
+                    found.append(file)
         else:
             found.append(st.getPath().toString())
     if not found:
@@ -47,14 +52,18 @@ def _matched_paths(spark: SparkSession, path: str) -> list[str]:
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Headed CSV files with their file path and 0-based data-row position in each file.
 
-    Types are inferred unless `schema` is given. Positions are exact without a global sort:
+    Types are inferred unless `schema` is given; times without a zone stay without one, whatever the
+    session's zone is. Positions are exact without a global sort:
     rows are numbered inside each file split, and each split is shifted by the row count of the
     earlier splits of the same file (one small aggregate per split).
     """
     files = _matched_paths(spark, path)
     reader = spark.read.options(**CSV_OPTIONS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    raw = reader.csv(files)
+    if schema is None:
+        inferred = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(files).schema
+        schema = StructType([StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType) else f.dataType)
+                             for f in inferred])
+    raw = reader.schema(schema).csv(files)
     data_cols = [c for c in raw.columns]
     tagged = raw.select("*", F.col("_metadata.file_path").alias("source_file"),
                         F.col("_metadata.file_block_start").alias("_block"),
@@ -71,11 +80,11 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def parquet_row_lineage(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet rows with their file path and 0-based position in that file, before any filter."""
-    files = _matched_paths(spark, path)
-    raw = spark.read.parquet(*files)
-    return raw.select("*", F.col("_metadata.file_path").alias("source_file"),
-                      F.col("_metadata.row_index").cast("bigint").alias("source_row_number"))
+    """Parquet rows with their file path and 0-based position in that file, before any filter.
+
+    Columns are aligned by name, so one that only some files have is kept.
+    """
+    return parquet_scan_by_name(spark, path, lineage=True).rows
 
 
 _INTEGRAL_RANK = {ByteType: 1, ShortType: 2, IntegerType: 3, LongType: 4}
@@ -133,12 +142,13 @@ def _footer_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": batch["path"], "schema_key": keys})
 
 
-def parquet_scan_by_name(spark: SparkSession, path: str) -> ScanResult:
+def parquet_scan_by_name(spark: SparkSession, path: str, lineage: bool = False) -> ScanResult:
     """Every Parquet file of a path or glob, columns aligned by name across drifting schemas.
 
     Files are grouped by their footer schema and each group is read by one scan; the groups are
     cast to the widest type per column and united by name, with absent columns NULL. Column order
-    follows the schema shared by the most files, then columns first seen elsewhere.
+    follows the schema shared by the most files, then columns first seen elsewhere. `lineage` adds
+    source_file and source_row_number, replacing columns of those names.
 
     The footers are read by Spark tasks, a slice of the file list each, so the listing scales
     with the cluster; the driver resolves the Spark schema of one file per distinct footer schema.
@@ -160,11 +170,14 @@ def parquet_scan_by_name(spark: SparkSession, path: str) -> ScanResult:
     for schema, _ in sorted(groups, key=lambda g: -len(g[1])):
         for fld in schema.fields:
             target[fld.name] = widest(target[fld.name], fld.dataType) if fld.name in target else fld.dataType
+    origin = {"source_file": F.col("_metadata.file_path"), "source_row_number": F.col("_metadata.row_index").cast("bigint")}
+    origin = origin if lineage else {}
     frames = []
     for schema, members in groups:
         df = spark.read.schema(schema).parquet(*members)
         present = set(schema.fieldNames())
         frames.append(df.select(*[
-            (F.col(n).cast(t) if n in present else F.lit(None).cast(t)).alias(n) for n, t in target.items()]))
+            (F.col(n).cast(t) if n in present else F.lit(None).cast(t)).alias(n) for n, t in target.items() if n not in origin],
+            *[c.alias(n) for n, c in origin.items()]))
     rows = reduce(lambda a, b: a.unionByName(b), frames)
     return ScanResult(rows, len(files))

@@ -8,6 +8,7 @@ batch-keyed update log making every batch land exactly once.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,15 @@ class Landing:
     app_schema: StructType
 
 
+MAX_FILE_AGE = "36500d"
+"""A file whose time is this much older than the newest one seen would be skipped; moved and copied
+files keep old times, so no landing delay may reach it."""
+
+
 def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false")
+            .option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
             .parquet(folder))
 
 
@@ -64,16 +70,21 @@ def zone_hour_counts(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum"))
 
 
+def _committed_updates(spark: SparkSession, updates_dir: str, batch: str = "*") -> dict[str, str]:
+    """The first committed attempt of each batch, by the name of the batch's folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{updates_dir}/batch_id={batch}/attempt=*/_SUCCESS")
+    marks = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    found: dict[str, str] = {}
+    for attempt in sorted(m.getPath().getParent().toString() for m in marks):
+        found.setdefault(attempt.rsplit("/", 2)[-2], attempt)
+    return found
+
+
 def _update_writer(updates_dir: str):
+    """Writes each attempt at a batch to a folder of its own, so one stopped midway is not in the way."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        path = f"{updates_dir}/batch_id={batch_id}"
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
-            return  # A replayed batch: its rows were committed before the stop.
-        batch.write.mode("errorifexists").parquet(path)
+        if not _committed_updates(batch.sparkSession, updates_dir, str(batch_id)):
+            batch.write.mode("errorifexists").parquet(f"{updates_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
 
@@ -94,8 +105,9 @@ def start_zone_hour_counts(spark: SparkSession, landing: Landing, updates_dir: s
 
 
 def current_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """The latest count of every zone and hour across the update log."""
-    log = spark.read.parquet(updates_dir)
+    """The latest count of every zone and hour across the committed updates."""
+    committed = list(_committed_updates(spark, updates_dir).values())
+    log = spark.read.option("basePath", updates_dir).parquet(*committed)
     latest = log.groupBy("pickup_zone_id", "hour_start").agg(
         F.max_by(F.struct("trips", "fare_sum"), "batch_id").alias("v"))
     return latest.select("pickup_zone_id", "hour_start", F.col("v.trips").cast("bigint").alias("trips"),
