@@ -25,7 +25,8 @@ def _place(sizes: list[tuple[str, int]]) -> Column:
     """
     wide = 4 * max((n for _, n in sizes), default=0) ** 2 >= 2 ** 63
     kind = "decimal(19,0)" if wide else "bigint"
-    strata = F.array(*[F.struct(F.lit(k).alias("key"), F.lit(n).cast(kind).alias("n")) for k, n in sizes])
+    strata = F.array(*[F.struct(F.lit(k).alias("key"), F.lit(n).alias("n")) for k, n in sizes]).cast(
+        f"array<struct<key:string,n:{kind}>>")
     own, at = F.col("_n").cast(kind), (2 * F.col("_rank") + 1).cast(kind)
 
     def earlier(total: Column, other: Column) -> Column:

@@ -11,6 +11,7 @@ A word-count baseline is scored beside it, from the exact counts of all learned
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ END = 10
 
 SLICE_ROWS = 500
 SLICE_BYTES = 4 << 20
+MERGE_KEYS = 2 << 20
 CHUNK = 512
 
 
@@ -74,17 +76,43 @@ def context_keys(texts: list[bytes]) -> np.ndarray:
     return keys[inside[DEPTH:]]
 
 
+class _Counts:
+    """Counts of 64-bit keys, summed whenever MERGE_KEYS of them have come together."""
+
+    def __init__(self, kind: int):
+        self.kind, self.parts, self.size = kind, [], 0
+
+    def add(self, keys: np.ndarray) -> Iterator[pd.DataFrame]:
+        self.parts.append(np.unique(keys, return_counts=True))
+        self.size += len(self.parts[-1][0])
+        if self.size >= MERGE_KEYS:
+            self._merge()
+            if self.size >= MERGE_KEYS // 2:
+                yield from self.rest()
+
+    def _merge(self) -> None:
+        keys, place = np.unique(np.concatenate([k for k, _ in self.parts]), return_inverse=True)
+        n = np.bincount(place, weights=np.concatenate([n for _, n in self.parts])).astype(np.int64)
+        self.parts, self.size = [(keys, n)], len(keys)
+
+    def rest(self) -> Iterator[pd.DataFrame]:
+        if self.parts:
+            self._merge()
+            keys, n = self.parts[0]
+            yield pd.DataFrame({"kind": np.int32(self.kind), "key": keys.view(np.int64), "n": n})
+        self.parts, self.size = [], 0
+
+
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Partial counts of words (kind 0) and of contexts with their next byte (kind 1)."""
-    end = word_hashes([b"\n"])[0]
+    tokens, contexts = _Counts(0), _Counts(1)
     for batch in _few_rows(batches):
         texts = [words(t) for t in batch["text"]]
+        yield from tokens.add(word_hashes([w for t in texts for w in (*t, b"\n")]))
         for part in _slices(texts):
-            keys, n = np.unique(context_keys(part), return_counts=True)
-            yield pd.DataFrame({"kind": np.int32(1), "key": keys.view(np.int64), "n": n})
-        keys, n = np.unique(word_hashes([w for t in texts for w in t]), return_counts=True)
-        yield pd.DataFrame({"kind": np.int32(0), "key": keys.view(np.int64), "n": n})
-        yield pd.DataFrame({"kind": np.int32(0), "key": np.array([end]).view(np.int64), "n": [len(texts)]})
+            yield from contexts.add(context_keys(part))
+    yield from tokens.rest()
+    yield from contexts.rest()
 
 
 def kept_contexts(scratch: Scratch, grams: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -185,11 +213,22 @@ class SuffixTree:
         return np.bincount(owner, weights=total, minlength=len(texts))
 
 
+_built: dict[str, SuffixTree] = {}
+
+
+def _tree(name: str, rows: tuple[np.ndarray, ...]) -> SuffixTree:
+    """The automaton of a model, built once in each worker process and kept for its next tasks."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = SuffixTree(*rows)
+    return _built[name]
+
+
 def _scorer(model, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learned: int, distinct: int):
-    rows = model.value
+    name = uuid.uuid4().hex
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = SuffixTree(*rows)
+        tree = _tree(name, model.value)
         log_frequent = np.log10((frequent_counts + 0.1) / (learned + 0.1 * (distinct + 1)))
         for batch in _few_rows(batches):
             texts = [[*words(t), b"\n"] for t in batch["text"]]
@@ -224,8 +263,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column) -> Data
                           .mapInPandas(_counted, "kind int, key long, n long")
                           .groupBy("kind", "key").agg(F.sum("n").alias("n")))
     vocabulary, grams = counts.where("kind = 0 and n > 0"), counts.where("kind = 1")
-    tree = kept_contexts(scratch, grams).toPandas()
-    model = spark.sparkContext.broadcast(tuple(tree[c].to_numpy(np.int64) for c in ("depth", "gram", "n")))
+    tree = kept_contexts(scratch, grams).toArrow()
+    model = spark.sparkContext.broadcast(tuple(tree[c].to_numpy().astype(np.int64) for c in ("depth", "gram", "n")))
 
     # Words by size class of their count, from the largest: as many classes as fit the bound are sent out.
     size_class = F.floor(4 * F.log2("n"))
@@ -234,10 +273,10 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column) -> Data
     learned, distinct = int(classes["n"].sum()), int(classes["words"].sum())
     sent = classes["size"][classes["words"].cumsum() <= FREQUENT_WORDS]
     is_frequent = size_class >= F.lit(int(sent.min()) if len(sent) else 1 << 30)
-    frequent = vocabulary.where(is_frequent).select("key", "n").toPandas()
-    keys = frequent["key"].to_numpy(np.int64).view(U64)
+    frequent = vocabulary.where(is_frequent).select("key", "n").toArrow()
+    keys = frequent["key"].to_numpy().astype(np.int64).view(U64)
     order = np.argsort(keys)
-    run = _scorer(model, keys[order], frequent["n"].to_numpy(np.float64)[order], learned, distinct)
+    run = _scorer(model, keys[order], frequent["n"].to_numpy().astype(np.float64)[order], learned, distinct)
     scored = scratch.keep("scored", docs.mapInPandas(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
              "rare array<long>").withColumn("row", F.monotonically_increasing_id()))
