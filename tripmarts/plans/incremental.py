@@ -3,7 +3,8 @@
 The fact is stored partitioned by pickup_month. A merge stages the new files, finds the months
 it touches (months of the new rows, and months that may hold an older copy of a new trip id),
 and rewrites only those partitions. The fare mart, also stored by month, is then recomputed for
-the touched months only.
+the touched months only. Every merge is logged in storage before it changes the fact, so another
+session can complete it and go on.
 
 A trip id hashes the service, the file's base name and the row number, so an older copy of a new
 id can only come from an earlier landing of a file with the same base name. A small index of
@@ -24,7 +25,7 @@ from tripmarts.config import Window
 from tripmarts.functions import columns as C
 from tripmarts.operators import conform, marts, staging, star
 from tripmarts.sources.loads import file_month
-from tripmarts.sources.store import TableStore
+from tripmarts.sources.store import TableStore, new_run_id
 
 FACT_TABLE = "fct_trips_incremental"
 FARE_TABLE = "fare_positioning_incremental"
@@ -61,10 +62,15 @@ def _months(df: DataFrame) -> list[dt.date]:
 
 @dataclass
 class MergeStep:
-    file_month: dt.date
+    file_month: dt.date | None
     files: list[str]
     rows: int
     touched_months: list[dt.date]
+    rewritten: str | None = None
+    """Folder of the touched months as the merge leaves them."""
+
+
+STEP_SCHEMA = "file_month date, files array<string>, merged_rows bigint, touched_months array<date>, rewritten string"
 
 
 @dataclass
@@ -85,6 +91,10 @@ class IncrementalFact:
     def fare_path(self) -> str:
         return f"{self.store.run_dir}/{FARE_TABLE}"
 
+    @property
+    def log_path(self) -> str:
+        return f"{self.store.run_dir}/merges"
+
     @property
     def index_path(self) -> str:
         return f"{self.store.run_dir}/file_months"
@@ -92,7 +102,7 @@ class IncrementalFact:
     def _record_landing(self, taxi: DataFrame, app: DataFrame) -> DataFrame:
         """Appends this landing's (service, base name, pickup month) rows to the index."""
         fresh = _file_months(taxi, app)
-        fresh.write.mode("errorifexists").parquet(f"{self.index_path}/landing={self.landings}")
+        fresh.write.mode("append").parquet(f"{self.index_path}/landing={self.landings}")
         self.landings += 1
         return fresh
 
@@ -113,6 +123,7 @@ class IncrementalFact:
         self._record_landing(taxi, app)
         marts.fare_positioning(self.fact()).write.mode("errorifexists").partitionBy("pickup_month").parquet(
             self.fare_path)
+        self._record(MergeStep(None, [], 0, []))
 
     def merge(self, taxi: DataFrame, app: DataFrame, month: dt.date, files: list[str]) -> MergeStep:
         """Upserts the rows of one month's files: new ids are inserted, existing ids replaced.
@@ -122,56 +133,78 @@ class IncrementalFact:
         """
         merged = {f for s in self.steps for f in s.files}
         if files and all(f in merged for f in files):
-            step = MergeStep(month, [], 0, [])
-            self.steps.append(step)
-            return step
-        batch = _one_per_trip(_fact_of(taxi, app, self.window))
+            return MergeStep(month, [], 0, [])
+        work = f"{self.store.run_dir}/_merge/{new_run_id()}"
+        _one_per_trip(_fact_of(taxi, app, self.window)).write.parquet(f"{work}/batch")
+        batch = self.spark.read.parquet(f"{work}/batch")
         current = self.fact()
-        landed_before = self.spark.read.parquet(self.index_path)
-        arriving = _file_months(taxi, app).select("service_type", "base_name").distinct()
-        older = landed_before.join(arriving, ["service_type", "base_name"], "left_semi")
-        touched = sorted(set(_months(batch)) | set(_months(older)))
-        step = MergeStep(month, files, 0, touched)
-        if touched:
-            month_set = [F.lit(m).cast("date") for m in touched]
-            kept = current.where(F.col("pickup_month").isin(month_set)).join(
-                batch.select("trip_id"), "trip_id", "left_anti")
-            rewritten = kept.unionByName(batch.select(*current.columns))
-            staged = f"{self.store.run_dir}/_merge/{month.isoformat()}-{len(self.steps)}"
-            # A few tasks for each month, so that a merge leaves few files.
-            rewritten = rewritten.repartition(F.col("pickup_month"), F.pmod(F.xxhash64("trip_id"), F.lit(MONTH_FILES)))
-            rewritten.write.mode("errorifexists").partitionBy("pickup_month").parquet(staged)
-            merged_rows = self.spark.read.schema(rewritten.schema).parquet(staged).select(*star.FACT_COLUMNS)
-            # A month whose last trip moved elsewhere has no rows to overwrite it with.
-            for emptied in sorted(set(touched) - set(_months(merged_rows))):
-                merged_rows.limit(0).drop("pickup_month").write.mode("overwrite").parquet(
-                    f"{self.fact_path}/pickup_month={emptied.isoformat()}")
-            (merged_rows
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("pickup_month").parquet(self.fact_path))
-            step.rows = batch.count()
-        self._record_landing(taxi, app)
-        self.steps.append(step)
-        self.store.store(LOG_TABLE, self.log())
+        arriving = self._record_landing(taxi, app).select("service_type", "base_name").distinct()
+        landed = self.spark.read.parquet(self.index_path)
+        touched = sorted(set(_months(batch)) | set(_months(landed.join(arriving, ["service_type", "base_name"], "left_semi"))))
+        month_set = [F.lit(m).cast("date") for m in touched]
+        kept = current.where(F.col("pickup_month").isin(month_set)).join(batch.select("trip_id"), "trip_id", "left_anti")
+        # A few tasks for each month, so that a merge leaves few files.
+        rewritten = kept.unionByName(batch.select(*current.columns)).repartition(
+            F.col("pickup_month"), F.pmod(F.xxhash64("trip_id"), F.lit(MONTH_FILES)))
+        rewritten.write.partitionBy("pickup_month").parquet(f"{work}/months")
+        step = MergeStep(month, files, batch.count(), touched, f"{work}/months")
+        # Once it is in the log, a merge that stops here is completed by the session that resumes.
+        self._record(step)
+        self._publish(step)
         return step
 
+    def _record(self, step: MergeStep) -> None:
+        """Adds a merge to the stored log; the log begins with a row for the initial fact."""
+        row = (step.file_month, step.files, step.rows, step.touched_months, step.rewritten)
+        number = len(self.steps) + 1 if step.file_month else 0
+        self.spark.createDataFrame([row], STEP_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.log_path}/merge={number}")
+        if step.file_month:
+            self.steps.append(step)
+        self.store.view(LOG_TABLE, self.log())
+
+    def _publish(self, step: MergeStep) -> None:
+        """Replaces the touched months of the fact by their rewritten rows; doing so again changes nothing."""
+        if not step.touched_months:
+            return
+        rows = self.spark.read.schema(self.fact().schema).parquet(step.rewritten).select(*star.FACT_COLUMNS)
+        # A month whose last trip moved elsewhere has no rows to overwrite it with.
+        for emptied in sorted(set(step.touched_months) - set(_months(rows))):
+            rows.limit(0).drop("pickup_month").write.mode("overwrite").parquet(
+                f"{self.fact_path}/pickup_month={emptied.isoformat()}")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pickup_month").parquet(self.fact_path))
+
+    @classmethod
+    def resume(cls, spark: SparkSession, store: TableStore, window: Window = Window()) -> IncrementalFact:
+        """Continues what another session began in the run folder of `store`.
+
+        The last merge is published again, since that session may have stopped in the middle of it.
+        """
+        inc = cls(spark, store, window)
+        inc.landings = spark.read.parquet(inc.index_path).agg(F.max("landing")).first()[0] + 1
+        # One row for each merge.
+        log = spark.read.schema(f"{STEP_SCHEMA}, merge int").parquet(inc.log_path).where("merge > 0").orderBy("merge").collect()
+        inc.steps = [MergeStep(r["file_month"], r["files"], r["merged_rows"], r["touched_months"], r["rewritten"]) for r in log]
+        if inc.steps:
+            inc._publish(inc.steps[-1])
+        return inc
+
     def backfill_fares(self) -> list[dt.date]:
         """Recomputes the fare mart for every month a merge touched; other months stay as stored."""
         touched = sorted({m for s in self.steps for m in s.touched_months})
         if touched:
             month_set = [F.lit(m).cast("date") for m in touched]
             fresh = marts.fare_positioning(self.fact().where(F.col("pickup_month").isin(month_set)))
-            staged = f"{self.store.run_dir}/_fares/{len(self.steps)}"
+            staged = f"{self.store.run_dir}/_fares/{new_run_id()}"
             fresh.write.mode("errorifexists").partitionBy("pickup_month").parquet(staged)
             (self.spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("pickup_month").parquet(self.fare_path))
         return touched
 
     def log(self) -> DataFrame:
-        """Merged files with their month, rows and touched pickup months."""
-        rows = [(s.file_month, f, s.rows, [m for m in s.touched_months]) for s in self.steps for f in s.files]
-        return self.spark.createDataFrame(
-            rows, "file_month date, source_file string, merged_rows bigint, touched_months array<date>")
+        """Merged files with their month, rows and touched pickup months, as stored."""
+        return (self.spark.read.schema(f"{STEP_SCHEMA}, merge int").parquet(self.log_path).where("merge > 0")
+                .select("file_month", F.explode("files").alias("source_file"), "merged_rows", "touched_months"))
 
 
 def run_incremental(spark: SparkSession, taxi: DataFrame, app: DataFrame, cutoff: dt.date = dt.date(2025, 7, 1),
@@ -193,6 +226,4 @@ def run_incremental(spark: SparkSession, taxi: DataFrame, app: DataFrame, cutoff
         month, files = row["_fm"], list(row["files"])
         # The file names reach the scan as a filter; the month worked out from them would not.
         inc.merge(taxi.where(F.col("source_file").isin(files)), app.where(F.col("source_file").isin(files)), month, files)
-    if not inc.steps:
-        inc.store.store(LOG_TABLE, inc.log())
     return inc
