@@ -2,7 +2,9 @@
 
 import re
 
+from tripmarts.operators import quality
 from tripmarts.plans import jobs
+from tripmarts.plans.warehouse import stored_marts
 
 
 def plan_text(df) -> str:
@@ -64,3 +66,28 @@ def test_marts_from_cells_broadcast_the_zone_dimension(spark, sf001):
     wh = jobs.warehouse(spark, sf001)
     text = plan_text(cells.market_overview(cells.trip_cells(wh.conformed), wh.dim_zone))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_views_and_exports_of_a_build_read_no_trips(spark, sf001):
+    jobs.build_warehouse(spark, sf001)
+    marts = stored_marts(spark)
+    for view in (jobs.market_slice, jobs.market_rollup, jobs.slice_kpis, jobs.filter_domains, jobs.operator_month_series,
+                 jobs.zone_ranking, jobs.top_zones, jobs.zone_score_breakdown, jobs.hourly_in_scope, jobs.weekday_hour_grid,
+                 jobs.demand_heatmap, jobs.filtered_dashboard_view, jobs.ordered_extracts):
+        text = plan_text(view(spark, sf001, marts=marts))
+        assert "yellow_trips" not in text and "fhvhv_trips" not in text, view.__name__
+    # The gate counts the raw rows of the load record, and nothing else of the trips.
+    schemas = re.findall(r"_trips\.parquet\][\s\S]*?ReadSchema: struct<([^>]*)>", plan_text(jobs.check_publishable(spark, sf001, marts=marts)))
+    assert schemas == ["", ""]
+
+
+def test_views_and_reports_read_each_feed_once_at_most(spark, sf001):
+    for job in (jobs.slice_kpis, jobs.filter_domains, jobs.operator_month_series, jobs.weekday_hour_grid, jobs.demand_heatmap,
+                jobs.grain_keys, jobs.annual_growth, jobs.check_ratio_reconciles, jobs.source_row_counts, jobs.zone_hour_baseline_forecast):
+        text = plan_text(job(spark, sf001))
+        assert len(re.findall(r"Location: .*yellow_trips", text)) <= 1, job.__name__
+
+
+def test_one_shuffle_of_trip_ids_answers_every_uniqueness_check(spark, sf001):
+    text = plan_text(quality.repeated_trip_ids(jobs.warehouse(spark, sf001).conformed))
+    assert len(re.findall(r"Arguments: hashpartitioning\(trip_id", text)) == 1

@@ -141,19 +141,16 @@ def grain_keys(fact: DataFrame, zones: DataFrame) -> DataFrame:
     skipped, as in the marts.
     """
     z = bounded_broadcast(zones.select("zone_id", "borough"), zone_bound())
+    cells = fact.select("service_type", "operator", "pickup_month", "pickup_zone_id", "pickup_day_of_week", "pickup_hour").distinct()
     month = C.month_text("pickup_month")
     parts = {
         "service": [F.col("service_type"), F.col("operator")],
         "fare": [month, F.col("operator")],
         "demand": [F.col("pickup_zone_id").cast("string"), F.col("pickup_day_of_week").cast("string"),
                    F.col("pickup_hour").cast("string")],
+        "market": [month, F.col("borough"), F.col("operator")],
     }
-    frames = [fact.select(F.lit(g).alias("grain"), F.concat_ws("|", *cols).alias("key_text")).distinct()
-              for g, cols in parts.items()]
-    market = (fact.join(z, fact["pickup_zone_id"] == z["zone_id"], "inner")
-              .select(F.lit("market").alias("grain"), F.concat_ws("|", month, "borough", "operator").alias("key_text"))
-              .distinct())
-    out = frames[0]
-    for f in frames[1:] + [market]:
-        out = out.unionByName(f)
-    return out.withColumn("grain_key", F.md5("key_text"))
+    keys = F.array(*[F.struct(F.lit(g).alias("grain"), F.concat_ws("|", *cols).alias("key_text")) for g, cols in parts.items()])
+    return (cells.join(z, F.col("pickup_zone_id") == F.col("zone_id"), "left").select("zone_id", F.inline(keys))
+            .where((F.col("grain") != "market") | F.col("zone_id").isNotNull())
+            .select("grain", "key_text").distinct().withColumn("grain_key", F.md5("key_text")))

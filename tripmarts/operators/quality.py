@@ -189,14 +189,11 @@ def check_ratio_reconciles(market: DataFrame, tolerance: float = config.CHECK_TO
     """Market rows whose stored ratios differ from numerator / denominator beyond tolerance."""
     pairs = (("avg_observed_fare", "observed_fare", "fare_trip_count"),
              ("fare_per_paid_mile", "observed_fare", "paid_miles"))
-    frames = []
-    for ratio_name, num, den in pairs:
-        recomputed = F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
-        frames.append(market.select(
-            "pickup_month", "borough", "operator", F.lit(ratio_name).alias("ratio"),
-            F.col(ratio_name).cast("double").alias("stored"), recomputed.alias("recomputed")))
-    both = _union(frames)
-    return both.where(F.abs(F.col("stored") - F.col("recomputed")) > tolerance)
+    ratios = F.array(*[F.struct(
+        F.lit(ratio_name).alias("ratio"), F.col(ratio_name).cast("double").alias("stored"),
+        F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")).alias("recomputed")) for ratio_name, num, den in pairs])
+    return (market.select("pickup_month", "borough", "operator", F.inline(ratios))
+            .where(F.abs(F.col("stored") - F.col("recomputed")) > tolerance))
 
 
 def check_shares_sum(market: DataFrame, keys=("pickup_month", "borough"), share: str = "completed_trip_share",
@@ -261,19 +258,26 @@ def declared_checks() -> list[Check]:
 
 
 def quality_report(tables: Mapping[str, DataFrame], exclude_tags: tuple[str, ...] = (),
-                   trip_checks: DataFrame | None = None, conformed_rows: DataFrame | None = None) -> DataFrame:
+                   trip_checks: DataFrame | None = None, conformed_rows: DataFrame | None = None,
+                   without: tuple[str, ...] = ()) -> DataFrame:
     """All declared checks as one table: table, check type, column, tag, violations, status.
 
     Checks carrying a tag in `exclude_tags` are left out (full-data builds skip the trip-key
-    checks, each of which shuffles every trip id), as are checks of tables absent from `tables`.
+    checks, which shuffle every trip id), as are checks of the tables named in `without`. Any
+    other table that a check needs must be in `tables`, or KeyError is raised.
     When `trip_checks` is given (the trip-grain row checks already counted from the trip
     cells of a build), the not-null, accepted-value and orphan checks of the trip-grain tables
-    are taken from it instead of scanning the trips again. `conformed_rows` (one row, column
+    are taken from it instead of scanning the trips again, and the ids of all trip-grain tables
+    are counted once, in the conformed trips. `conformed_rows` (one row, column
     `conformed_rows`, e.g. the trip total of the cells) stands in for a count of the conformed
     trips in the row-count check, so only the fact is counted.
     """
     excluded = set(exclude_tags)
     from_cells = trip_checks is not None
+    needed = {t for t, _ in LAYER_NOT_NULL + MART_NOT_NULL} | {n for chk in declared_checks() for n in chk.needs}
+    unknown = sorted(needed - set(tables) - set(without))
+    if unknown:
+        raise KeyError(f"tables of declared checks are missing: {unknown}")
 
     def covered(table: str, kind: str) -> bool:
         return from_cells and table in TRIP_KEY_TABLES and kind in ("not_null", "accepted_values", "relationships")
@@ -288,14 +292,14 @@ def quality_report(tables: Mapping[str, DataFrame], exclude_tags: tuple[str, ...
             continue
         by_table.setdefault(t, []).append(c)
     for t, cols in by_table.items():
-        if t not in tables:
+        if t in without:
             continue
         frames.append(null_counts(t, tables[t], cols).select(
             "table_name", F.lit("not_null").alias("check_type"), "column_name",
             F.when(F.lit(t in TRIP_KEY_TABLES) & (F.col("column_name") == "trip_id"), F.lit(SAMPLE_ONLY))
             .alias("tag"), F.col("violating_rows").alias("violations")))
     for chk in declared_checks():
-        if (chk.tag is not None and chk.tag in excluded) or any(n not in tables for n in chk.needs):
+        if (chk.tag is not None and chk.tag in excluded) or any(n in without for n in chk.needs):
             continue
         if covered(chk.table_name, chk.check_type):
             continue
@@ -308,13 +312,33 @@ def quality_report(tables: Mapping[str, DataFrame], exclude_tags: tuple[str, ...
             F.lit(chk.column_name).alias("column_name"), F.lit(chk.tag).cast("string").alias("tag"),
             F.col("violations").cast("bigint").alias("violations")))
     unique = [(t, c) for t, c in LAYER_UNIQUE + MART_UNIQUE
-              if t in tables and not (tag_of(t, c) is not None and tag_of(t, c) in excluded)]
+              if t not in without and not (tag_of(t, c) is not None and tag_of(t, c) in excluded)]
+    if from_cells and any(t in TRIP_KEY_TABLES for t, _ in unique):
+        frames.append(repeated_trip_ids(tables["conformed_trips"]))
+        unique = [(t, c) for t, c in unique if t not in TRIP_KEY_TABLES]
     if unique:
         frames.append(_unique_counts(tables, unique))
     report = _union(frames)
     return report.withColumn("status", F.when(F.col("violations") == 0, "pass").otherwise("fail"))
 
 
+def repeated_trip_ids(conformed: DataFrame) -> DataFrame:
+    """Repeated trip ids of every trip-grain table, from one shuffle of the ids.
+
+    The staged feeds are the conformed trips of their service, and the fact has a row for each
+    conformed trip, so counting every id by service answers for all four tables.
+    """
+    taxi = F.col("service_type") == config.TAXI_SERVICE_TYPE
+    per_id = conformed.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(
+        F.count_if(taxi).alias("taxi"), F.count_if(~taxi).alias("app"))
+    rows = {"stage_taxi_trips": F.col("taxi"), "stage_app_trips": F.col("app"),
+            "conformed_trips": F.col("taxi") + F.col("app"), "fct_trips": F.col("taxi") + F.col("app")}
+    counted = per_id.agg(*[F.count_if(n > 1).alias(t) for t, n in rows.items()])
+    return counted.unpivot([], list(rows), "table_name", "violations").select(
+        "table_name", F.lit("unique").alias("check_type"), F.lit("trip_id").alias("column_name"),
+        F.lit(SAMPLE_ONLY).alias("tag"), "violations")
+
+
 def _unique_counts(tables: Mapping[str, DataFrame], declared) -> DataFrame:
     """Duplicated values per declared unique column, zeros included, from one fused check."""
     spark = next(iter(tables.values())).sparkSession

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmarts.functions import columns as C
-from tripmarts.functions.joins import bounded_broadcast
-
 
 
 def _everything() -> Window:
@@ -44,12 +42,9 @@ def borough_activity_share(market: DataFrame) -> DataFrame:
 
 def annual_growth(concentration: DataFrame) -> DataFrame:
     """Trips per year, growth since the earliest year and over exactly the year before."""
-    years = concentration.select("pickup_year", "completed_trips")
-    prior = years.select((F.col("pickup_year") + 1).alias("pickup_year"),
-                         F.col("completed_trips").alias("_prior"))
     first = F.min_by("completed_trips", "pickup_year").over(_everything())
-    # One row per year of the mart.
-    return (years.join(bounded_broadcast(prior, 1000), "pickup_year", "left")
+    year_before = Window.partitionBy().orderBy("pickup_year").rangeBetween(-1, -1)
+    return (concentration.withColumn("_prior", F.max("completed_trips").over(year_before))
             .select("pickup_year", "completed_trips",
                     ((F.col("completed_trips") - first) / first.cast("double")).alias("growth_since_first_year"),
                     ((F.col("completed_trips") - F.col("_prior")) / F.col("_prior").cast("double")).alias("yoy_growth")))
@@ -125,10 +120,13 @@ def zone_hour_baseline_forecast(fact: DataFrame, forecast_start: dt.date = dt.da
                          & (F.col("pickup_at") < C.ntz_literal(dt.datetime.combine(forecast_start, dt.time()))))
     counts = history.groupBy(F.col("pickup_zone_id").alias("zone_id"), F.col("pickup_day_of_week").alias("day_of_week"),
                              "pickup_hour").agg(F.count(F.lit(1)).alias("history_trips"))
-    zones = counts.select("zone_id").distinct()
-    cells = zones.select("zone_id", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_c")).select(
-        "zone_id", (F.col("_c") / 24).cast("int").alias("day_of_week"), (F.col("_c") % 24).cast("int").alias("pickup_hour"))
-    return (cells.join(counts, ["zone_id", "day_of_week", "pickup_hour"], "left")
+    # At most 168 entries for each zone.
+    by_zone = counts.groupBy("zone_id").agg(F.map_from_entries(F.collect_list(F.struct(
+        (F.col("day_of_week") * 24 + F.col("pickup_hour")).cast("int"), "history_trips"))).alias("_trips"))
+    cells = by_zone.select("zone_id", "_trips", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_c"))
+    return (cells.select("zone_id", (F.col("_c") / 24).cast("int").alias("day_of_week"),
+                         (F.col("_c") % 24).cast("int").alias("pickup_hour"),
+                         F.try_element_at("_trips", F.col("_c")).alias("history_trips"))
             .select("zone_id", "day_of_week", "pickup_hour",
                     F.date_add(C.date_literal(forecast_start), F.col("day_of_week")).alias("forecast_date"),
                     F.coalesce("history_trips", F.lit(0)).cast("bigint").alias("history_trips"),

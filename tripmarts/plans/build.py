@@ -76,7 +76,9 @@ def build_warehouse(spark: SparkSession, sources: RawSources, window: Window = W
     trip_checks = cells.cell_checks(built.cells, tables["dim_service"], tables["dim_zone"], tables["dim_date"],
                                     with_trip_keys)
     conformed_rows = built.cells.agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("conformed_rows"))
-    report = store.store("quality_report", quality.quality_report(tables, exclude_tags, trip_checks, conformed_rows))
+    # A build of tables that no load has recorded has no load to check.
+    unrecorded = tuple(n for n in ("load_metadata", "load_runs") if n not in tables)
+    report = store.store("quality_report", quality.quality_report(tables, exclude_tags, trip_checks, conformed_rows, unrecorded))
     failed = [tuple(r) for r in report.where(F.col("status") == "fail").collect()]
     return BuildResult(built, counts, report, failed)
 

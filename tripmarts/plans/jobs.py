@@ -3,11 +3,14 @@
 Every job takes `(spark, source_dir)` plus keyword parameters with the warehouse defaults, so a
 scheduler can run any of them on a folder of `<table>.parquet` inputs. Jobs that store tables
 write them under the shared folder of the session (see `tripmarts.sources.store`) and return
-the stored copy.
+the stored copy. Dashboard views and exports take the marts of an earlier build as `marts` (see
+`tripmarts.plans.warehouse.stored_marts`); without them they read the trips once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from tripmarts.sources import tables as T
 from tripmarts.sources.store import TableStore
 from tripmarts.sources.tables import RawSources
 
+Marts = Mapping[str, DataFrame] | None
+
 
 def warehouse(spark: SparkSession, source_dir: str, window: Window = Window()) -> TripWarehouse:
     """The lazy warehouse over the raw tables of `source_dir`."""
@@ -282,6 +287,7 @@ def _lazy_tables(spark: SparkSession, source_dir: str, window: Window = Window()
     tables = {n: wh.relation(n) for n in names}
     tables["taxi_zones"] = wh.dim_zone
     tables["load_runs"] = T.read_table(spark, source_dir, T.LOADS)
+    tables["load_metadata"] = loads.load_record(wh.sources.taxi, wh.sources.app, "local", loads.utc_now())
     return tables
 
 
@@ -290,7 +296,8 @@ def _cell_tables(spark: SparkSession, source_dir: str, window: Window = Window()
     """Trip cells (one scan of the trips, written once to the shared folder) and every relation the
     checks address: dimensions and marts derived from the cells, trip-grain layers lazy."""
     wh = warehouse(spark, source_dir, window)
-    trip_cells = (store or TableStore(spark)).store("trip_cells", cells.trip_cells(wh.conformed, with_trip_keys))
+    trip_cells = spark.read.parquet((store or TableStore(spark)).write(
+        "trip_cells", cells.trip_cells(wh.conformed, with_trip_keys)))
     zone_dim = wh.dim_zone
     tables = {
         "dim_zone": zone_dim, "taxi_zones": zone_dim,
@@ -462,41 +469,43 @@ def materialize_marts(spark: SparkSession, source_dir: str, window: Window = Win
     return build.materialized_relations(spark)
 
 
-def _published(spark: SparkSession, source_dir: str, window: Window, store: TableStore):
-    built = materialize(spark, warehouse(spark, source_dir, window), store)
+def _published(spark: SparkSession, source_dir: str, window: Window, store: TableStore, marts: Marts):
+    if marts is None:
+        built = materialize(spark, warehouse(spark, source_dir, window), store)
+        marts = built.tables | {"trip_cells": built.cells}
     provenance = dashboard.load_provenance(T.read_table(spark, source_dir, T.LOADS),
                                            T.read_table(spark, source_dir, T.TAXI),
                                            T.read_table(spark, source_dir, T.APP))
-    return dashboard.datasets(built, built.cells, provenance)
+    return dashboard.datasets(marts, marts["trip_cells"], provenance)
 
 
 def check_publishable(spark: SparkSession, source_dir: str, window: Window = Window(),
-                      store: TableStore | None = None) -> DataFrame:
+                      store: TableStore | None = None, marts: Marts = None) -> DataFrame:
     """Publication gate over the six dashboard datasets."""
-    return dashboard.check_publishable(_published(spark, source_dir, window, store or TableStore(spark)))
+    return dashboard.check_publishable(_published(spark, source_dir, window, store or TableStore(spark), marts))
 
 
 def export_dashboard(spark: SparkSession, source_dir: str, window: Window = Window(),
-                     store: TableStore | None = None, folder: str | None = None) -> DataFrame:
+                     store: TableStore | None = None, folder: str | None = None, marts: Marts = None) -> DataFrame:
     """Validates and writes the six dataset envelopes; returns the manifest of row counts."""
     store = store or TableStore(spark)
-    found = _published(spark, source_dir, window, store)
+    found = _published(spark, source_dir, window, store, marts)
     return dashboard.export_dashboard(spark, found, folder or f"{store.run_dir}/dashboard").manifest
 
 
 def json_contract_read(spark: SparkSession, source_dir: str, window: Window = Window(),
-                       store: TableStore | None = None) -> DataFrame:
+                       store: TableStore | None = None, marts: Marts = None) -> DataFrame:
     """Exports the dashboard datasets, then reads the envelopes back and checks them."""
     store = store or TableStore(spark)
     folder = f"{store.run_dir}/dashboard"
-    export_dashboard(spark, source_dir, window, store, folder)
+    export_dashboard(spark, source_dir, window, store, folder, marts)
     return contracts.read_envelopes(spark, folder, dashboard.DATASETS)
 
 
 def ordered_extracts(spark: SparkSession, source_dir: str, window: Window = Window(),
-                     store: TableStore | None = None) -> DataFrame:
+                     store: TableStore | None = None, marts: Marts = None) -> DataFrame:
     """Market, zones, fares and hourly datasets in publication order: dataset, position, JSON row."""
-    found = _published(spark, source_dir, window, store or TableStore(spark))
+    found = _published(spark, source_dir, window, store or TableStore(spark), marts)
     frames = []
     for name in ("market", "zones", "fares", "hourly"):
         ordered = dashboard.ordered_extract(name, found[name])
@@ -527,87 +536,98 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, mode: str = "local"
 
 # Dashboard views ----------------------------------------------------------------------------
 
+def _mart(spark: SparkSession, source_dir: str, name: str, window: Window, marts: Marts) -> DataFrame:
+    return marts[name] if marts is not None else warehouse(spark, source_dir, window).relation(name)
+
+
+def _marts(spark: SparkSession, source_dir: str, window: Window, marts: Marts,
+           store: TableStore | None = None) -> Mapping[str, DataFrame]:
+    """For views of several marts, or of one more than once: all derive from stored trip cells."""
+    return marts if marts is not None else _cell_tables(spark, source_dir, window, store=store)[1]
+
+
 def market_slice(spark: SparkSession, source_dir: str, year: int | None = None, borough: str | None = None,
-                 service_category: str | None = None, window: Window = Window()) -> DataFrame:
+                 service_category: str | None = None, window: Window = Window(), marts: Marts = None) -> DataFrame:
     """Market mart rows matching the optional year, borough and category filters."""
-    return slices.market_slice(warehouse(spark, source_dir, window).market_overview,
+    return slices.market_slice(_mart(spark, source_dir, "market_overview", window, marts),
                                slices.SliceFilter(year, borough, service_category))
 
 
 def market_rollup(spark: SparkSession, source_dir: str, year: int | None = None, borough: str | None = None,
-                  service_category: str | None = None, window: Window = Window()) -> DataFrame:
+                  service_category: str | None = None, window: Window = Window(), marts: Marts = None) -> DataFrame:
     """A market slice re-aggregated to month and operator."""
-    return slices.market_rollup(market_slice(spark, source_dir, year, borough, service_category, window))
+    return slices.market_rollup(market_slice(spark, source_dir, year, borough, service_category, window, marts))
 
 
 def slice_kpis(spark: SparkSession, source_dir: str, year: int | None = None, borough: str | None = None,
-               service_category: str | None = None, window: Window = Window()) -> DataFrame:
+               service_category: str | None = None, window: Window = Window(), marts: Marts = None) -> DataFrame:
     """Headline figures of one filter state."""
-    wh = warehouse(spark, source_dir, window)
-    return slices.slice_kpis(wh.market_overview, wh.zone_opportunity, slices.SliceFilter(year, borough, service_category))
+    found = _marts(spark, source_dir, window, marts)
+    return slices.slice_kpis(found["market_overview"], found["zone_opportunity"], slices.SliceFilter(year, borough, service_category))
 
 
-def filter_domains(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+def filter_domains(spark: SparkSession, source_dir: str, window: Window = Window(), marts: Marts = None) -> DataFrame:
     """Values each dashboard filter offers, in code-point order."""
-    wh = warehouse(spark, source_dir, window)
-    return slices.filter_domains(wh.market_overview, wh.zone_opportunity)
+    found = _marts(spark, source_dir, window, marts)
+    return slices.filter_domains(found["market_overview"], found["zone_opportunity"])
 
 
 def operator_month_series(spark: SparkSession, source_dir: str, year: int | None = None,
                           borough: str | None = None, service_category: str | None = None,
-                          window: Window = Window()) -> DataFrame:
+                          window: Window = Window(), marts: Marts = None) -> DataFrame:
     """Dense month-by-operator grid of trips and average fare for a filter state."""
-    return slices.operator_month_series(market_rollup(spark, source_dir, year, borough, service_category, window))
+    found = _marts(spark, source_dir, window, marts)
+    return slices.operator_month_series(market_rollup(spark, source_dir, year, borough, service_category, window, found))
 
 
 def zone_ranking(spark: SparkSession, source_dir: str, borough: str | None = None,
-                 window: Window = Window()) -> DataFrame:
+                 window: Window = Window(), marts: Marts = None) -> DataFrame:
     """Zones ranked by score within an optional borough."""
-    return slices.zone_ranking(warehouse(spark, source_dir, window).zone_opportunity, borough)
+    return slices.zone_ranking(_mart(spark, source_dir, "zone_opportunity", window, marts), borough)
 
 
 def top_zones(spark: SparkSession, source_dir: str, k: int = config.TOP_ZONES_K, borough: str | None = None,
-              window: Window = Window()) -> DataFrame:
+              window: Window = Window(), marts: Marts = None) -> DataFrame:
     """The k best-ranked zones within an optional borough."""
-    return slices.top_zones(warehouse(spark, source_dir, window).zone_opportunity, k, borough)
+    return slices.top_zones(_mart(spark, source_dir, "zone_opportunity", window, marts), k, borough)
 
 
 def zone_score_breakdown(spark: SparkSession, source_dir: str, borough: str | None = None,
-                         zone_id: int | None = None, window: Window = Window()) -> DataFrame:
+                         zone_id: int | None = None, window: Window = Window(), marts: Marts = None) -> DataFrame:
     """The shown zone's four weighted score components."""
-    return slices.zone_score_breakdown(warehouse(spark, source_dir, window).zone_opportunity, borough, zone_id)
+    return slices.zone_score_breakdown(_mart(spark, source_dir, "zone_opportunity", window, marts), borough, zone_id)
 
 
 def hourly_in_scope(spark: SparkSession, source_dir: str, borough: str | None = None, zone_id: int | None = None,
-                    window: Window = Window()) -> DataFrame:
+                    window: Window = Window(), marts: Marts = None) -> DataFrame:
     """Hourly demand rows of ranked zones in the borough filter, optionally one zone."""
-    wh = warehouse(spark, source_dir, window)
-    return slices.hourly_in_scope(wh.hourly_demand, wh.zone_opportunity, borough, zone_id)
+    found = _marts(spark, source_dir, window, marts)
+    return slices.hourly_in_scope(found["hourly_demand"], found["zone_opportunity"], borough, zone_id)
 
 
 def weekday_hour_grid(spark: SparkSession, source_dir: str, borough: str | None = None,
-                      zone_id: int | None = None, window: Window = Window()) -> DataFrame:
+                      zone_id: int | None = None, window: Window = Window(), marts: Marts = None) -> DataFrame:
     """All 168 weekday-hour cells summing trips per observed day over the zones in scope."""
-    return slices.weekday_hour_grid(hourly_in_scope(spark, source_dir, borough, zone_id, window))
+    return slices.weekday_hour_grid(hourly_in_scope(spark, source_dir, borough, zone_id, window, marts))
 
 
 def demand_heatmap(spark: SparkSession, source_dir: str, borough: str | None = None, zone_id: int | None = None,
-                   window: Window = Window()) -> DataFrame:
+                   window: Window = Window(), marts: Marts = None) -> DataFrame:
     """Heat level of each weekday-hour cell against the busiest cell."""
-    return slices.demand_heatmap(weekday_hour_grid(spark, source_dir, borough, zone_id, window))
+    return slices.demand_heatmap(weekday_hour_grid(spark, source_dir, borough, zone_id, window, marts))
 
 
 def filtered_dashboard_view(spark: SparkSession, source_dir: str, year: int | None = None,
                             borough: str | None = None, service_category: str | None = None,
                             zone_id: int | None = None, k: int = config.TOP_ZONES_K,
-                            window: Window = Window(), store: TableStore | None = None) -> DataFrame:
+                            window: Window = Window(), store: TableStore | None = None, marts: Marts = None) -> DataFrame:
     """One filter state answered from marts: panel, item position and a JSON record.
 
     Panels: 'kpis', 'series' (month-by-operator grid), 'ranking' (top k), 'breakdown' (the
     shown zone's components) and 'heatmap' (168 cells of the shown zone, as the page draws it).
     The trips are read once into stored trip cells; the three marts a view needs derive from them.
     """
-    _, tables = _cell_tables(spark, source_dir, window, store=store)
+    tables = _marts(spark, source_dir, window, marts, store)
     return slices.dashboard_view(tables["market_overview"], tables["zone_opportunity"], tables["hourly_demand"],
                                  slices.SliceFilter(year, borough, service_category), zone_id, k)
 

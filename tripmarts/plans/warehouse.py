@@ -132,6 +132,14 @@ def materialize(spark: SparkSession, wh: TripWarehouse, store: TableStore | None
     return BuiltWarehouse(lazy, tables, cell_table)
 
 
+def stored_marts(spark: SparkSession) -> dict[str, DataFrame]:
+    """Dimensions, marts and trip cells of the last build, by the names they have in the catalog.
+
+    Views and exports take them in place of the raw trips.
+    """
+    return {name: spark.table(name) for name in (*STORED_TABLES, "trip_cells")}
+
+
 def build(spark: SparkSession, sources: RawSources, window: Window = Window(),
           store: TableStore | None = None) -> BuiltWarehouse:
     return materialize(spark, TripWarehouse(sources, window), store)

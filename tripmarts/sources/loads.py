@@ -63,18 +63,16 @@ def load_record(taxi: DataFrame, app: DataFrame, mode: str, loaded_at: dt.dateti
 
 def source_row_counts(taxi: DataFrame, app: DataFrame, zones: DataFrame, mode: str = "local") -> DataFrame:
     """Rows of each raw relation, every row counted, with the mode and the files read."""
-    counts = reduce(lambda a, b: a.unionByName(b), [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count")
-        for name, df in ((TAXI, taxi), (APP, app), (ZONES, zones))])
-    files = distinct_source_files(taxi, app).agg(
-        (F.count(F.lit(1)) + F.lit(1)).cast("int").alias("source_file_count"))
-    # Four rows in all: the file count joins the three relation counts through a global window.
-    rows = counts.withColumn("source_file_count", F.lit(None).cast("int")).unionByName(
-        files.select(F.lit(None).cast("string").alias("relation"), F.lit(None).cast("bigint").alias("row_count"),
-                     "source_file_count"))
-    rows = rows.withColumn("source_file_count", F.max("source_file_count").over(Window.partitionBy()))
-    return (rows.where(F.col("relation").isNotNull())
-            .select("relation", "row_count", F.lit(mode).alias("data_mode"), "source_file_count"))
+    # Names of monthly files: a short list for each feed.
+    names = F.collect_set(F.coalesce("source_file", F.lit("")))
+    counts = [df.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+              .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"), names.alias("files"))
+              .select(F.lit(name).alias("relation"), "row_count", "files") for name, df in ((TAXI, taxi), (APP, app))]
+    counts.append(zones.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(ZONES).alias("relation"), "row_count", F.array().cast("array<string>").alias("files")))
+    files = F.size(F.array_distinct(F.flatten(F.collect_list("files").over(Window.partitionBy()))))
+    return reduce(DataFrame.unionByName, counts).select(
+        "relation", "row_count", F.lit(mode).alias("data_mode"), (files + 1).cast("int").alias("source_file_count"))
 
 
 def landed_sources(spark: SparkSession, paths: dict[str, str], mode: str = "local") -> dict[str, DataFrame]:
