@@ -13,7 +13,7 @@ ROUNDED = {c: 0.0100001 for c in ("activity_component", "growth_component", "far
 ROUNDED_QUERIES = {"zone_opportunity", "trip_summary"}
 
 
-# Inventory names registered for jobs that carry another name in the library.
+# Statements named for what a job returns where the job itself has another name.
 ALIASES = {"raw_reload": "load_raw_feeds", "json_contract_export": "export_dashboard"}
 
 
