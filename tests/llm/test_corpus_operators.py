@@ -222,3 +222,33 @@ def test_all_stages_keep_clean_documents(spark, docs):
                 assert current.columns == docs.columns, name
         ids = {r["doc_id"] for r in current.select("doc_id").collect()}
         assert ids == (set(range(40)) | {104} if frame is docs else set())
+
+
+def test_empty_tables_give_empty_results(spark, docs):
+    none = docs.limit(0)
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    rules = spark.createDataFrame(list(url_filter.RULES), "verdict string, host string, path string")
+    items = spark.createDataFrame([(1, "a long enough item of a benchmark")], "item_id long, text string")
+    scratch = Scratch(spark)
+    for found in (suffix_tree.score_documents(spark, none, F.lit(True)), near_duplicates.duplicate_groups(spark, none),
+                  decontaminate.leaks(spark, none, items), license_notices.notices(spark, none),
+                  phrase_fingerprint.with_fingerprints(none, {"text": "print"}), url_filter.judged(pages, rules),
+                  warc.read_archives(scratch.keep("list", warc.write_archives(pages, scratch.folder("archives"))))):
+        assert found.count() == 0
+
+
+def test_scores_with_nothing_learned(spark, docs):
+    rows = suffix_tree.score_documents(spark, docs, F.lit(False)).collect()
+    assert len(rows) == docs.count() and {(r["n_known"], r["train_tokens"]) for r in rows} == {(0, 0)}
+
+
+def test_rows_without_values_keep_their_place(spark):
+    """Every column NULL, twice."""
+    docs = spark.createDataFrame([(None,) * 7] * 2, SCHEMA)
+    groups = near_duplicates.duplicate_groups(spark, docs).collect()
+    assert [(r["n_shingles"], r["component_id"]) for r in groups] == [(0, None)] * 2
+    assert suffix_tree.score_documents(spark, docs, F.col("doc_id") > 0).where("held_out and n_tokens = 1").count() == 2
+    assert interleave.interleaved_shards(docs, shards=2).count() == 2
+    assert license_notices.notices(spark, docs).count() == 0
+    assert language_id.identified(docs, language_id.fit(spark, docs)).where("lang_pred = 'und' and rejected").count() == 2
+    assert temperature_mix.mixed(spark, docs).select("doc_id").distinct().count() == 1

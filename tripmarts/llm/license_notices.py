@@ -58,8 +58,10 @@ OTHER_WORDINGS = (
 MARKS = ("licens", "licenc", "permi", "redistribut")
 """Every template has one of these; a paragraph without any cannot be confirmed by a template."""
 
+LINE_BREAK = r"\r\n|\n|\r"
+
 CORPUS_SAMPLE = 2000
-"""Paragraphs of the corpus, on average, that the class of everything else is trained on."""
+"""Documents, on average, that each give one whole paragraph to train the class of everything else on."""
 
 CONFIRMED = 0.6
 """Least part of a template's words, or of the paragraph's, that both have in common."""
@@ -78,7 +80,7 @@ def _marked(text: Column) -> Column:
 
 def marked_paragraphs(docs: DataFrame) -> DataFrame:
     """doc_id, paragraph (line number from 0) and text of the lines that may be notices."""
-    return (docs.where(_marked(F.col("text"))).select("doc_id", F.posexplode(F.split("text", r"\r\n|\n|\r")).alias("paragraph", "text"))
+    return (docs.where(_marked(F.col("text"))).select("doc_id", F.posexplode(F.split("text", LINE_BREAK)).alias("paragraph", "text"))
             .where(_marked(F.col("text"))))
 
 
@@ -125,7 +127,9 @@ def fit(spark: SparkSession, docs: DataFrame) -> NoticeClassifier:
     wordings = spark.createDataFrame([*TEMPLATES, *((OTHER, t) for t in OTHER_WORDINGS)], "family string, text string")
     total = max(docs.count(), 1)
     drawn = docs.where(F.xxhash64("doc_id", F.lit("draw")) / F.lit(2.0 ** 64) + 0.5 < min(1.0, CORPUS_SAMPLE / total))
-    plain = (drawn.where("text is not null").select(F.lit(OTHER).alias("family"), F.substring("text", 1, 200).alias("text"))
+    lines = F.split("text", LINE_BREAK)
+    one_line = F.element_at(lines, (F.pmod(F.xxhash64("doc_id", "text"), F.size(lines)) + 1).cast("int"))
+    plain = (drawn.where("text is not null").select(F.lit(OTHER).alias("family"), one_line.alias("text"))
              .where(~_marked(F.col("text"))))
     label = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")) - 1
     rows = Scratch(spark).keep("training", _versions(wordings).unionByName(
