@@ -166,15 +166,15 @@ def test_edited_copies_of_benchmark_items_are_found(spark):
 
 def test_licence_notices_are_named(spark, docs):
     texts = [(1, "Some words.\nReleased under the MIT License.\nThe end"), (2, "Licensed under the Apache License, Version 2.0"),
-             (3, "He lost his driving licence in May"), (4, None), (5, "")]
+             (3, "He lost his driving licence in May"), (4, None), (5, "CC BY 4.0"), (6, "")]
     found = license_notices.notices(spark, docs.select("doc_id", "text").unionByName(
-        spark.createDataFrame(texts, "doc_id long, text string"))).where("doc_id <= 5 and family is not null")
+        spark.createDataFrame(texts, "doc_id long, text string"))).where("doc_id <= 6 and family is not null")
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found.collect()} == {
-        (1, 1, "MIT"), (2, 0, "Apache"), (3, 0, "unknown")}
+        (1, 1, "MIT"), (2, 0, "Apache"), (3, 0, "unknown"), (5, 0, "CC-BY")}
 
 
 def test_every_licence_template_has_a_mark():
-    assert all(any(m in t.lower() for m in license_notices.MARKS) for _, t in license_notices.TEMPLATES if "Source Code Form" not in t)
+    assert all(any(m in t.lower() for m in license_notices.MARKS) for _, t in license_notices.TEMPLATES)
 
 
 def test_url_rules(spark):

@@ -55,8 +55,9 @@ OTHER_WORDINGS = (
 )
 """Paragraphs that share words with notices but name no licence family."""
 
-MARKS = ("licens", "licenc", "permi", "redistribut")
-"""Every template has one of these; a paragraph without any cannot be confirmed by a template."""
+MARKS = ("licens", "licenc", "permi", "redistribut", "spdx", "apache", "gnu general", "gplv", "bsd-", "mozilla public",
+         "creative commons", "cc by", "cc-by")
+"""What a notice says or names, in lower case. A paragraph without any of these is none and is not classified."""
 
 LINE_BREAK = r"\r\n|\n|\r"
 
