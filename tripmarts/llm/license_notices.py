@@ -122,7 +122,8 @@ def fit(spark: SparkSession, docs: DataFrame) -> NoticeClassifier:
     """Trains on versions of the templates against other wordings and a sample of the corpus.
 
     One version of each wording is kept out. The bar is the highest probability that a kept out
-    paragraph of no family gets for one, and at least one half.
+    paragraph of no family gets for one, and at least one half. The few thousand training rows, whatever
+    the size of the corpus, are one partition: each turn of the optimiser is a job of its own.
     """
     families = [OTHER, *dict.fromkeys(f for f, _ in TEMPLATES)]
     wordings = spark.createDataFrame([*TEMPLATES, *((OTHER, t) for t in OTHER_WORDINGS)], "family string, text string")
@@ -135,7 +136,7 @@ def fit(spark: SparkSession, docs: DataFrame) -> NoticeClassifier:
     label = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")) - 1
     rows = Scratch(spark).keep("training", _versions(wordings).unionByName(
         plain.select("family", F.pmod(F.xxhash64("text"), F.lit(6)).cast("int").alias("version"), _words(F.col("text")).alias("words")))
-        .withColumn("label", label.cast("double")).withColumn("weight", F.when(F.size("words") > 0, 1.0).otherwise(0.0)))
+        .withColumn("label", label.cast("double")).withColumn("weight", F.when(F.size("words") > 0, 1.0).otherwise(0.0))).coalesce(1)
     stages = [NGram(n=2, inputCol="words", outputCol="_pairs"),
               HashingTF(numFeatures=1 << 12, binary=True, inputCol="words", outputCol="_single"),
               HashingTF(numFeatures=1 << 13, binary=True, inputCol="_pairs", outputCol="_double"),
