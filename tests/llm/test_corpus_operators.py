@@ -63,6 +63,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.deduplicated(spark, df).count() == len(set(group))
 
 
+def test_near_copies_on_one_template_are_all_linked(spark):
+    """Pages with much text in common are no copies of each other, but each has one near copy."""
+    pick = random.Random(8)
+    template, texts = [f"menu{i}" for i in range(100)], []
+    for i in range(800):
+        page = template + [f"page{i}word{j}" for j in range(17)]
+        copy = list(page)
+        for k in (10, 40, 70):
+            copy[k + pick.randrange(20)] = f"edit{i}at{k}"
+        texts += [" ".join(page), " ".join(copy)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.duplicate_groups(spark, df).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_scores_are_probabilities_and_the_baseline_is_exact(spark, docs):
     import math
     rows = suffix_tree.score_documents(spark, docs, F.col("doc_id") % 4 != 0).collect()

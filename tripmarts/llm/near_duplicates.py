@@ -6,11 +6,13 @@ densification). Bands of the signature put similar documents into common buckets
 documents are compared with HUBS of them only, those that share most buckets with others, so pairs
 grow with the members of a bucket and not with their square. Full shingle sets confirm every link.
 What the hubs leave unlinked gets hubs of its own in the next turn, until a turn finds no link.
+Then all documents that still share a bucket with another group are joined on their rarest shingles,
+which finds every link among them that no hub has shown.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,9 @@ ROWS = 4
 
 HUBS = 4
 
+CELLS = 1 << 21
+"""Counters of shingles, by hash. They only order shingles by how common they are, so shared counters lose no link."""
+
 _PROBES = (mix(np.arange(512 * BINS, dtype=U64) + U64(0x5EED)) % U64(BINS)).astype(np.int64).reshape(512, BINS)
 
 
@@ -81,6 +86,30 @@ def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "shingles": [shingle_set(t, WORDS).view(np.int64) for t in part["text"]]})
 
 
+def _rarest(counters) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The rarest shingles of each set, of which two similar sets have at least one in common.
+
+    With shingles in one order for all sets, the first common one has the whole intersection behind it,
+    so it is among the first quarter and one. Shingles alone in their counter are in no other set.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                part = batch.iloc[i:i + 1000]
+                firsts, places = [], []
+                for shingles in part["shingles"]:
+                    seen = counters.value[shingles % CELLS]
+                    order = np.lexsort((shingles, seen))[:len(shingles) * (100 - SIMILARITY) // 100 + 1]
+                    place = np.flatnonzero(seen[order] > 1)
+                    firsts.append(shingles[order[place]])
+                    places.append(place)
+                at = np.repeat(np.arange(len(part)), list(map(len, firsts)))
+                yield pd.DataFrame({"shingle": np.concatenate(firsts), "node": part["node"].array[at], "group": part["group"].array[at],
+                                    "size": part["shingles"].map(len).to_numpy()[at], "place": np.concatenate(places)})
+
+    return run
+
+
 def row_key():
     """128 bits that tell rows apart by id and text."""
     return F.unhex(F.md5(F.concat_ws("\n", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text")))
@@ -97,6 +126,11 @@ def _links(scratch: Scratch, members: DataFrame, sets: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("shared", "node", "group")).alias("hub")))
     pairs = (members.join(hubs, "bucket").where(F.col("group") != F.col("hub.group"))
              .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
+    return _confirmed(scratch, pairs, sets)
+
+
+def _confirmed(scratch: Scratch, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar."""
     common = F.size(F.array_intersect("a_set", "b_set"))
     both = F.size("a_set") + F.size("b_set") - common
     return scratch.keep("links", pairs
@@ -105,6 +139,36 @@ def _links(scratch: Scratch, members: DataFrame, sets: DataFrame) -> DataFrame:
                         .where(100 * common >= SIMILARITY * both).select("a", "b"))
 
 
+def _remaining_links(scratch: Scratch, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All links (a, b) between different groups of `members` that still have a bucket in common."""
+    mixed = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    left = scratch.keep("unlinked", members.join(mixed, "bucket", "left_semi").select("node", "group").distinct())
+    left_sets = sets.join(left, "node")
+    cells = (left_sets.select(F.explode("shingles").alias("shingle"))
+             .groupBy(F.pmod("shingle", F.lit(CELLS)).cast("int").alias("cell")).agg(F.count("*").alias("n")).toArrow())
+    counters = np.zeros(CELLS, dtype=np.int64)
+    counters[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    rarest = scratch.keep("rarest", left_sets.select("node", "group", "shingles").mapInPandas(
+        _rarest(scratch.spark.sparkContext.broadcast(counters)), "shingle long, node binary, group binary, size long, place long"))
+
+    # The largest group of a shingle meets the others, never itself.
+    largest = (rarest.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+               .groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups"))
+               .where("groups > 1").select("shingle", F.col("top.group").alias("largest")))
+    shared = rarest.join(largest, "shingle")
+    behind = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    pairs = (shared.where("group != largest").alias("a").join(shared.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
+             & (F.col("a.group") != F.col("b.group")) & ((F.col("b.group") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
+             & ((100 + SIMILARITY) * behind >= SIMILARITY * (F.col("a.size") + F.col("b.size"))))
+             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    return _confirmed(scratch, pairs, sets)
+
+
+def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return (members.join(groups, members["node"] == groups["node"], "left")
+            .select("bucket", members["node"], F.coalesce("new_group", members["node"]).alias("group")))
+
+
 def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per row of `docs`: doc_id, row_key, n_shingles, component_id and kept.
 
@@ -129,20 +193,23 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
                         .select("node", "text").mapInPandas(_listed, "node binary, shingles array<long>")
                         .dropDuplicates(["node"]))
 
-    links, groups = None, None
+    links, groups, candidates = None, None, members
     while True:
         found = _links(scratch, members, sets)
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         groups = connected_components(scratch, links).withColumnRenamed("component", "new_group")
-        regrouped = (members.join(groups, members["node"] == groups["node"], "left")
-                     .select("bucket", members["node"], F.coalesce("new_group", members["node"]).alias("group")))
+        regrouped = _regrouped(members, groups)
         # The largest group of each bucket has had its hubs; the others go on among themselves.
         per_group = regrouped.groupBy("bucket", "group").agg(F.count("*").alias("n"))
         largest = per_group.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups"))
         open_buckets = largest.where("groups > 2").select("bucket", F.col("top.group").alias("done"))
         members = scratch.keep("members", regrouped.join(open_buckets, "bucket").where("group != done").drop("done"))
+    found = _remaining_links(scratch, candidates if groups is None else _regrouped(candidates, groups), sets)
+    if not found.isEmpty():
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(scratch, links).withColumnRenamed("component", "new_group")
 
     if groups is None:
         grouped = nodes.select("node", F.col("doc_id").alias("component_id"))
