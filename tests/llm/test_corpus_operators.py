@@ -188,6 +188,13 @@ def test_licence_notices_are_named(spark, docs):
         (1, 1, "MIT"), (2, 0, "Apache"), (3, 0, "unknown"), (5, 0, "CC-BY")}
 
 
+def test_notices_without_a_mark_are_named(spark, docs):
+    texts = ["Released under the MIT", "This program is distributed under the GPL, version 2 or later", "Released under the three clause BSD"]
+    found = license_notices.notices(spark, docs.select("doc_id", "text").where("doc_id < 40").unionByName(
+        spark.createDataFrame([(1000 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"))).where("doc_id >= 1000")
+    assert {r["doc_id"]: r["family"] for r in found.collect()} == {1000: "MIT", 1001: "GPL", 1002: "BSD"}
+
+
 def test_every_licence_template_has_a_mark():
     assert all(any(m in t.lower() for m in license_notices.MARKS) for _, t in license_notices.TEMPLATES)
 

@@ -7,6 +7,10 @@ out of the training, and a prediction counts only if a template of the family co
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
@@ -57,7 +61,7 @@ OTHER_WORDINGS = (
 
 MARKS = ("licens", "licenc", "permi", "redistribut", "spdx", "apache", "gnu general", "gplv", "bsd-", "mozilla public",
          "creative commons", "cc by", "cc-by")
-"""What a notice says or names, in lower case. A paragraph without any of these is none and is not classified."""
+"""What a notice says or names, in lower case. Paragraphs with any of these are classified, as are all that a template confirms."""
 
 LINE_BREAK = r"\r\n|\n|\r"
 
@@ -65,7 +69,10 @@ CORPUS_SAMPLE = 2000
 """Documents, on average, that each give one whole paragraph to train the class of everything else on."""
 
 CONFIRMED = 0.6
-"""Least part of a template's words, or of the paragraph's, that both have in common."""
+"""Least part of a template's words that a paragraph has."""
+
+_WORD = re.compile(r"[^\W_]+")
+_WORDINGS = [(family, frozenset(_WORD.findall(wording.lower()))) for family, wording in TEMPLATES]
 
 
 def _words(text: Column) -> Column:
@@ -79,10 +86,42 @@ def _marked(text: Column) -> Column:
     return found
 
 
-def marked_paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph (line number from 0) and text of the lines that may be notices."""
-    return (docs.where(_marked(F.col("text"))).select("doc_id", F.posexplode(F.split("text", LINE_BREAK)).alias("paragraph", "text"))
-            .where(_marked(F.col("text"))))
+def _matches(words: set[str]) -> dict[str, float]:
+    """For each family, the best part in common with one of its templates."""
+    best: dict[str, float] = {}
+    for family, wording in _WORDINGS:
+        common = words & wording
+        if common:
+            best[family] = max(best.get(family, 0.0), len(common) / len(wording))
+    return best
+
+
+def _confirmable(words: set[str]) -> bool:
+    return max(_matches(words).values(), default=0.0) >= CONFIRMED
+
+
+def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
+            lines = re.split(LINE_BREAK, text)
+            words = [_WORD.findall(line.lower()) for line in lines]
+            for i, line in enumerate(lines):
+                matches, lower = _matches(set(words[i])), line.lower()
+                if max(matches.values(), default=0.0) >= CONFIRMED or any(mark in lower for mark in MARKS):
+                    rows.append((doc_id, i, line, matches))
+        yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "text", "matches"])
+
+
+def possible_notices(docs: DataFrame) -> DataFrame:
+    """doc_id, paragraph (line number from 0), text and matches (by family) of all that may be notices."""
+    return docs.where("text is not null").select("doc_id", "text").mapInPandas(
+        _found, "doc_id long, paragraph int, text string, matches map<string,double>")
+
+
+def _without_notices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch[[not _confirmable(set(_WORD.findall(text.lower()))) for text in batch["text"]]]
 
 
 def _versions(rows: DataFrame) -> DataFrame:
@@ -107,15 +146,10 @@ class NoticeClassifier:
         predicted = (self.model.transform(paragraphs.withColumn("words", _words(F.col("text"))))
                      .withColumn("probability", F.array_max(scores))
                      .withColumn("_named", F.element_at(names, F.array_position(scores, F.col("probability")).cast("int"))))
-        match = F.lit(0.0)
-        for family, wording in TEMPLATES:
-            words = F.array_distinct(_words(F.lit(wording)))
-            common = F.size(F.array_intersect("words", words))
-            fit = common / F.size(words)
-            match = F.greatest(match, F.when(F.col("_named") == family, fit).otherwise(0.0))
         sure = (F.col("probability") >= self.bar) & (F.col("template_match") >= CONFIRMED)
-        return predicted.withColumn("template_match", match).withColumn(
-            "family", F.when(sure, F.col("_named")).otherwise(OTHER)).select(*paragraphs.columns, "family", "probability", "template_match")
+        match = F.coalesce(F.try_element_at("matches", F.col("_named")), F.lit(0.0))
+        return predicted.withColumn("template_match", match).withColumn("family", F.when(sure, F.col("_named")).otherwise(OTHER)).select(
+            *[c for c in paragraphs.columns if c != "matches"], "family", "probability", "template_match")
 
 
 def fit(spark: SparkSession, docs: DataFrame) -> NoticeClassifier:
@@ -132,7 +166,7 @@ def fit(spark: SparkSession, docs: DataFrame) -> NoticeClassifier:
     lines = F.split("text", LINE_BREAK)
     one_line = F.element_at(lines, (F.pmod(F.xxhash64("doc_id", "text"), F.size(lines)) + 1).cast("int"))
     plain = (drawn.where("text is not null").select(F.lit(OTHER).alias("family"), one_line.alias("text"))
-             .where(~_marked(F.col("text"))))
+             .where(~_marked(F.col("text"))).mapInPandas(_without_notices, "family string, text string"))
     label = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")) - 1
     rows = Scratch(spark).keep("training", _versions(wordings).unionByName(
         plain.select("family", F.pmod(F.xxhash64("text"), F.lit(6)).cast("int").alias("version"), _words(F.col("text")).alias("words")))
@@ -156,7 +190,7 @@ def notices(spark: SparkSession, docs: DataFrame) -> DataFrame:
     have no paragraphs; repeated rows give repeated results.
     """
     docs = docs.select("doc_id", "text")
-    return fit(spark, docs).classified(marked_paragraphs(docs))
+    return fit(spark, docs).classified(possible_notices(docs))
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
