@@ -195,6 +195,15 @@ def test_notices_without_a_mark_are_named(spark, docs):
     assert {r["doc_id"]: r["family"] for r in found.collect()} == {1000: "MIT", 1001: "GPL", 1002: "BSD"}
 
 
+def test_notices_over_several_lines_are_one(spark, docs):
+    texts = ["Words before.\nThis work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License\nWords after.",
+             "Released under the MIT License\nLicensed under CC BY 4.0"]
+    found = license_notices.notices(spark, docs.select("doc_id", "text").where("doc_id < 40").unionByName(
+        spark.createDataFrame([(1000 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"))).where("doc_id >= 1000")
+    assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found.collect()} == {
+        (1000, 1, "CC-BY-NC"), (1001, 0, "MIT"), (1001, 1, "CC-BY")}
+
+
 def test_every_licence_template_has_a_mark():
     assert all(any(m in t.lower() for m in license_notices.MARKS) for _, t in license_notices.TEMPLATES)
 

@@ -100,21 +100,46 @@ def _confirmable(words: set[str]) -> bool:
     return max(_matches(words).values(), default=0.0) >= CONFIRMED
 
 
+def _wrapped(words: list[list[str]], start: int) -> int:
+    """Number of lines from `start` on that hold one notice.
+
+    A line continues a notice if the words on both sides of the break and some new ones are of one template,
+    and lines are one notice only if they match it better together than any of them matches any template.
+    """
+    best, taken = 0.0, 1
+    for _, wording in _WORDINGS:
+        end, common, alone = start + 1, wording & set(words[start]), 0.0
+        while (end < len(words) and words[end - 1] and words[end] and words[end - 1][-1] in wording
+               and words[end][0] in wording and not wording & set(words[end]) <= common):
+            if end == start + 1:
+                alone = max(_matches(set(words[start])).values())
+            common |= wording & set(words[end])
+            alone = max(alone, *_matches(set(words[end])).values())
+            end += 1
+            match = len(common) / len(wording)
+            if match >= CONFIRMED and match > max(alone, best):
+                best, taken = match, end - start
+    return taken
+
+
 def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
             lines = re.split(LINE_BREAK, text)
             words = [_WORD.findall(line.lower()) for line in lines]
-            for i, line in enumerate(lines):
-                matches, lower = _matches(set(words[i])), line.lower()
+            end = 0
+            while end < len(lines):
+                i, end = end, end + _wrapped(words, end)
+                line = "\n".join(lines[i:end])
+                matches, lower = _matches(set().union(*words[i:end])), line.lower()
                 if max(matches.values(), default=0.0) >= CONFIRMED or any(mark in lower for mark in MARKS):
                     rows.append((doc_id, i, line, matches))
         yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "text", "matches"])
 
 
 def possible_notices(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph (line number from 0), text and matches (by family) of all that may be notices."""
+    """doc_id, paragraph (number of its first line, from 0), text and matches (by family) of all that may be notices."""
     return docs.where("text is not null").select("doc_id", "text").mapInPandas(
         _found, "doc_id long, paragraph int, text string, matches map<string,double>")
 
