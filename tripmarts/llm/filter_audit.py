@@ -1,76 +1,66 @@
 """How filters of a corpus act on each other, whatever order they are applied in.
 
-Every filter has a stored table of the rows that fail it. What survives the filters applied so far is
-the rows without a match in any of their tables (left-anti joins); what a filter fails at all is the rows
-with a match in its own (left-semi joins). Survivors depend on which filters were applied and not on
-their order, so each set of filters is counted once and every order is read off those counts: a filter
-removes the difference between the survivors before and after it, and is redundant for the rest of
-what it fails.
+Every filter has a stored table of the rows that fail it. One filter after the other divides the rows:
+a left-semi join finds those in its table, a left-anti join those that go on without a mark. What
+is left are classes of rows that fail the same filters, and each order of the filters is read off their
+counts: a filter removes what fails it and none before it, and is redundant for what failed one before.
 """
 
 from __future__ import annotations
 
 import json
-from functools import reduce
-from itertools import combinations, permutations
+from collections.abc import Callable
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmarts.llm.storage import Scratch, documents
 from tripmarts.sources.tables import read_table
 
-COUNTS = ("documents", "good", "toxic")
 
+def divided(scratch: Scratch, rows: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
+    """`rows` with `fails`, the filters that each fails. Each division is stored: the next one reads it twice."""
+    rows = rows.withColumn("fails", F.array().cast("array<string>"))
+    for name, ids in failing.items():
+        marked = rows.join(ids, "key", "left_semi").withColumn("fails", F.array_append("fails", F.lit(name)))
+        rows = scratch.keep(f"divided_by_{name}", marked.unionByName(rows.join(ids, "key", "left_anti")))
+    return rows
 
-def _counted(rows: DataFrame, kind: str, filters: tuple[str, ...]) -> DataFrame:
-    return rows.groupBy("part").agg(F.count("*").alias("documents"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic")).select(
-        "part", F.lit(kind).alias("kind"), F.lit(",".join(filters)).alias("filters"), F.struct(*COUNTS).alias("counts"))
 
-
-def interactions(rows: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
+def interactions(scratch: Scratch, rows: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
     """Counts for each part, order of the filters and step.
 
-    `rows` has key, part, good and toxic; `failing` holds for each filter, named without commas, the keys
-    that fail it. Returns part, filter_order (names joined), step (from 1), kept (after the step),
-    removed (in it), redundant (failing its filter, but removed before), unique_fails (failing no other
-    filter), good_lost and toxic_lost (among the removed) and shapley (the filter's removals over all
-    orders). Parts of which nothing is left have zeros. Rows with a NULL key fail nothing.
+    `rows` has key, part, good and toxic; `failing` holds the keys that fail each filter. Returns part,
+    filter_order (names joined), step (from 1), kept (after the step), removed (in it), redundant (failing
+    its filter, but removed before), unique_fails (failing no other filter), good_lost and toxic_lost
+    (among the removed) and shapley (the filter's removals over all orders). Parts of which nothing is
+    left have zeros. Rows with a NULL key fail nothing.
 
-    All joins are on the key and share one shuffle of each table. Work grows with the rows and doubles
-    with each filter; the number of orders is the factorial of the number of filters.
+    The rows are joined twice for each filter and then counted; the number of orders, the factorial of
+    the number of filters, only multiplies the counts of the parts.
     """
-    names = sorted(failing)
-    counted = [_counted(rows.join(failing[name], "key", "left_semi"), "failing", (name,)) for name in names]
-    survivors = {(): rows}
-    for applied in (a for size in range(1, len(names) + 1) for a in combinations(names, size)):
-        survivors[applied] = survivors[applied[:-1]].join(failing[applied[-1]], "key", "left_anti")
-    counted += [_counted(left, "surviving", applied) for applied, left in survivors.items()]
-
-    def listed(kind: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("filters", "counts")))).alias(kind)
-
-    parts = reduce(DataFrame.unionByName, counted).groupBy("part").agg(listed("surviving"), listed("failing"))
-    orders = F.from_json(F.lit(json.dumps(list(permutations(names)))), "array<array<string>>")
-    steps = (parts.withColumn("order", F.explode(orders)).select("*", F.posexplode("order").alias("at", "filter")))
+    classes = divided(scratch, rows, failing).groupBy("part", "fails").agg(
+        F.count("*").alias("documents"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic"))
+    parts = classes.groupBy("part").agg(F.collect_list(F.struct("fails", "documents", "good", "toxic")).alias("classes"))
+    orders = F.from_json(F.lit(json.dumps(list(permutations(failing)))), "array<array<string>>")
+    steps = parts.withColumn("order", F.explode(orders)).select("*", F.posexplode("order").alias("at", "filter"))
 
-    def count(kind: str, filters: Column, what: str = "documents") -> Column:
-        return F.coalesce(F.try_element_at(kind, F.array_join(F.array_sort(filters), ","))[what], F.lit(0))
+    def total(which: Callable[[Column], Column], what: str = "documents") -> Column:
+        return F.aggregate("classes", F.lit(0).cast("long"), lambda sum_, c: sum_ + F.when(which(c["fails"]), c[what]).otherwise(0))
 
     before, after = F.slice("order", F.lit(1), F.col("at")), F.slice("order", F.lit(1), F.col("at") + 1)
-    others = F.array_except("order", F.array("filter"))
 
-    def lost(what: str) -> Column:
-        return count("surviving", before, what) - count("surviving", after, what)
+    def removed(fails: Column) -> Column:
+        return F.array_contains(fails, F.col("filter")) & ~F.arrays_overlap(fails, before)
 
     found = steps.select(
         "part", F.array_join("order", "").alias("filter_order"), (F.col("at") + 1).alias("step"), "filter",
-        count("surviving", after).alias("kept"), lost("documents").alias("removed"),
-        (count("failing", F.array("filter")) - lost("documents")).alias("redundant"),
-        (count("surviving", others) - count("surviving", F.col("order"))).alias("unique_fails"),
-        lost("good").alias("good_lost"), lost("toxic").alias("toxic_lost"))
-    shapley = found.groupBy("part", "filter").agg(F.sum("removed").alias("shapley"))
-    return found.join(shapley, ["part", "filter"]).drop("filter")
+        total(lambda fails: ~F.arrays_overlap(fails, after)).alias("kept"), total(removed).alias("removed"),
+        total(lambda fails: F.array_contains(fails, F.col("filter")) & F.arrays_overlap(fails, before)).alias("redundant"),
+        total(lambda fails: fails == F.array("filter")).alias("unique_fails"),
+        total(removed, "good").alias("good_lost"), total(removed, "toxic").alias("toxic_lost"))
+    return found.withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", "filter"))).drop("filter")
 
 
 def text_filters() -> dict[str, Column]:
@@ -110,7 +100,7 @@ def audited(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFram
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     failing["E"] = rows.where("doc_id is not null").join(first, ["digest", "doc_id"], "left_anti").select("key")
     stored = {name: scratch.keep(f"failing_{name}", ids.distinct()) for name, ids in failing.items()}
-    return interactions(rows.select("key", "part", "good", "toxic"), stored)
+    return interactions(scratch, rows.select("key", "part", "good", "toxic"), stored)
 
 
 def document_filters(spark: SparkSession, source_dir: str) -> DataFrame:
