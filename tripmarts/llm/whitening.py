@@ -172,7 +172,9 @@ def whitened(vectors: DataFrame, column: str, model: Whitening | None) -> DataFr
     kept = [F.col(f"`{c}`") for c in without(vectors, ("deviation", "components"))]
     added = "struct<deviation:decimal(38,0),components:array<double>>"
     rows = vectors.where(usable(column) if model else F.lit(False))
-    return rows.select(*kept, F.pandas_udf(run, added)(F.col(column)).alias("_white")).select(*kept, "_white.*")
+    # A filter on the results may not be moved before them, where it would whiten every vector twice.
+    project = F.pandas_udf(run, added).asNondeterministic()
+    return rows.select(*kept, project(F.col(column)).alias("_white")).select(*kept, "_white.*")
 
 
 def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
