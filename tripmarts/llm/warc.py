@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.llm.storage import Scratch
-from tripmarts.sources.scans import _arrow_path
+from tripmarts.sources.scans import arrow_path
 from tripmarts.sources.tables import read_table
 
 ARCHIVE_BYTES = 1 << 30
@@ -92,7 +92,7 @@ def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, str],
 
 def _writer(folder: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        files, root = _arrow_path(folder)
+        files, root = arrow_path(folder)
         files.create_dir(root, recursive=True)
         out, name, size, count = None, "", 0, 0
         for batch in batches:
@@ -126,7 +126,7 @@ def _reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for archive in batch["archive"]:
-            files, path = _arrow_path(archive)
+            files, path = arrow_path(archive)
             with files.open_input_stream(path, compression=None) as stream:
                 held, size = [], 0
                 for found in records(stream):
