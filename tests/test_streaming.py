@@ -53,3 +53,17 @@ def test_ingest_and_counts_survive_restarts(spark, tmp_path):
     expected = ingest.zone_hour_counts(batch)
     assert counts.exceptAll(expected.select(*counts.columns)).count() == 0
     assert expected.select(*counts.columns).exceptAll(counts).count() == 0
+
+
+def test_hours_are_those_of_the_wall_clock(spark):
+    """02:30 does not exist in New York on this day, but it does in the trips."""
+    import datetime as dt
+    from tripmarts.streaming.ingest import zone_hour_counts
+    at = dt.datetime(2024, 3, 10, 2, 30)
+    staged = spark.createDataFrame([(1, at, 5.0)], "pickup_zone_id int, pickup_at timestamp_ntz, fare_amount double")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert zone_hour_counts(staged).first()["hour_start"] == dt.datetime(2024, 3, 10, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

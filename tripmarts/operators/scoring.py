@@ -9,6 +9,9 @@ input is bounded by the zone count, not by the trip count.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,18 +111,18 @@ def scored_zone_labels(scored: DataFrame, zones: DataFrame) -> DataFrame:
     return scored.join(labels, "zone_id", "inner")
 
 
+def _weighted(weights) -> F.Column:
+    """Sum of the components in weight order."""
+    return reduce(add, [F.lit(float(weight)) * F.col(component) for (_, weight), component in zip(weights, COMPONENT_COLUMNS)])
+
+
 def zone_opportunity(zone_year: DataFrame, zones: DataFrame, weights=config.SCORE_WEIGHTS) -> DataFrame:
     """Weighted percentile score of latest-year zones, labelled from the zone dimension.
 
     Zones missing from the lookup take part in the ranking and only then drop out. The score
     adds the unrounded components in weight order; score and components are rounded last.
     """
-    scored = _scored_population(zone_year)
-    score = None
-    for (label, weight), component in zip(weights, COMPONENT_COLUMNS):
-        term = F.lit(float(weight)) * F.col(component)
-        score = term if score is None else score + term
-    scored = scored.withColumn("opportunity_score", score)
+    scored = _scored_population(zone_year).withColumn("opportunity_score", _weighted(weights))
     return (scored_zone_labels(scored, zones)
             .select("zone_id", "borough", "zone_name",
                     F.col("pickup_year").alias("analysis_year"),
@@ -127,3 +130,24 @@ def zone_opportunity(zone_year: DataFrame, zones: DataFrame, weights=config.SCOR
                     "avg_observed_fare", "airport_trip_share",
                     *[C.round2(c).alias(c) for c in COMPONENT_COLUMNS],
                     C.round2("opportunity_score").alias("opportunity_score")))
+
+
+def score_weight_review(zone_year: DataFrame, zones: DataFrame, proposed: dict[str, float], current=config.SCORE_WEIGHTS) -> DataFrame:
+    """Score and position of every ranked zone under the current and the proposed weights.
+
+    `proposed` has a weight for each component of the current ones; they must not be negative and must add
+    up to 1. Positions go by score, then name, then id; position_change is positive where a zone rises.
+    """
+    names = [name for name, _ in current]
+    if set(proposed) != set(names) or not all(w >= 0 for w in proposed.values()) or not abs(sum(proposed.values()) - 1) <= 1e-9:
+        raise ValueError(f"weights for {names} must not be negative and must add up to 1, not {proposed}")
+    scored = _scored_population(zone_year).withColumns({
+        "current_score": C.round2(_weighted(current)), "proposed_score": C.round2(_weighted([(n, proposed[n]) for n in names]))})
+
+    def position(score: str) -> F.Column:
+        return F.row_number().over(Window.orderBy(F.col(score).desc_nulls_last(), F.col("zone_name").asc_nulls_last(), "zone_id")).cast("bigint")
+
+    return (scored_zone_labels(scored, zones)
+            .withColumns({"current_position": position("current_score"), "proposed_position": position("proposed_score")})
+            .select("zone_id", "borough", "zone_name", "current_score", "proposed_score", "current_position", "proposed_position",
+                    (F.col("current_position") - F.col("proposed_position")).alias("position_change")))

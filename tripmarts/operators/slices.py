@@ -92,6 +92,35 @@ def filter_domains(market: DataFrame, zones: DataFrame) -> DataFrame:
         Window.partitionBy("dimension").orderBy("value")).cast("int"))
 
 
+def dashboard_states(market: DataFrame, zones: DataFrame) -> DataFrame:
+    """The headline figures and the best zone of every filter state, those without trips included.
+
+    A state has one year, borough and service category, or NULL for all. The figures of all states come
+    from one pass over the market mart with grouping sets, which keep a NULL borough apart from all
+    boroughs.
+    """
+    dimensions = ("year", "borough", "service_category")
+    offered = filter_domains(market, zones).agg(*[
+        F.array_append(F.collect_list(F.when(F.col("dimension") == d, F.col("value"))), F.lit(None)).alias(c)
+        for d, c in (("year", "year"), ("borough", "borough"), ("service", "service_category"))])
+    states = (offered.withColumn("year", F.explode("year")).withColumn("borough", F.explode("borough"))
+              .withColumn("service_category", F.explode("service_category")).withColumn("year", F.col("year").cast("int")))
+    figures = market.withColumn("year", F.year("pickup_month")).cube(*dimensions).agg(
+        F.grouping_id().alias("all_of"), F.sum("completed_trips").alias("completed_trips"),
+        C.ratio(F.sum("observed_fare"), F.sum("fare_trip_count")).alias("avg_observed_fare"),
+        F.count_distinct("operator").alias("operators"), F.min("pickup_month").alias("first_month"), F.max("pickup_month").alias("last_month"))
+    best = F.min(F.struct(F.col("opportunity_score").isNull(), -F.col("opportunity_score"), F.col("zone_name").isNull(), "zone_name", "zone_id"))
+    ranked = zones.cube("borough").agg(F.grouping_id().alias("all_boroughs"), F.count("*").alias("ranked_zones"), best["zone_id"].alias("best_zone_id"))
+
+    all_of = sum(F.col(f"s.{c}").isNull().cast("int") * bit for c, bit in zip(dimensions, (4, 2, 1)))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}")) for c in dimensions]
+    joined = states.alias("s").join(figures.alias("f"), [all_of == F.col("f.all_of"), *same], "left").join(
+        ranked.alias("z"), [F.col("s.borough").isNull().cast("int") == F.col("z.all_boroughs"), F.col("s.borough").eqNullSafe(F.col("z.borough"))], "left")
+    return joined.select(*[f"s.{c}" for c in dimensions], F.coalesce("completed_trips", F.lit(0)).alias("completed_trips"),
+                         F.coalesce("ranked_zones", F.lit(0)).alias("ranked_zones"), "avg_observed_fare",
+                         F.coalesce("operators", F.lit(0)).alias("operators"), "first_month", "last_month", "best_zone_id")
+
+
 def operator_month_series(rollup: DataFrame) -> DataFrame:
     """Dense month-by-operator grid of trips (0 when absent) and average fare (NULL when absent or 0).
 

@@ -52,6 +52,10 @@ APP_TYPING = (
     ("source_row_number", "source_row_number", LongType()),
 )
 
+# Source columns that typing reads from each feed, without the lineage of the rows.
+TAXI_SOURCE_COLUMNS = tuple(source for source, _, _ in TAXI_TYPING[:-2])
+APP_SOURCE_COLUMNS = tuple(source for source, _, _ in APP_TYPING[:-2])
+
 # The shared staged shape of both feeds, in output order.
 STAGED_COLUMNS = (
     ("trip_id", StringType()),
@@ -172,6 +176,13 @@ def valid_app_trips(typed: DataFrame, window: Window = Window()) -> DataFrame:
     return typed.where(validity(False, window))
 
 
+def valid_app_requests(raw: DataFrame, window: Window = Window()) -> DataFrame:
+    """Operator, pickup zone, request and pickup of the app rows that staging keeps."""
+    typed = _type(raw, (*APP_TYPING, ("request_datetime", "request_at", TimestampNTZType())))
+    return valid_app_trips(typed, window).select(C.decode_operator("hvfhs_license_num").alias("operator"), "pickup_zone_id",
+                                                 "request_at", "pickup_at")
+
+
 def analysis_window(df: DataFrame, pickup_column: str, window: Window = Window()) -> DataFrame:
     """Rows whose pickup lies in the half-open window; NULL pickups drop out."""
     return df.where(in_window(F.col(pickup_column), window))

@@ -1,39 +1,32 @@
 """Warehouse build, its data checks, and the end-to-end refresh (load, build, export).
 
-The refresh runs its stages in order and stops at the first failure, naming that stage; each
-stage's outcome and time are recorded in the returned run log.
+The refresh runs its stages in order and stops at the first failure; the outcome and time of every
+stage are in the run log that it stores and returns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.config import Window
-from tripmarts.operators import cells, quality
+from tripmarts.operators import cells, quality, staging
 from tripmarts.plans import dashboard
 from tripmarts.plans.warehouse import STORED_TABLES, VIEW_RELATIONS, BuiltWarehouse, TripWarehouse, materialize
 from tripmarts.sources import loads
 from tripmarts.sources.store import TableStore, relation_kind
-from tripmarts.sources.tables import RawSources
+from tripmarts.sources.tables import APP, TAXI, RawSources
 
 FULL_DATA_EXCLUDES = (quality.SAMPLE_ONLY,)
 
 
-class StageFailed(RuntimeError):
-    """A stage of a refresh failed; the message names the stage."""
-
-    def __init__(self, stage: str, reason: str):
-        super().__init__(f"stage {stage} failed: {reason}")
-        self.stage = stage
-        self.reason = reason
-
-
 @dataclass
 class BuildResult:
     warehouse: BuiltWarehouse
@@ -92,72 +85,83 @@ def materialized_relations(spark: SparkSession) -> DataFrame:
 @dataclass
 class StageLog:
     stage: str
-    status: str
-    seconds: float
-    message: str = ""
+    status: str = "not_run"
+    seconds: float | None = None
+    failed_checks: int | None = None
+    message: str | None = None
 
 
 @dataclass
 class RefreshResult:
-    manifest: DataFrame | None
-    stages: list[StageLog] = field(default_factory=list)
+    """What a refresh did; the manifest and folder of the export are None unless it got there."""
+
+    stages: list[StageLog]
+    manifest: DataFrame | None = None
     export_folder: str | None = None
 
+    @property
+    def passed(self) -> bool:
+        return all(s.status == "passed" for s in self.stages)
+
     def log(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(s.stage, s.status, s.seconds, s.message) for s in self.stages],
-                                     "stage string, status string, seconds double, message string")
+        rows = [(i, s.stage, s.status, s.failed_checks, s.seconds, s.message) for i, s in enumerate(self.stages, 1)]
+        return spark.createDataFrame(rows, "step int, stage string, status string, failed_checks bigint, seconds double, message string")
 
 
 def end_to_end_refresh(spark: SparkSession, sources: dict[str, DataFrame], load_runs: DataFrame,
-                       mode: str = "local", loaded_at: dt.datetime | None = None,
-                       window: Window = Window(), store: TableStore | None = None,
-                       raise_on_failure: bool = True) -> RefreshResult:
-    """Load raw feeds, build with checks, export six datasets; stop at the first failing stage.
-
-    'local' is full-data mode and leaves out the trip-key checks; 'sample' runs them all. After
-    every stage the run log (stage, status, seconds, message) is stored as `refresh_log`, so the
-    outcome of a stopped run stays on record.
+                       mode: str = "sample", loaded_at: dt.datetime | None = None,
+                       window: Window = Window(), store: TableStore | None = None) -> RefreshResult:
+    """Load raw feeds, build with checks, export six datasets; a stage runs only if the one before passed.
+
+    'sample' runs all checks, 'local' leaves out those on trip keys. A build with a failing check has
+    failed. The log, stored as `refresh_log` after every stage, lists all three stages whatever happens.
     """
     store = store or TableStore(spark)
-    loaded_at = loaded_at or loads.utc_now()
-    result = RefreshResult(None)
+    load, build, export = stages = [StageLog("load_raw_feeds"), StageLog("build_warehouse"), StageLog("export_dashboard")]
+    result = RefreshResult(stages)
 
-    def run(stage: str, fn):
-        start = time.monotonic()
+    @contextmanager
+    def recorded(stage: StageLog) -> Iterator[None]:
+        start, stage.status = time.monotonic(), "passed"
         try:
-            value = fn()
+            yield
         except Exception as exc:
-            result.stages.append(StageLog(stage, "failed", time.monotonic() - start, str(exc)))
-            store.store("refresh_log", result.log(spark))
-            if raise_on_failure:
-                raise StageFailed(stage, str(exc)) from exc
-            return None
-        result.stages.append(StageLog(stage, "passed", time.monotonic() - start))
+            stage.status, stage.message = "failed", str(exc)
+        stage.seconds = time.monotonic() - start
         store.store("refresh_log", result.log(spark))
-        return value
-
-    loaded = run("load_raw_feeds", lambda: loads.load_raw_feeds(spark, sources, mode, loaded_at, store))
-    if loaded is None:
-        return result
-    raw = RawSources(spark.table("yellow_trips"), spark.table("fhvhv_trips"), spark.table("taxi_zones"))
-    excludes = FULL_DATA_EXCLUDES if mode == "local" else ()
-
-    def build():
-        res = build_warehouse(spark, raw, window, excludes, store,
-                              extra_tables={"load_metadata": loaded.record, "load_runs": loaded.record})
-        if not res.passed:
-            raise RuntimeError(f"failing checks: {res.failed_checks}")
-        return res
-
-    built = run("build_warehouse", build)
-    if built is None:
-        return result
-    provenance = dashboard.load_provenance(load_runs, raw.taxi, raw.app)
-    found = dashboard.datasets(built.warehouse, built.warehouse.cells, provenance)
-    folder = f"{store.run_dir}/dashboard"
-    exported = run("export_dashboard", lambda: dashboard.export_dashboard(spark, found, folder))
-    if exported is None:
-        return result
-    result.manifest = exported.manifest
-    result.export_folder = folder
+
+    with recorded(load):
+        loaded = loads.load_raw_feeds(spark, sources, mode, loaded_at or loads.utc_now(), store)
+    if load.status == "passed":
+        with recorded(build):
+            raw = RawSources(*[spark.table(name) for name in loads.RAW_RELATIONS])
+            built = build_warehouse(spark, raw, window, FULL_DATA_EXCLUDES if mode == "local" else (), store,
+                                    extra_tables={"load_metadata": loaded.record, "load_runs": loaded.record})
+            build.failed_checks = len(built.failed_checks)
+            if not built.passed:
+                raise ValueError(f"failing checks: {built.failed_checks}")
+    if build.status == "passed":
+        with recorded(export):
+            provenance = dashboard.load_provenance(load_runs, raw.taxi, raw.app)
+            found = dashboard.datasets(built.warehouse, built.warehouse.cells, provenance)
+            result.manifest = dashboard.export_dashboard(spark, found, f"{store.run_dir}/dashboard").manifest
+            result.export_folder = f"{store.run_dir}/dashboard"
     return result
+
+
+SOURCE_COLUMNS = {TAXI: staging.TAXI_SOURCE_COLUMNS, APP: staging.APP_SOURCE_COLUMNS}
+
+
+def warehouse_from_files(spark: SparkSession, paths: dict[str, str], mode: str = "local", loaded_at: dt.datetime | None = None,
+                         window: Window = Window(), store: TableStore | None = None) -> BuildResult:
+    """Loads the landed files of both feeds and the zone lookup, and builds the warehouse from them.
+
+    `paths` gives a file, folder or glob for each raw relation; see `loads.landed_sources`. The raw
+    relations and the load record are replaced, the dimensions and marts stored and the checks reported.
+    """
+    store = store or TableStore(spark)
+    sources = loads.landed_sources(spark, paths, mode, SOURCE_COLUMNS)
+    loaded = loads.load_raw_feeds(spark, sources, mode, loaded_at or loads.utc_now(), store)
+    raw = RawSources(*[spark.table(name) for name in loads.RAW_RELATIONS])
+    return build_warehouse(spark, raw, window, FULL_DATA_EXCLUDES if mode == "local" else (), store,
+                           extra_tables={"load_metadata": loaded.record, "load_runs": loaded.record})

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tripmarts import config
 from tripmarts.config import Window
 from tripmarts.functions import columns as C
-from tripmarts.operators import cells, conform, demand_model, marts, quality, reports, scoring, slices, staging
+from tripmarts.operators import (cells, conform, demand_model, marts, operations, quality, reports, scoring, segments, slices,
+                                 staging)
 from tripmarts.plans import build, dashboard, incremental
 from tripmarts.plans.warehouse import TripWarehouse, materialize
-from tripmarts.sources import contracts, loads
+from tripmarts.sources import contracts, deliveries, loads
 from tripmarts.sources import tables as T
 from tripmarts.sources.store import TableStore
 from tripmarts.sources.tables import RawSources
@@ -526,12 +527,12 @@ def provenance_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.provenance_rollup(T.read_table(spark, source_dir, T.LOADS))
 
 
-def end_to_end_refresh(spark: SparkSession, source_dir: str, mode: str = "local", loaded_at=None,
+def end_to_end_refresh(spark: SparkSession, source_dir: str, mode: str = "sample", loaded_at=None,
                        window: Window = Window(), store: TableStore | None = None) -> DataFrame:
-    """Load, build with checks, export; raises `StageFailed` naming the first failing stage."""
+    """Load, build with checks, export; returns the log of the three stages, whether or not they passed."""
     result = build.end_to_end_refresh(spark, _sources(spark, source_dir), T.read_table(spark, source_dir, T.LOADS),
                                       mode, loaded_at, window, store or TableStore(spark))
-    return result.manifest
+    return result.log(spark).select("step", "stage", "status", "failed_checks")
 
 
 # Dashboard views ----------------------------------------------------------------------------
@@ -592,6 +593,14 @@ def top_zones(spark: SparkSession, source_dir: str, k: int = config.TOP_ZONES_K,
     return slices.top_zones(_mart(spark, source_dir, "zone_opportunity", window, marts), k, borough)
 
 
+def score_weight_review(spark: SparkSession, source_dir: str, proposed: dict[str, float] | None = None,
+                        window: Window = Window()) -> DataFrame:
+    """Scores and positions under the current weights and under proposed ones, by default all alike."""
+    wh = warehouse(spark, source_dir, window)
+    even = {name: 1 / len(config.SCORE_WEIGHTS) for name, _ in config.SCORE_WEIGHTS}
+    return scoring.score_weight_review(wh.zone_year, wh.dim_zone, proposed or even)
+
+
 def zone_score_breakdown(spark: SparkSession, source_dir: str, borough: str | None = None,
                          zone_id: int | None = None, window: Window = Window(), marts: Marts = None) -> DataFrame:
     """The shown zone's four weighted score components."""
@@ -632,6 +641,18 @@ def filtered_dashboard_view(spark: SparkSession, source_dir: str, year: int | No
                                  slices.SliceFilter(year, borough, service_category), zone_id, k)
 
 
+def serve_dashboard_states(spark: SparkSession, source_dir: str, window: Window = Window(),
+                           store: TableStore | None = None, marts: Marts = None) -> DataFrame:
+    """Headline figures and best zone of every filter state the dashboard offers.
+
+    Without `marts` they are built and stored first. The answers come from the stored marts either way,
+    and so do those of later sessions that pass `stored_marts`.
+    """
+    if marts is None:
+        marts = materialize(spark, warehouse(spark, source_dir, window), store or TableStore(spark)).tables
+    return slices.dashboard_states(marts["market_overview"], marts["zone_opportunity"])
+
+
 # Published analyses -------------------------------------------------------------------------
 
 def operator_totals(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
@@ -692,6 +713,54 @@ def forecast_backtest(spark: SparkSession, source_dir: str, first_origin=None, l
     return reports.forecast_backtest(fact, **kwargs)
 
 
+# Operations ---------------------------------------------------------------------------------
+
+def peak_concurrent_trips(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Most trips each operator had under way at once on each day, and when."""
+    return operations.peak_concurrent_trips(warehouse(spark, source_dir, window).fact)
+
+
+def corridor_flows(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Trips, return traffic, fare and duration from zone to zone."""
+    return operations.corridor_flows(warehouse(spark, source_dir, window).fact)
+
+
+def pickup_wait_times(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """How long riders of each app operator waited for their pickup in each zone."""
+    return operations.pickup_wait_times(staging.valid_app_requests(T.read_table(spark, source_dir, T.APP), window))
+
+
+def implied_rate_card(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Base fare and rates per mile and minute that each operator's fares imply."""
+    return operations.implied_rate_card(warehouse(spark, source_dir, window).fact)
+
+
+def matched_fare_gap(spark: SparkSession, source_dir: str, window: Window = Window()) -> DataFrame:
+    """Fare difference of each pair of operators on like trips."""
+    return operations.matched_fare_gap(warehouse(spark, source_dir, window).fact)
+
+
+def zone_demand_segments(spark: SparkSession, source_dir: str, k: int = segments.SEGMENTS, window: Window = Window()) -> DataFrame:
+    """Pickup zones grouped by when in the week they are busy."""
+    return segments.zone_demand_segments(warehouse(spark, source_dir, window).fact, k)
+
+
+def resolve_redeliveries(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Stores each monthly file's rows once, as `held_<feed table>`; returns the account of all deliveries."""
+    store, s = store or TableStore(spark), _sources(spark, source_dir)
+    feeds = deliveries.by_service(s[T.TAXI], s[T.APP])
+    accounts = store.store("deliveries", deliveries.deliveries(feeds, T.read_table(spark, source_dir, T.LANDED)))
+    for service, name in loads.SERVICE_FEEDS.items():
+        store.store(f"held_{name}", deliveries.held_rows(feeds[service], service, accounts))
+    return accounts
+
+
+def source_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each column of each monthly file is filled, and which codes are new in it."""
+    s = _sources(spark, source_dir)
+    return deliveries.source_drift(deliveries.by_service(s[T.TAXI], s[T.APP]))
+
+
 # Incremental upkeep -------------------------------------------------------------------------
 
 def incremental_month_merge(spark: SparkSession, source_dir: str, cutoff=None, window: Window = Window(),

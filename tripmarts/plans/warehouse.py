@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmarts.config import Window
 from tripmarts.operators import cells, conform, marts, scoring, staging, star
-from tripmarts.sources.store import TableStore
+from tripmarts.sources.store import TableStore, published
 from tripmarts.sources.tables import RawSources
 
 STORED_TABLES = ("dim_zone", "dim_service", "dim_date", "market_overview", "fare_positioning",
@@ -129,15 +129,16 @@ def materialize(spark: SparkSession, wh: TripWarehouse, store: TableStore | None
     lazy = TripWarehouse(wh.sources, wh.window)
     lazy.__dict__["zone_year"] = cells.zone_yearly_metrics(cell_table)
     store.view("zone_yearly_metrics", lazy.zone_year)
+    store.publish("warehouse", (*STORED_TABLES, "trip_cells"))
     return BuiltWarehouse(lazy, tables, cell_table)
 
 
-def stored_marts(spark: SparkSession) -> dict[str, DataFrame]:
-    """Dimensions, marts and trip cells of the last build, by the names they have in the catalog.
+def stored_marts(spark: SparkSession, root: str | None = None) -> dict[str, DataFrame]:
+    """Dimensions, marts and trip cells of the last build under the shared root, of this or an earlier session.
 
     Views and exports take them in place of the raw trips.
     """
-    return {name: spark.table(name) for name in (*STORED_TABLES, "trip_cells")}
+    return published(spark, "warehouse", root)
 
 
 def build(spark: SparkSession, sources: RawSources, window: Window = Window(),

@@ -75,15 +75,24 @@ def source_row_counts(taxi: DataFrame, app: DataFrame, zones: DataFrame, mode: s
         "relation", "row_count", F.lit(mode).alias("data_mode"), (files + 1).cast("int").alias("source_file_count"))
 
 
-def landed_sources(spark: SparkSession, paths: dict[str, str], mode: str = "local") -> dict[str, DataFrame]:
-    """The raw relations as they lie in landed files, by relation: Parquet for 'local', CSV for 'sample'.
-
-    Each path is a file, a folder or a glob. Monthly files may differ in their columns; the trip feeds
-    get the file and the position of every row.
+def landed_sources(spark: SparkSession, paths: dict[str, str], mode: str = "local", columns: dict[str, tuple[str, ...]] | None = None
+                   ) -> dict[str, DataFrame]:
+    """The raw relations as they lie in landed files, by relation: trips in Parquet for 'local', in CSV for 'sample'.
+
+    Each path is a file, a folder or a glob, and files lie at any depth below it; a path without files is
+    an error. Monthly files may differ in their columns, which match by name whatever its case. `columns`
+    names those a relation must have: one that no file has is NULL in all rows. The trip feeds get the
+    file and the position of every row; the zone lookup is CSV or Parquet in either mode.
     """
     check_mode(mode)
-    scan = scans.csv_scan if mode == "sample" else scans.parquet_row_lineage
-    found = {name: scan(spark, paths[name]) for name in RAW_RELATIONS}
+    found = {}
+    for name in RAW_RELATIONS:
+        as_text = mode == "sample" if name != ZONES else all(f.lower().endswith(".csv") for f in scans.matched_paths(spark, paths[name]))
+        rows = (scans.csv_scan if as_text else scans.parquet_row_lineage)(spark, paths[name])
+        present = {c.lower(): c for c in rows.columns}
+        wanted = (columns or {}).get(name, ())
+        rows = rows.withColumnsRenamed({present[c.lower()]: c for c in wanted if c.lower() in present})
+        found[name] = rows.withColumns({c: F.lit(None) for c in wanted if c.lower() not in present})
     return found | {ZONES: found[ZONES].drop("source_file", "source_row_number")}
 
 

@@ -21,10 +21,10 @@ from pyspark.sql.types import ByteType, DataType, DoubleType, FloatType, Integer
     TimestampNTZType, TimestampType
 
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-               "nullValue": "", "mode": "FAILFAST"}
+               "nullValue": "", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
-def _matched_paths(spark: SparkSession, path: str) -> list[str]:
+def matched_paths(spark: SparkSession, path: str) -> list[str]:
     """Files matching a path or glob, those in nested folders included; none is an error.
 
     Names that start with an underscore or a dot are hidden, as for Spark's own readers.
@@ -49,20 +49,26 @@ def _matched_paths(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, types: dict[str, str] | None = None) -> DataFrame:
     """Headed CSV files with their file path and 0-based data-row position in each file.
 
-    Types are inferred unless `schema` is given; times without a zone stay without one, whatever the
-    session's zone is. Positions are exact without a global sort:
+    Types are inferred unless `schema` is given, apart from the columns that `types` names with one: text
+    does not tell an int from a bigint. Times without a zone stay without one, whatever the session's zone
+    is. A file whose header names other columns is an error. Positions are exact without a global sort:
     rows are numbered inside each file split, and each split is shifted by the row count of the
     earlier splits of the same file (one small aggregate per split).
     """
-    files = _matched_paths(spark, path)
+    files = matched_paths(spark, path)
     reader = spark.read.options(**CSV_OPTIONS)
     if schema is None:
         inferred = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(files).schema
         schema = StructType([StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType) else f.dataType)
                              for f in inferred])
+    if types:
+        unknown = set(types) - set(schema.fieldNames())
+        if unknown:
+            raise ValueError(f"no such columns: {sorted(unknown)}")
+        schema = StructType([StructField(f.name, DataType.fromDDL(types[f.name]) if f.name in types else f.dataType) for f in schema])
     raw = reader.schema(schema).csv(files)
     data_cols = [c for c in raw.columns]
     tagged = raw.select("*", F.col("_metadata.file_path").alias("source_file"),
@@ -112,7 +118,7 @@ class ScanResult:
 _SPARK_ROW_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
 
-def _arrow_path(uri: str):
+def arrow_path(uri: str):
     """A pyarrow file system and path for a file URI from the cluster's file listing."""
     from urllib.parse import urlparse
 
@@ -133,7 +139,7 @@ def _footer_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys = []
         for uri in batch["path"]:
-            filesystem, local = _arrow_path(uri)
+            filesystem, local = arrow_path(uri)
             meta = pq.read_metadata(local, filesystem=filesystem)
             stored = (meta.metadata or {}).get(_SPARK_ROW_SCHEMA_KEY, b"")
             # The schema text opens with a line naming the Python object; the tree follows it.
@@ -146,14 +152,14 @@ def parquet_scan_by_name(spark: SparkSession, path: str, lineage: bool = False)
     """Every Parquet file of a path or glob, columns aligned by name across drifting schemas.
 
     Files are grouped by their footer schema and each group is read by one scan; the groups are
-    cast to the widest type per column and united by name, with absent columns NULL. Column order
-    follows the schema shared by the most files, then columns first seen elsewhere. `lineage` adds
+    cast to the widest type per column and united by name, whatever its case, with absent columns NULL.
+    Names and their order follow the schema shared by the most files, then columns first seen elsewhere. `lineage` adds
     source_file and source_row_number, replacing columns of those names.
 
     The footers are read by Spark tasks, a slice of the file list each, so the listing scales
     with the cluster; the driver resolves the Spark schema of one file per distinct footer schema.
     """
-    files = _matched_paths(spark, path)
+    files = matched_paths(spark, path)
     slices = max(1, min(len(files), spark.sparkContext.defaultParallelism))
     keyed = (spark.createDataFrame([(f,) for f in files], "path string").repartition(slices)
              .mapInPandas(_footer_keys, "path string, schema_key string")
@@ -166,18 +172,19 @@ def parquet_scan_by_name(spark: SparkSession, path: str, lineage: bool = False)
         schema = spark.read.parquet(g["first_path"]).schema
         by_schema.setdefault(schema.json(), (schema, []))[1].extend(g["paths"])
     groups = [(schema, sorted(members)) for schema, members in by_schema.values()]
-    target: OrderedDict[str, DataType] = OrderedDict()
+    target: OrderedDict[str, StructField] = OrderedDict()
     for schema, _ in sorted(groups, key=lambda g: -len(g[1])):
         for fld in schema.fields:
-            target[fld.name] = widest(target[fld.name], fld.dataType) if fld.name in target else fld.dataType
+            known = target.get(fld.name.lower())
+            target[fld.name.lower()] = StructField(known.name, widest(known.dataType, fld.dataType)) if known else fld
     origin = {"source_file": F.col("_metadata.file_path"), "source_row_number": F.col("_metadata.row_index").cast("bigint")}
     origin = origin if lineage else {}
     frames = []
     for schema, members in groups:
         df = spark.read.schema(schema).parquet(*members)
-        present = set(schema.fieldNames())
+        present = {n.lower(): n for n in schema.fieldNames()}
         frames.append(df.select(*[
-            (F.col(n).cast(t) if n in present else F.lit(None).cast(t)).alias(n) for n, t in target.items() if n not in origin],
+            (F.col(present[n]) if n in present else F.lit(None)).cast(f.dataType).alias(f.name) for n, f in target.items() if n not in origin],
             *[c.alias(n) for n, c in origin.items()]))
     rows = reduce(lambda a, b: a.unionByName(b), frames)
     return ScanResult(rows, len(files))

@@ -10,16 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; every executor can read it."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names for checkpoints; every executor and later sessions can read it."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("no shared folder: set spark.checkpoint.dir or pass a storage root")
     return root.rstrip("/")
@@ -127,8 +126,25 @@ class TableStore:
                 future.result()
         return {name: self.register(name, paths[name], schema=frames[name].schema) for name in names}
 
+    def publish(self, label: str, names: Iterable[str]) -> None:
+        """Records under the root where tables of this run lie, so that later sessions find them."""
+        at = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        self.spark.createDataFrame([(n, self.path(n)) for n in names], "name string, path string").coalesce(1).write.json(
+            f"{self.root}/published/{label}/{at}-{self.run_id}")
+
     def view(self, name: str, df: DataFrame) -> DataFrame:
         """Registers an unstored relation under a name, replacing a table or view of that name."""
         drop_relation(self.spark, name, self.run_id.replace("-", "_"))
         df.createOrReplaceTempView(name)
         return df
+
+
+def published(spark: SparkSession, label: str, root: str | None = None) -> dict[str, DataFrame]:
+    """The tables last published under a label, by whatever session; the root is that of `TableStore`."""
+    folder = f"{(root or f'{shared_root(spark)}/tripmarts').rstrip('/')}/published/{label}"
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(written)
+    if not found:
+        raise FileNotFoundError(f"nothing is published in {folder}")
+    last = max(status.getPath().getParent().toString() for status in found)
+    return {r["name"]: spark.read.parquet(r["path"]) for r in spark.read.schema("name string, path string").json(last).collect()}

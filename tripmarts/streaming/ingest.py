@@ -65,7 +65,8 @@ def start_trip_ingest(spark: SparkSession, landing: Landing, sink_dir: str, chec
 
 def zone_hour_counts(staged: DataFrame) -> DataFrame:
     """Trips and fare sum per pickup zone and zone-less pickup hour."""
-    hour = F.date_trunc("hour", F.col("pickup_at")).cast("timestamp_ntz")
+    # Truncating the time itself would pass through the session's zone and its clock changes.
+    hour = F.to_date("pickup_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("pickup_at"))
     return staged.groupBy("pickup_zone_id", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare_sum"))
 
