@@ -208,6 +208,43 @@ def test_every_licence_template_has_a_mark():
     assert all(any(m in t.lower() for m in license_notices.MARKS) for _, t in license_notices.TEMPLATES)
 
 
+def test_titles_and_sentences_of_licences_are_named(spark, docs):
+    texts = {"MIT License": "MIT", "GNU LESSER GENERAL PUBLIC LICENSE": "LGPL", "ISC License": "ISC",
+             "The above copyright notice and this permission notice shall be\nincluded in all copies or substantial\nportions of the Software.": "MIT",
+             "SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL", "A permit is needed to fish here": "unknown"}
+    found = license_notices.notices(spark, docs.select("doc_id", "text").where("doc_id < 40").unionByName(
+        spark.createDataFrame([(2**60 + i if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string"))).where(
+            "doc_id is null or doc_id >= 1000")
+    assert {(r["doc_id"], r["text"]): r["family"] for r in found.collect()} == {(2**60 + i if i else None, t): f for i, (t, f) in enumerate(texts.items())}
+
+
+def test_places_of_notices_equal_a_plain_search(spark):
+    """The best runs of lines first, none of their lines taken twice, in texts mixed from pieces of notices."""
+    import re
+    pick = random.Random(9)
+    pieces = [p for _, t in license_notices.TEMPLATES[:12] for p in (t, t[:len(t) // 2], t[len(t) // 2:])] + ["other words", "", "the and of"]
+    texts = ["\n".join(pick.choice(pieces) for _ in range(pick.randrange(1, 12))) for _ in range(40)]
+
+    def places(text):
+        lines = text.split("\n")
+        words = [re.findall(r"[^\W_]+", x.lower()) for x in lines]
+        runs = []
+        for i in range(len(lines)):
+            for n in range(1, min(license_notices.MOST_LINES, len(lines) - i) + 1):
+                run = {w for ws in words[i:i + n] for w in ws}
+                best = max(len(run & set(t)) / len(t) for t in license_notices.ALL_WORDINGS)
+                runs += [(-best, n, i)] * (best >= license_notices.CONFIRMED)
+            runs += [(0.0, 1, i)] * any(m in lines[i].lower() for m in license_notices.MARKS)
+        taken = []
+        for run in sorted(runs):
+            if all(t[2] >= run[2] + run[1] or run[2] >= t[2] + t[1] for t in taken):
+                taken.append(run)
+        return {(i, "\n".join(lines[i:i + n])) for _, n, i in taken}
+
+    found = license_notices.possible_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["paragraph"], r["text"]) for r in found} == {(i, *p) for i, t in enumerate(texts) for p in places(t)}
+
+
 def test_url_rules(spark):
     urls = {"https://A.example.ORG/en/12?q": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
             "http://x.com/de/": ("com/de/", "block"), "http://org": (None, "allow"), "no address": (None, "allow"),

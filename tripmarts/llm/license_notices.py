@@ -2,15 +2,16 @@
 
 Word n-grams of a paragraph are hashed into sparse features of a logistic regression with one class
 per licence family and one for everything else. Its probability bar is calibrated on paragraphs kept
-out of the training, and a prediction counts only if a template of the family confirms it.
+out of the training, and a prediction counts only if a template of the family confirms it. A paragraph
+is a line, or the lines that a notice is wrapped over.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
@@ -27,19 +28,38 @@ TEMPLATES = (
     ("Apache", "you may not use this file except in compliance with the License"),
     ("Apache", "This project is released under the Apache 2.0 license"),
     ("Apache", "SPDX-License-Identifier: Apache-2.0"),
+    ("Apache", "distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
+    ("Apache", "Apache License"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "This software is available under the terms of the MIT license"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MIT", "SPDX-License-Identifier: MIT"),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("MIT", "MIT License"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "ISC License"),
+    ("ISC", "SPDX-License-Identifier: ISC"),
     ("GPL", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL", "you can redistribute it and or modify it under the terms of the GNU General Public License"),
     ("GPL", "This program is distributed under the GPL license, version 2 or later"),
     ("GPL", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("GPL", "GNU General Public License"),
+    ("LGPL", "you can redistribute it and or modify it under the terms of the GNU Lesser General Public License"),
+    ("LGPL", "GNU Lesser General Public License"),
+    ("LGPL", "SPDX-License-Identifier: LGPL-3.0-or-later"),
+    ("AGPL", "you can redistribute it and or modify it under the terms of the GNU Affero General Public License"),
+    ("AGPL", "GNU Affero General Public License"),
+    ("AGPL", "SPDX-License-Identifier: AGPL-3.0-or-later"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD", "Released under the three clause BSD license"),
     ("BSD", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("BSD", "Redistributions of source code must retain the above copyright notice, this list of conditions"),
+    ("BSD", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions"),
+    ("BSD", "BSD 3-Clause License"),
     ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("MPL", "SPDX-License-Identifier: MPL-2.0"),
+    ("CC0", "dedicated to the public domain under the Creative Commons CC0 1.0 Universal license"),
+    ("CC0", "SPDX-License-Identifier: CC0-1.0"),
     ("CC-BY", "Licensed under CC BY 4.0"),
     ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA", "Licensed under CC BY-SA 4.0"),
@@ -47,7 +67,7 @@ TEMPLATES = (
     ("CC-BY-NC", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC", "licensed under a Creative Commons Attribution NonCommercial 4.0 International License"),
 )
-"""Licence family and wording of short public notices."""
+"""Licence family and wording of public notices, and sentences and titles of the licences themselves."""
 
 OTHER_WORDINGS = (
     "All rights reserved, no licence is granted", "He lost his driving licence last year",
@@ -61,18 +81,37 @@ OTHER_WORDINGS = (
 
 MARKS = ("licens", "licenc", "permi", "redistribut", "spdx", "apache", "gnu general", "gplv", "bsd-", "mozilla public",
          "creative commons", "cc by", "cc-by")
-"""What a notice says or names, in lower case. Paragraphs with any of these are classified, as are all that a template confirms."""
+"""What a notice says or names, in lower case. Lines with any of these are classified, as are all that a template confirms."""
 
 LINE_BREAK = r"\r\n|\n|\r"
 
+MOST_LINES = 6
+"""Lines that one notice is wrapped over at most; one over more lines is found in parts."""
+
 CORPUS_SAMPLE = 2000
-"""Documents, on average, that each give one whole paragraph to train the class of everything else on."""
+"""Documents, on average, whose paragraphs train the class of everything else: one of each, and those with a mark."""
 
 CONFIRMED = 0.6
 """Least part of a template's words that a paragraph has."""
 
-_WORD = re.compile(r"[^\W_]+")
-_WORDINGS = [(family, frozenset(_WORD.findall(wording.lower()))) for family, wording in TEMPLATES]
+MISTAKEN = 0.01
+"""Part of the paragraphs of no family that may pass the probability bar."""
+
+_WORDINGS = [(family, sorted(set(re.findall(r"[^\W_]+", wording.lower())))) for family, wording in TEMPLATES]
+
+
+def telling_words() -> list[str]:
+    """Words of which every paragraph that a template confirms has at least one.
+
+    A paragraph lacks at most the unconfirmed part of a template's words, so it has one of any larger
+    number of them; the longest are taken, which are rare in other texts.
+    """
+    return sorted({w for _, words in _WORDINGS for w in sorted(words, key=len)[-(len(words) - _least(words) + 1):]})
+
+
+def _least(words: list[str]) -> int:
+    """How many of a template's words confirm it."""
+    return next(n for n in range(len(words) + 1) if n / len(words) >= CONFIRMED)
 
 
 def _words(text: Column) -> Column:
@@ -80,73 +119,63 @@ def _words(text: Column) -> Column:
 
 
 def _marked(text: Column) -> Column:
-    lower, found = F.lower(text), F.lit(False)
-    for mark in MARKS:
-        found = found | lower.contains(mark)
-    return found
+    return F.lower(text).rlike("|".join(map(re.escape, MARKS)))
+
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-def _matches(words: set[str]) -> dict[str, float]:
-    """For each family, the best part in common with one of its templates."""
-    best: dict[str, float] = {}
-    for family, wording in _WORDINGS:
-        common = words & wording
-        if common:
-            best[family] = max(best.get(family, 0.0), len(common) / len(wording))
-    return best
 
+def _best(words: Column, wordings: list[list[str]]) -> Column:
+    """The largest part of one of the wordings that is among the words."""
+    listed = F.from_json(F.lit(json.dumps(wordings)), "array<array<string>>")
+    return F.array_max(F.transform(listed, lambda wording: F.size(F.array_intersect(words, wording)) / F.size(wording)))
 
-def _confirmable(words: set[str]) -> bool:
-    return max(_matches(words).values(), default=0.0) >= CONFIRMED
 
+ALL_WORDINGS = [words for _, words in _WORDINGS]
 
-def _wrapped(words: list[list[str]], start: int) -> int:
-    """Number of lines from `start` on that hold one notice.
 
-    A line continues a notice if the words on both sides of the break and some new ones are of one template,
-    and lines are one notice only if they match it better together than any of them matches any template.
+def _paragraphs(words: Column, marked: Column) -> Column:
+    """Places of the paragraphs to classify, as start and length in lines.
+
+    Runs of lines that confirm a template are taken from the best match on, the shortest first among
+    equals, if none of their lines is taken; then lines with a mark. A run starts with a line that has
+    a template's word, since it matches as well without another first line.
     """
-    best, taken = 0.0, 1
-    for _, wording in _WORDINGS:
-        end, common, alone = start + 1, wording & set(words[start]), 0.0
-        while (end < len(words) and words[end - 1] and words[end] and words[end - 1][-1] in wording
-               and words[end][0] in wording and not wording & set(words[end]) <= common):
-            if end == start + 1:
-                alone = max(_matches(set(words[start])).values())
-            common |= wording & set(words[end])
-            alone = max(alone, *_matches(set(words[end])).values())
-            end += 1
-            match = len(common) / len(wording)
-            if match >= CONFIRMED and match > max(alone, best):
-                best, taken = match, end - start
-    return taken
-
-
-def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-            lines = re.split(LINE_BREAK, text)
-            words = [_WORD.findall(line.lower()) for line in lines]
-            end = 0
-            while end < len(lines):
-                i, end = end, end + _wrapped(words, end)
-                line = "\n".join(lines[i:end])
-                matches, lower = _matches(set().union(*words[i:end])), line.lower()
-                if max(matches.values(), default=0.0) >= CONFIRMED or any(mark in lower for mark in MARKS):
-                    rows.append((doc_id, i, line, matches))
-        yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "text", "matches"])
+    known = F.lit(sorted({w for wording in ALL_WORDINGS for w in wording}))
 
+    def runs(line: Column, start: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(F.lit(MOST_LINES), F.size(words) - start))
+        found = F.transform(lengths, lambda length: F.struct(
+            (-_let(F.flatten(F.slice(words, start + 1, length)), lambda run: _best(run, ALL_WORDINGS))).alias("away"),
+            length.alias("length"), start.alias("start")))
+        return F.when(F.arrays_overlap(line, known), found)
 
-def possible_notices(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph (number of its first line, from 0), text and matches (by family) of all that may be notices."""
-    return docs.where("text is not null").select("doc_id", "text").mapInPandas(
-        _found, "doc_id long, paragraph int, text string, matches map<string,double>")
+    confirmed = F.filter(F.flatten(F.filter(F.transform(words, runs), lambda r: r.isNotNull())), lambda r: r["away"] <= -CONFIRMED)
+    lines = F.transform(F.filter(F.transform(marked, lambda m, i: F.when(m, i)), lambda i: i.isNotNull()),
+                        lambda i: F.struct(F.lit(0.0).alias("away"), F.lit(1).alias("length"), i.alias("start")))
+    return _let(F.array_sort(F.concat(confirmed, lines)), lambda found: F.aggregate(
+        found, F.slice(found, 1, 0), lambda taken, r: F.when(
+            F.exists(taken, lambda t: (t["start"] < r["start"] + r["length"]) & (r["start"] < t["start"] + t["length"])), taken)
+        .otherwise(F.array_append(taken, r))))
 
 
-def _without_notices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch[[not _confirmable(set(_WORD.findall(text.lower()))) for text in batch["text"]]]
+def possible_notices(docs: DataFrame) -> DataFrame:
+    """doc_id, paragraph (number of its first line, from 0), text and matches (by family) of all that may be notices."""
+    telling = "|".join([*map(re.escape, MARKS), *telling_words()])
+    # Columns that lambdas use stay columns of the next step too, so that they are not worked out for each line.
+    lines = (docs.where(F.lower("text").rlike(telling)).select("doc_id", F.split("text", LINE_BREAK).alias("lines"))
+             .select("doc_id", "lines", F.transform("lines", _words).alias("words"), F.transform("lines", _marked).alias("marked")))
+    places = lines.select("doc_id", "lines", "words", "marked", _paragraphs(F.col("words"), F.col("marked")).alias("places"))
+    found = places.select("doc_id", "lines", "words", F.explode("places").alias("at"))
+    run = [F.col("at.start") + 1, F.col("at.length")]
+    families = list(dict.fromkeys(f for f, _ in _WORDINGS))
+    by_family = F.create_map(*[c for f in families for c in (
+        F.lit(f), _best(F.col("run"), [words for family, words in _WORDINGS if family == f]))])
+    return (found.select("doc_id", F.col("at.start").alias("paragraph"), F.array_join(F.slice("lines", *run), "\n").alias("text"),
+                         F.flatten(F.slice("words", *run)).alias("run"))
+            .select("doc_id", "paragraph", "text", by_family.alias("matches")))
 
 
 def _versions(rows: DataFrame) -> DataFrame:
@@ -180,21 +209,23 @@ class NoticeClassifier:
 def fit(spark: SparkSession, docs: DataFrame) -> NoticeClassifier:
     """Trains on versions of the templates against other wordings and a sample of the corpus.
 
-    One version of each wording is kept out. The bar is the highest probability that a kept out
-    paragraph of no family gets for one, and at least one half. The few thousand training rows, whatever
-    the size of the corpus, are one partition: each turn of the optimiser is a job of its own.
+    One version of each wording is kept out, and the bar, at least one half, is where no more than MISTAKEN
+    of the kept out paragraphs of no family pass for one. The few thousand training rows, whatever the
+    size of the corpus, are one partition: each turn of the optimiser is a job of its own.
     """
     families = [OTHER, *dict.fromkeys(f for f, _ in TEMPLATES)]
-    wordings = spark.createDataFrame([*TEMPLATES, *((OTHER, t) for t in OTHER_WORDINGS)], "family string, text string")
+    listed = json.dumps([{"family": f, "text": t} for f, t in (*TEMPLATES, *((OTHER, t) for t in OTHER_WORDINGS))])
+    wordings = spark.range(1).select(F.inline(F.from_json(F.lit(listed), "array<struct<family:string,text:string>>")))
     total = max(docs.count(), 1)
     drawn = docs.where(F.xxhash64("doc_id", F.lit("draw")) / F.lit(2.0 ** 64) + 0.5 < min(1.0, CORPUS_SAMPLE / total))
-    lines = F.split("text", LINE_BREAK)
-    one_line = F.element_at(lines, (F.pmod(F.xxhash64("doc_id", "text"), F.size(lines)) + 1).cast("int"))
-    plain = (drawn.where("text is not null").select(F.lit(OTHER).alias("family"), one_line.alias("text"))
-             .where(~_marked(F.col("text"))).mapInPandas(_without_notices, "family string, text string"))
+    one = F.pmod(F.xxhash64("doc_id", "text"), F.size("lines"))
+    plain = (drawn.where("text is not null").select("doc_id", "text", F.split("text", LINE_BREAK).alias("lines"))
+             .select(one.alias("one"), F.posexplode("lines").alias("at", "text")).where((F.col("one") == F.col("at")) | _marked(F.col("text")))
+             .select(F.lit(OTHER).alias("family"), "text", _words(F.col("text")).alias("words"))
+             .where(_best(F.col("words"), ALL_WORDINGS) < CONFIRMED))
     label = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")) - 1
     rows = Scratch(spark).keep("training", _versions(wordings).unionByName(
-        plain.select("family", F.pmod(F.xxhash64("text"), F.lit(6)).cast("int").alias("version"), _words(F.col("text")).alias("words")))
+        plain.select("family", F.pmod(F.xxhash64("text"), F.lit(6)).cast("int").alias("version"), "words"))
         .withColumn("label", label.cast("double")).withColumn("weight", F.when(F.size("words") > 0, 1.0).otherwise(0.0))).coalesce(1)
     stages = [NGram(n=2, inputCol="words", outputCol="_pairs"),
               HashingTF(numFeatures=1 << 12, binary=True, inputCol="words", outputCol="_single"),
@@ -205,7 +236,7 @@ def fit(spark: SparkSession, docs: DataFrame) -> NoticeClassifier:
     model = Pipeline(stages=stages).fit(rows.where("version != 3"))
     others = model.transform(rows.where("version = 3 and label = 0")).select(
         F.array_max(F.slice(vector_to_array("_probability"), 2, len(families))).alias("p"))
-    return NoticeClassifier(model, families, max(0.5, others.agg(F.max("p")).first()[0] or 0.0))
+    return NoticeClassifier(model, families, max(0.5, others.agg(F.percentile("p", 1 - MISTAKEN)).first()[0] or 0.0))
 
 
 def notices(spark: SparkSession, docs: DataFrame) -> DataFrame:
