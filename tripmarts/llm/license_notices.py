@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -97,6 +99,10 @@ CONFIRMED = 0.6
 MISTAKEN = 0.01
 """Part of the paragraphs of no family that may pass the probability bar."""
 
+EVERYDAY = frozenset("a all an and any are as be by can for in is it may not of on or that the this to under with without you".split())
+"""Words of the templates that most English texts hold."""
+
+_BETWEEN = r"[^\p{L}\p{N}]+"
 _WORDINGS = [(family, sorted(set(re.findall(r"[^\W_]+", wording.lower())))) for family, wording in TEMPLATES]
 
 
@@ -104,9 +110,12 @@ def telling_words() -> list[str]:
     """Words of which every paragraph that a template confirms has at least one.
 
     A paragraph lacks at most the unconfirmed part of a template's words, so it has one of any larger
-    number of them; the longest are taken, which are rare in other texts.
+    number of them; the longest that are not EVERYDAY are taken, which are rare in other texts.
     """
-    return sorted({w for _, words in _WORDINGS for w in sorted(words, key=len)[-(len(words) - _least(words) + 1):]})
+    def rare(word: str) -> tuple[bool, int]:
+        return word not in EVERYDAY, len(word)
+
+    return sorted({w for _, words in _WORDINGS for w in sorted(words, key=rare)[-(len(words) - _least(words) + 1):]})
 
 
 def _least(words: list[str]) -> int:
@@ -115,11 +124,7 @@ def _least(words: list[str]) -> int:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-
-
-def _marked(text: Column) -> Column:
-    return F.lower(text).rlike("|".join(map(re.escape, MARKS)))
+    return F.array_remove(F.split(F.lower(text), _BETWEEN), "")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -127,6 +132,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _marked(text: Column) -> Column:
+    return _let(F.lower(text), lambda lower: reduce(or_, [F.contains(lower, F.lit(mark)) for mark in MARKS]))
+
+
 def _best(words: Column, wordings: list[list[str]]) -> Column:
     """The largest part of one of the wordings that is among the words."""
     listed = F.from_json(F.lit(json.dumps(wordings)), "array<array<string>>")
@@ -134,25 +143,29 @@ def _best(words: Column, wordings: list[list[str]]) -> Column:
 
 
 ALL_WORDINGS = [words for _, words in _WORDINGS]
+FEWEST = min(map(_least, ALL_WORDINGS))
 
 
-def _paragraphs(words: Column, marked: Column) -> Column:
+def _paragraphs(known: Column, marked: Column) -> Column:
     """Places of the paragraphs to classify, as start and length in lines.
 
-    Runs of lines that confirm a template are taken from the best match on, the shortest first among
-    equals, if none of their lines is taken; then lines with a mark. A run starts with a line that has
-    a template's word, since it matches as well without another first line.
+    `known` has the templates' words in each line. Runs of lines that confirm a template are taken from the
+    best match on, the shortest first among equals, if none of their lines is taken; then lines with a
+    mark. A run begins and ends with a line that has a template's word, since it matches as well without
+    another line there.
     """
-    known = F.lit(sorted({w for wording in ALL_WORDINGS for w in wording}))
+    telling = F.lit(telling_words())
 
     def runs(line: Column, start: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.lit(MOST_LINES), F.size(words) - start))
+        lengths = F.filter(F.sequence(F.lit(1), F.least(F.lit(MOST_LINES), F.size(known) - start)),
+                           lambda length: F.size(F.get(known, start + length - 1)) > 0)
         found = F.transform(lengths, lambda length: F.struct(
-            (-_let(F.flatten(F.slice(words, start + 1, length)), lambda run: _best(run, ALL_WORDINGS))).alias("away"),
+            (-_let(F.array_distinct(F.flatten(F.slice(known, start + 1, length))), lambda run: F.when(
+                (F.size(run) >= FEWEST) & F.arrays_overlap(run, telling), _best(run, ALL_WORDINGS)).otherwise(0.0))).alias("away"),
             length.alias("length"), start.alias("start")))
-        return F.when(F.arrays_overlap(line, known), found)
+        return F.when(F.size(line) > 0, found)
 
-    confirmed = F.filter(F.flatten(F.filter(F.transform(words, runs), lambda r: r.isNotNull())), lambda r: r["away"] <= -CONFIRMED)
+    confirmed = F.filter(F.flatten(F.filter(F.transform(known, runs), lambda r: r.isNotNull())), lambda r: r["away"] <= -CONFIRMED)
     lines = F.transform(F.filter(F.transform(marked, lambda m, i: F.when(m, i)), lambda i: i.isNotNull()),
                         lambda i: F.struct(F.lit(0.0).alias("away"), F.lit(1).alias("length"), i.alias("start")))
     return _let(F.array_sort(F.concat(confirmed, lines)), lambda found: F.aggregate(
@@ -163,18 +176,21 @@ def _paragraphs(words: Column, marked: Column) -> Column:
 
 def possible_notices(docs: DataFrame) -> DataFrame:
     """doc_id, paragraph (number of its first line, from 0), text and matches (by family) of all that may be notices."""
-    telling = "|".join([*map(re.escape, MARKS), *telling_words()])
-    # Columns that lambdas use stay columns of the next step too, so that they are not worked out for each line.
-    lines = (docs.where(F.lower("text").rlike(telling)).select("doc_id", F.split("text", LINE_BREAK).alias("lines"))
-             .select("doc_id", "lines", F.transform("lines", _words).alias("words"), F.transform("lines", _marked).alias("marked")))
-    places = lines.select("doc_id", "lines", "words", "marked", _paragraphs(F.col("words"), F.col("marked")).alias("places"))
-    found = places.select("doc_id", "lines", "words", F.explode("places").alias("at"))
+    templates = F.lit(sorted({w for wording in ALL_WORDINGS for w in wording}))
+    # Columns that lambdas use stay columns of the next step too, so that they are not worked out for each line;
+    # for the same reason the places are listed with an outer explode, which puts no filter before them.
+    lines = (docs.where("text is not null").where(_marked(F.col("text")) | F.arrays_overlap(F.split(F.lower("text"), _BETWEEN), F.lit(telling_words())))
+             .select("doc_id", F.split("text", LINE_BREAK).alias("lines"))
+             .select("doc_id", "lines", F.transform("lines", lambda x: F.array_intersect(_words(x), templates)).alias("known"),
+                     F.transform("lines", _marked).alias("marked")))
+    places = lines.select("doc_id", "lines", "known", "marked", _paragraphs(F.col("known"), F.col("marked")).alias("places"))
+    found = places.select("doc_id", "lines", "known", F.explode_outer("places").alias("at")).where("at is not null")
     run = [F.col("at.start") + 1, F.col("at.length")]
     families = list(dict.fromkeys(f for f, _ in _WORDINGS))
     by_family = F.create_map(*[c for f in families for c in (
         F.lit(f), _best(F.col("run"), [words for family, words in _WORDINGS if family == f]))])
     return (found.select("doc_id", F.col("at.start").alias("paragraph"), F.array_join(F.slice("lines", *run), "\n").alias("text"),
-                         F.flatten(F.slice("words", *run)).alias("run"))
+                         F.flatten(F.slice("known", *run)).alias("run"))
             .select("doc_id", "paragraph", "text", by_family.alias("matches")))
 
 
