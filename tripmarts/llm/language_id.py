@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.llm.storage import documents
+from tripmarts.llm.strata import without
 
 FEATURE_BITS = 12
 FEATURES = 1 << FEATURE_BITS
@@ -115,7 +116,7 @@ class LanguageCentroids:
         """Language, cosine (0 to 1) and rejection of each text; `und` where there are no letters."""
         counts, lettered = letter_runs(texts)
         if not len(self.centres):
-            return np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
+            return np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts)), ~lettered
         cosines = vectors(counts, self.idf) @ self.centres.T
         best = cosines.argmax(1)
         bar = REJECT_BELOW * self.usual[best] * np.sqrt(np.minimum(1, counts.sum(1) / FULL_RUNS))
@@ -156,20 +157,18 @@ def identified(docs: DataFrame, model: LanguageCentroids) -> DataFrame:
     """Adds lang_pred, score (cosine, 0 to 1) and rejected to the columns of `docs`.
 
     A text that is NULL or has no letters is `und` with score 0, and rejected. Other rejected texts
-    still name their nearest language. Input columns with these names are replaced.
+    still name their nearest language. A model that has learned nothing calls every text `und` and rejects
+    only those without letters. Input columns with these names are replaced. Only the text goes to Python.
     """
-    docs = docs.drop("lang_pred", "score", "rejected")
-    kept = docs.columns
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i in range(0, len(batch), SLICE):
-                part = batch.iloc[i:i + SLICE]
-                lang, score, rejected = model.predict(part["text"].tolist())
-                yield part[kept].assign(lang_pred=lang, score=score, rejected=rejected)
+            parts = [model.predict(batch.iloc[i:i + SLICE].tolist()) for i in range(0, len(batch), SLICE)]
+            yield pd.DataFrame(dict(zip(("lang_pred", "score", "rejected"), map(np.concatenate, zip(*parts)))) if parts else
+                               {"lang_pred": [], "score": [], "rejected": []})
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInPandas(run, f"{fields}, lang_pred string, score double, rejected boolean")
+    kept = [F.col(f"`{c}`") for c in without(docs, ("lang_pred", "score", "rejected"))]
+    judged = F.pandas_udf(run, "lang_pred string, score double, rejected boolean").asNondeterministic()
+    return docs.select(*kept, judged("text").alias("_judged")).select(*kept, "_judged.*")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
