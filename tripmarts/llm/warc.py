@@ -25,10 +25,16 @@ from tripmarts.sources.tables import read_table
 ARCHIVE_BYTES = 1 << 30
 """Compressed size from which a task begins another archive."""
 
+COMMON = 1000
+"""Payloads, from the most common on, that are sent to all tasks; any other has less than a thousandth of the pages."""
+
 PIECE = 1 << 20
 DATE = "2000-01-01T00:00:00Z"
 """Date of records whose page has none."""
 
+PAGE_RECORDS = ("response", "revisit")
+"""Types of records that hold a page; archives begin with one about themselves and may hold requests and notes."""
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -45,11 +51,16 @@ def _headers(first: str, fields: dict[str, object]) -> bytes:
     return ("\r\n".join(lines) + "\r\n\r\n").encode("utf-8", "replace")
 
 
+def record_id(page_id: int) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page/{page_id}')}>"
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None = None) -> bytes:
     """One compressed record: a response, or a revisit if another page has the same payload."""
     http = _headers("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     block = http if refers_to is not None else http + payload
-    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else record_id(page_id),
+              "WARC-Refers-To": record_id(refers_to) if refers_to is not None else None,
               "WARC-Date": DATE, "WARC-Target-URI": url, "Page-ID": page_id, "Refers-To-Page-ID": refers_to,
               "WARC-Profile": PROFILE if refers_to is not None else None,
               "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
@@ -85,7 +96,8 @@ def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, str],
         if not head.startswith(b"WARC/") or size < 0 or rest[size:] != b"\r\n\r\n":
             raise DamagedArchive(f"record {fields.get('warc-record-id')} does not have the length that it states")
         http, _, payload = rest[:size].partition(b"\r\n\r\n")
-        if fields.get("warc-type") == "response" and fields.get("warc-payload-digest") != f"sha1:{payload_digest(payload)}":
+        stated = fields.get("warc-payload-digest", "")
+        if fields.get("warc-type") == "response" and stated.startswith("sha1:") and stated != f"sha1:{payload_digest(payload)}":
             raise DamagedArchive(f"the payload of record {fields.get('warc-record-id')} does not have its digest")
         yield fields, _parsed(http), payload
 
@@ -101,8 +113,8 @@ def _writer(folder: str):
                     # A task that is tried again writes new names; only archives of finished tasks are listed.
                     name, size, count = f"{uuid.uuid4().hex}.warc.gz", 0, 0
                     out = files.open_output_stream(f"{root}/{name}", compression=None)
-                packed = record(None if pd.isna(page.page_id) else int(page.page_id), page.url, (page.html or "").encode("utf-8", "replace"),
-                                None if pd.isna(page.refers_to) else int(page.refers_to))
+                packed = record(page.page_id and int(page.page_id), page.url, (page.html or "").encode("utf-8", "replace"),
+                                page.refers_to and int(page.refers_to))
                 out.write(packed)
                 size, count = size + len(packed), count + 1
                 if size >= ARCHIVE_BYTES:
@@ -119,10 +131,10 @@ def _writer(folder: str):
 def _reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def row(fields: dict[str, str], http: dict[str, str], payload: bytes) -> tuple:
         number = [int(fields[k]) if k in fields else None for k in ("page-id", "refers-to-page-id")]
-        revisit = fields["warc-type"] == "revisit"
-        return (number[0], fields.get("warc-target-uri"), int(http["content-length"]) if revisit else len(payload),
-                fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"], number[1],
-                None if revisit else payload)
+        revisit, size = fields["warc-type"] == "revisit", http.get("content-length", "")
+        digest = fields.get("warc-payload-digest", "" if revisit else f"sha1:{payload_digest(payload)}")
+        return (number[0], fields.get("warc-target-uri"), len(payload) if not revisit else int(size) if size.isdigit() else None,
+                digest.rpartition(":")[2] or None, fields["warc-type"], number[1], None if revisit else payload)
 
     for batch in batches:
         for archive in batch["archive"]:
@@ -130,6 +142,8 @@ def _reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with files.open_input_stream(path, compression=None) as stream:
                 held, size = [], 0
                 for found in records(stream):
+                    if found[0].get("warc-type") not in PAGE_RECORDS:
+                        continue
                     held.append(row(*found))
                     size += len(found[2]) + 500
                     if size >= 8 * PIECE:
@@ -138,12 +152,13 @@ def _reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield _frame(held)
 
 
-_COLUMNS = {"page_id": "Int64", "url": "object", "payload_bytes": "int64", "payload_digest": "object",
+_COLUMNS = {"page_id": "Int64", "url": "object", "payload_bytes": "Int64", "payload_digest": "object",
             "record_type": "object", "refers_to": "Int64", "payload": "object"}
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=list(_COLUMNS)).astype(_COLUMNS)
+    # Without a type of its own a column with NULLs becomes floating, which rounds large ids.
+    return pd.DataFrame(rows, columns=list(_COLUMNS), dtype=object).astype(_COLUMNS)
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -154,17 +169,25 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     has their payload. A NULL html is an empty payload. The result must be stored to take effect once.
     """
     pages = pages.select("page_id", "url", "html", F.sha1(F.encode(F.coalesce("html", F.lit("")), "UTF-8")).alias("digest"))
-    first = pages.groupBy("digest").agg(F.min("page_id").alias("first"))
-    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
-    return pages.join(first, "digest").select("page_id", "url", "html", refers_to).mapInPandas(
-        _writer(folder), "archive string, records long")
+    repeated = pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # The most common payloads are looked up where their pages are read, so that none gathers in one task.
+    common = repeated.orderBy(F.desc("n"), "digest").limit(COMMON)
+    looked_up = pages.join(F.broadcast(common.withColumn("is_common", F.lit(True))), "digest", "left")
+    others = (looked_up.where("is_common is null").drop("first", "n")
+              .join(repeated.join(F.broadcast(common), "digest", "left_anti"), "digest", "left"))
+    # Ids travel as text: pandas rounds whole numbers beside NULLs.
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first").cast("string")).alias("refers_to")
+    listed = [rows.select(F.col("page_id").cast("string").alias("page_id"), "url", "html", refers_to)
+              for rows in (looked_up.where("is_common"), others)]
+    return listed[0].unionByName(listed[1]).mapInPandas(_writer(folder), "archive string, records long")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """All records of the archives named in column `archive`, in full.
+    """All pages in the archives named in column `archive`, whoever wrote them; other records are passed over.
 
     Returns page_id, url, payload_bytes and payload_digest (of the full payload, for revisits too),
-    record_type, refers_to and payload (NULL for revisits). A damaged record stops the job.
+    record_type, refers_to and payload (NULL for revisits). Records of other writers have no page_id and
+    refers_to, and their revisits may not state size or digest. A damaged record stops the job.
     """
     return archives.select("archive").mapInPandas(
         _reader, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
