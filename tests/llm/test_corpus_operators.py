@@ -271,6 +271,35 @@ def test_archives_round_trip(spark):
     assert bytes(rows[None]["payload"]) == b"z" * 3_000_000
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    big = 2**60 + 1
+    pages = spark.createDataFrame([(big, "u", "<p>"), (big + 1, "u", "<p>"), (None, "u", "own"), (5, "u", "own too")], "page_id long, url string, html string")
+    scratch = Scratch(spark)
+    read = warc.read_archives(scratch.keep("list", warc.write_archives(pages, scratch.folder("archives")))).collect()
+    assert {r["page_id"]: r["refers_to"] for r in read} == {big: None, big + 1: big, None: None, 5: None}
+    texts = spark.createDataFrame([(big, made_up(EN, 30, 1), "en"), (None, made_up(EN, 30, 2), "en")], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in language_id.identified(texts, language_id.fit(spark, texts)).collect()} == {big, None}
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    """Made-up archive as crawlers write it: a record about itself, a request, a page without a digest and a bare revisit."""
+    import gzip
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    parts = [("warcinfo", b"software: x\r\n"), ("request", b"GET / HTTP/1.1\r\n\r\n"), ("response", http + b"<p>hello"), ("revisit", http)]
+    data = b"".join(gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: http://a/\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+                                  + block + b"\r\n\r\n") for kind, block in parts)
+    (tmp_path / "a.warc.gz").write_bytes(data)
+    rows = warc.read_archives(spark.createDataFrame([(f"file:{tmp_path}/a.warc.gz",)], "archive string")).collect()
+    assert [(r["record_type"], r["page_id"], r["payload_bytes"], r["payload_digest"]) for r in rows] == [
+        ("response", None, 8, warc.payload_digest(b"<p>hello")), ("revisit", None, None, None)]
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark, docs):
+    import corpus_pipeline
+    unlabelled = docs.where("doc_id < 40").withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == unlabelled.count()
+
+
 def test_damaged_archives_are_reported():
     whole = warc.record(1, "u", b"payload") + warc.record(2, "u", b"other")
     assert [p for _, _, p in warc.records(io.BytesIO(whole))] == [b"payload", b"other"]

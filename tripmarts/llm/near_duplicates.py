@@ -151,16 +151,20 @@ def _remaining_links(scratch: Scratch, members: DataFrame, sets: DataFrame) -> D
     rarest = scratch.keep("rarest", left_sets.select("node", "group", "shingles").mapInPandas(
         _rarest(scratch.spark.sparkContext.broadcast(counters)), "shingle long, node binary, group binary, size long, place long"))
 
-    # The largest group of a shingle meets the others, never itself.
+    # Of two similar sets the smaller one has the first common shingle among its rarest seventh and one, so
+    # only those look for larger sets. The largest group of a shingle meets the others, never itself.
     largest = (rarest.groupBy("shingle", "group").agg(F.count("*").alias("n"))
                .groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups"))
                .where("groups > 1").select("shingle", F.col("top.group").alias("largest")))
-    shared = rarest.join(largest, "shingle")
+    shared = rarest.join(largest, "shingle").withColumn("in_largest", F.col("group") == F.col("largest"))
+    seeking = shared.where(f"{100 + SIMILARITY} * place <= {100 - SIMILARITY} * size")
     behind = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    pairs = (shared.where("group != largest").alias("a").join(shared.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
-             & (F.col("a.group") != F.col("b.group")) & ((F.col("b.group") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
-             & ((100 + SIMILARITY) * behind >= SIMILARITY * (F.col("a.size") + F.col("b.size"))))
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    similar = ((F.col("a.size") <= F.col("b.size")) & (F.col("a.group") != F.col("b.group"))
+               & ((100 + SIMILARITY) * behind >= SIMILARITY * (F.col("a.size") + F.col("b.size"))))
+    pairs = [seeking.where(small).alias("a").join(shared.where(large).alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & similar)
+             .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+             for small, large in (("not in_largest", "true"), ("in_largest", "not in_largest"))]
+    pairs = pairs[0].union(pairs[1]).distinct()
     return _confirmed(scratch, pairs, sets)
 
 
