@@ -96,19 +96,55 @@ def test_scores_are_probabilities_and_the_baseline_is_exact(spark, docs):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
-def test_next_byte_probabilities_of_every_state_sum_to_one():
+def test_next_byte_probabilities_of_every_context_sum_to_one():
     import numpy as np
     texts = [suffix_tree.encoded(made_up(EN, 200, i).encode().split()) for i in range(5)]
     keys, n = np.unique(suffix_tree.context_keys(texts), return_counts=True)
     totals = Counter()
     for k, c in zip(keys.tolist(), n.tolist()):
         for d in range(suffix_tree.DEPTH + 1):
-            totals[d, k & ((1 << 8 * (d + 1)) - 1)] += c
+            totals[d, k >> 8 * (7 - d) << 8 | k & 255] += c
     depth, gram, count = (np.array(x, dtype=np.int64) for x in zip(*((d, g, c) for (d, g), c in totals.items())))
     tree = suffix_tree.SuffixTree(depth, gram, count)
-    p = 10.0 ** tree.log_p.astype(float).reshape(-1, tree.width)
-    # The last column stands for each of the bytes never seen.
-    assert np.allclose(p[:, :-1].sum(1) + p[:, -1] * (256 - tree.width + 1), 1, atol=1e-4)
+    contexts = np.unique(keys >> np.uint64(8))
+    p = tree.probabilities((contexts[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)).ravel())
+    assert np.allclose(p.reshape(-1, 256).sum(1), 1)
+
+
+def plain_tree_score(learned, text, depth=suffix_tree.DEPTH, least=suffix_tree.LEAST_COUNT):
+    """log10 probability of a text by the definition of the tree, context by context."""
+    import math
+    follows = {}
+    for t in learned:
+        data = suffix_tree.encoded(t.lower().encode().split())
+        for i in range(depth, len(data)):
+            for d in range(depth + 1):
+                follows.setdefault(data[i - d:i], Counter())[data[i]] += 1
+
+    def kept(context):
+        counts, total = follows.get(context, {}), sum(follows.get(context, {}).values())
+        if not context or total < least:
+            return not context
+        suffix = follows[context[1:]]
+        return sum(n * math.log(n / total / (suffix[b] / sum(suffix.values()))) for b, n in counts.items()) > len(counts)
+
+    data, score = suffix_tree.encoded(text.lower().encode().split()), 0
+    for i in range(depth, len(data)):
+        p = 1 / 256
+        for context in (data[i - d:i] for d in range(depth + 1)):
+            if kept(context):
+                counts = follows[context]
+                p = (counts[data[i]] + len(counts) * p) / (sum(counts.values()) + len(counts))
+        score += math.log10(p)
+    return score
+
+
+@pytest.mark.parametrize("sent_rows", [suffix_tree.SENT_ROWS, 300, 0])
+def test_tree_scores_equal_a_plain_search_wherever_contexts_are_kept(spark, sent_rows):
+    texts = [made_up(EN, 60, i) for i in range(12)] + ["", "quite other w\u00f6rds", made_up(EN, 60, 3)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in suffix_tree.score_documents(spark, df, F.col("doc_id") < 10, sent_rows).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx([plain_tree_score(texts[:10], t) for t in texts])
 
 
 def test_shards_match_the_mixture(spark, docs):

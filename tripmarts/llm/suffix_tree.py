@@ -4,7 +4,8 @@ The tree predicts the next byte of a text written as lower-cased words, each fol
 and one end mark. Its contexts have variable length: a longer context is kept only when it is
 frequent enough and its next-byte distribution diverges from that of its suffix by more than the
 cost of storing it. Kept distributions are smoothed towards their suffix, down to a uniform root,
-and a text is scored from the longest kept suffix at every byte.
+and a text is scored from the longest kept suffix at every byte. Tasks hold the frequent contexts;
+the rarer ones, which grow with the corpus, stay in a stored table and are joined where they apply.
 
 A word-count baseline is scored beside it, from the exact counts of all learned words.
 """
@@ -20,13 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.llm.storage import Scratch, documents
-from tripmarts.llm.text import U64, word_hashes, words
+from tripmarts.llm.text import U64, mix, word_hashes, words
 
-DEPTH = 5
+DEPTH = 6
 """Longest context in bytes; a context and its next byte fit one 64-bit key."""
 
-MIN_SHARE = 2e-6
-"""Least share of all positions a kept context has, so a tree has at most DEPTH / MIN_SHARE contexts."""
+LEAST_COUNT = 8
+"""Least number of times a kept context was seen, at every size of the corpus: more text, more contexts."""
+
+SENT_ROWS = 1 << 21
+"""Most next-byte counts of the tree that are sent to every task; those of rarer contexts are joined."""
+
+MARKS = 1 << 27
+"""Bits that tell a task where a rarer context may apply; contexts that share theirs cost needless lookups only."""
 
 FREQUENT_WORDS = 1 << 19
 """Most words whose counts are sent to every task; the counts of all others are joined."""
@@ -37,7 +44,6 @@ END = 10
 SLICE_ROWS = 500
 SLICE_BYTES = 4 << 20
 MERGE_KEYS = 2 << 20
-CHUNK = 512
 
 
 def encoded(tokens: list[bytes]) -> bytes:
@@ -65,10 +71,10 @@ def _slices(texts: list[list[bytes]]) -> Iterator[list[bytes]]:
 
 
 def context_keys(texts: list[bytes]) -> np.ndarray:
-    """DEPTH bytes of context and the byte after them, packed, for every position of each text."""
+    """The DEPTH bytes before every position of each text, the nearest first, and the byte there, packed."""
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     keys = np.zeros(len(data) - DEPTH, dtype=U64)
-    for i in range(DEPTH + 1):
+    for i in (*range(DEPTH - 1, -1, -1), DEPTH):
         keys = (keys << U64(8)) | data[i:len(data) - DEPTH + i]
     starts = np.cumsum([0, *map(len, texts[:-1])])
     inside = np.ones(len(data), dtype=bool)
@@ -115,120 +121,121 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from contexts.rest()
 
 
-def kept_contexts(scratch: Scratch, grams: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """Next-byte counts (depth, gram, n) of the contexts that the tree keeps.
+def kept_contexts(scratch: Scratch, grams: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
+    """Next-byte counts (depth, context, gram, n, total) of the contexts that the tree keeps.
 
-    `grams` has packed contexts with their next byte and counts. A context stays if it covers
-    `min_share` of all positions and the log-likelihood it gains over its suffix exceeds the
-    number of its next bytes, the gain that chance alone would give it (Akaike's criterion).
+    `grams` has packed contexts with their next byte and counts. A context stays if it was seen
+    `least_count` times and the log-likelihood it gains over its suffix exceeds the number of its
+    next bytes, the gain that chance alone would give it (Akaike's criterion).
     """
-    mask = F.expr("shiftleft(1L, 8 * (depth + 1)) - 1")
+    context = F.expr("shiftright(key, 8 * (7 - depth))").alias("context")
     by_depth = scratch.keep("contexts", grams.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "key", "n")
-                            .groupBy("depth", F.col("key").bitwiseAND(mask).alias("gram")).agg(F.sum("n").alias("n"))
-                            .withColumn("context", F.shiftright("gram", 8)))
-    positions = by_depth.where("depth = 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
+                            .groupBy("depth", context, F.col("key").bitwiseAND(255).alias("next"))
+                            .agg(F.sum("n").alias("n")))
     frequent = (by_depth.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.count("*").alias("next_bytes"))
-                .where(F.col("total") >= max(2.0, min_share * positions)))
+                .where((F.col("total") >= least_count) | (F.col("depth") == 0)))
     rows = scratch.keep("frequent_contexts", by_depth.join(frequent, ["depth", "context"]))
-    suffix = rows.select((F.col("depth") + 1).alias("depth"), F.col("gram").alias("suffix_gram"),
+    suffix = rows.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("suffix"), "next",
                          (F.col("n") / F.col("total")).alias("suffix_p"))
-    suffix_gram = F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * depth) - 1"))
-    gains = (rows.where("depth > 0").withColumn("suffix_gram", suffix_gram).join(suffix, ["depth", "suffix_gram"])
+    gains = (rows.where("depth > 0").withColumn("suffix", F.shiftright("context", 8)).join(suffix, ["depth", "suffix", "next"])
              .groupBy("depth", "context")
              .agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("suffix_p"))).alias("gain"),
                   F.first("next_bytes").alias("next_bytes"))
              .where(F.col("gain") > F.col("next_bytes")).select("depth", "context"))
-    return (rows.join(gains, ["depth", "context"], "left_semi").select("depth", "gram", "n")
-            .unionByName(rows.where("depth = 0").select("depth", "gram", "n")))
+    columns = ["depth", "context", F.shiftleft("context", 8).bitwiseOR(F.col("next")).alias("gram"), "n", "total"]
+    return scratch.keep("tree", rows.join(gains, ["depth", "context"], "left_semi").select(*columns)
+                        .unionByName(rows.where("depth = 0").select(*columns)))
+
+
+def _bits(depth: int, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two of the MARKS bits for each context."""
+    hashed = mix(context + (U64(depth + 1) << U64(56)))
+    return hashed % U64(MARKS), (hashed >> U64(32)) % U64(MARKS)
+
+
+def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The marks of contexts, as 64-bit words with their place."""
+    for batch in batches:
+        depth, context = batch["depth"].to_numpy(), batch["context"].to_numpy().astype(U64)
+        for d in np.unique(depth):
+            mark = np.concatenate(_bits(int(d), context[depth == d]))
+            yield pd.DataFrame({"place": (mark >> U64(6)).astype(np.int64),
+                                "bits": (U64(1) << (mark & U64(63))).view(np.int64)})
 
 
 class SuffixTree:
-    """The kept contexts as an automaton: one state for each prefix of a kept context.
+    """Kept contexts by depth, each with the counts of its next bytes, smoothed towards its suffix.
 
-    A state stands for the longest such prefix that ends the text read so far, and predicts with
-    the distribution of the longest kept context among its suffixes.
+    A context of `total` positions and `kinds` different next bytes gives a byte that followed it
+    n times the probability (n + kinds * p) / (total + kinds), p being that of its longest kept
+    suffix. Below the root every byte is equally likely.
     """
 
     def __init__(self, depth: np.ndarray, gram: np.ndarray, n: np.ndarray):
-        seen = np.unique(gram & 255).astype(np.int64)
-        self.width = len(seen) + 1
-        self.symbol = np.full(256, len(seen), dtype=np.int32)
-        self.symbol[seen] = np.arange(len(seen))
-        context = gram >> 8
-        levels = [np.zeros(1, dtype=np.int64)]
-        for d in range(1, DEPTH + 1):
-            levels.append(np.unique(np.concatenate(
-                [context[depth == k] >> (8 * (k - d)) for k in range(d, DEPTH + 1)])))
-        first = np.cumsum([0, *map(len, levels)])
-        go = np.zeros((first[-1], self.width), dtype=np.int32)
-        p = np.zeros((first[-1], self.width), dtype=np.float64)
-        shorter = np.zeros(first[-1], dtype=np.int64)
-        for d, level in enumerate(levels):
-            own = slice(first[d], first[d + 1])
-            if d:
-                parent = first[d - 1] + np.searchsorted(levels[d - 1], level >> 8)
-                byte = self.symbol[level & 255]
-                # Before this level is linked in, a parent's move still leads to the longest proper suffix.
-                shorter[own] = go[parent, byte]
-                go[parent, byte] = np.arange(first[d], first[d + 1])
-                go[own] = go[shorter[own]]
-                p[own] = p[shorter[own]]
-            else:
-                p[own] = 1 / 256
-            at = depth == d
-            if at.any():
-                state = first[d] + np.searchsorted(level, context[at])
-                counts = np.zeros((len(level), self.width))
-                np.add.at(counts, (state - first[d], self.symbol[gram[at] & 255]), n[at])
-                total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-                p[own] = np.where(total > 0, (counts + kinds * p[own]) / np.maximum(total + kinds, 1), p[own])
-        self.go = (go * self.width).ravel()
-        self.log_p = np.log10(p).astype(np.float32).ravel()
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each encoded text.
-
-        Texts are cut into chunks that advance together; each starts DEPTH bytes early, which
-        is all that a state depends on.
-        """
-        data = self.symbol[np.frombuffer(b"".join(texts), dtype=np.uint8)]
-        sizes = np.array([len(t) - DEPTH for t in texts])
-        begin = np.cumsum([0, *map(len, texts[:-1])])
-        chunks = -(-sizes // CHUNK)
-        owner = np.repeat(np.arange(len(texts)), chunks)
-        nth = np.arange(len(owner)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
-        start = begin[owner] + nth * CHUNK
-        length = np.minimum(CHUNK, sizes[owner] - nth * CHUNK) + DEPTH
-        order = np.argsort(-length, kind="stable")
-        start, length, owner = start[order], length[order], owner[order]
-        state = np.zeros(len(start), dtype=np.int32)
-        total = np.zeros(len(start))
-        active = np.searchsorted(-length, -np.arange(length[0]), side="left")
-        for t in range(length[0]):
-            k = active[t]
-            at = state[:k] + data[start[:k] + t]
-            if t >= DEPTH:
-                total[:k] += self.log_p[at]
-            state[:k] = self.go[at]
-        return np.bincount(owner, weights=total, minlength=len(texts))
+        self.levels = []
+        for d in range(DEPTH + 1):
+            grams, counts = gram[depth == d].astype(U64), n[depth == d].astype(np.float64)
+            order = np.argsort(grams)
+            grams, counts = grams[order], counts[order]
+            contexts, first, kinds = np.unique(grams >> U64(8), return_index=True, return_counts=True)
+            total = np.add.reduceat(counts, first) if len(first) else counts
+            self.levels.append((contexts, total, kinds, grams, counts))
+
+    def probabilities(self, keys: np.ndarray) -> np.ndarray:
+        """Probability of the last byte of each packed key after the bytes before it; fastest on sorted keys."""
+        p = np.full(len(keys), 1 / 256)
+        for d, (contexts, total, kinds, grams, counts) in enumerate(self.levels):
+            if not len(contexts):
+                continue
+            context = keys >> U64(8 * (7 - d))
+            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
+            kept = np.flatnonzero(contexts[at] == context)
+            at, gram = at[kept], (context[kept] << U64(8)) | (keys[kept] & U64(255))
+            place = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
+            n = np.where(grams[place] == gram, counts[place], 0)
+            p[kept] = (n + kinds[at] * p[kept]) / (total[at] + kinds[at])
+        return p
 
 
 _built: dict[str, SuffixTree] = {}
 
 
 def _tree(name: str, rows: tuple[np.ndarray, ...]) -> SuffixTree:
-    """The automaton of a model, built once in each worker process and kept for its next tasks."""
+    """The sent part of a model, built once in each worker process and kept for its next tasks."""
     if name not in _built:
         _built.clear()
         _built[name] = SuffixTree(*rows)
     return _built[name]
 
 
-def _scorer(model, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learned: int, distinct: int):
-    name = uuid.uuid4().hex
+def _tree_scores(tree: SuffixTree, marks: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """log10 probability of each text where the sent tree decides, and the keys of all other positions."""
+    keys, place = np.unique(context_keys(texts), return_inverse=True)
+    left_open = np.zeros(len(keys), dtype=bool)
+    if marks.any():
+        for d in range(1, DEPTH + 1):
+            one, two = (marks[bit >> U64(6)] >> (bit & U64(63)) for bit in _bits(d, keys >> U64(8 * (7 - d))))
+            left_open |= (one & two & U64(1)).astype(bool)
+    log_p = np.where(left_open, 0, np.log10(tree.probabilities(keys)))
+    ends = np.cumsum([len(t) - DEPTH for t in texts])
+    at = np.flatnonzero(left_open[place])
+    return (np.add.reduceat(log_p[place], np.concatenate([[0], ends[:-1]])),
+            np.split(keys[place[at]].view(np.int64), np.searchsorted(at, ends[:-1])))
+
+
+def _sent_probabilities(model, name: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree = _tree(name, model.value[0])
+        for batch in batches:
+            yield pd.DataFrame({"key": batch["key"], "p": tree.probabilities(batch["key"].to_numpy().astype(U64))})
+
+    return run
 
+
+def _scorer(model, name: str, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learned: int, distinct: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = _tree(name, model.value)
+        rows, marks = model.value
+        tree = _tree(name, rows)
         log_frequent = np.log10((frequent_counts + 0.1) / (learned + 0.1 * (distinct + 1)))
         for batch in _few_rows(batches):
             texts = [[*words(t), b"\n"] for t in batch["text"]]
@@ -238,57 +245,99 @@ def _scorer(model, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learn
             found = np.minimum(np.searchsorted(frequent_keys, flat), max(len(frequent_keys) - 1, 0))
             known = frequent_keys[found] == flat if len(frequent_keys) else np.zeros(len(flat), dtype=bool)
             rare = np.split(flat[~known].view(np.int64), np.cumsum(np.bincount(owner[~known], minlength=len(texts)))[:-1])
+            parts = [_tree_scores(tree, marks, part) for part in _slices([t[:-1] for t in texts])]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].array, "held_out": batch["held_out"].array,
+                "doc_id": batch["doc_id"], "held_out": batch["held_out"].array,
                 "n_tokens": np.array(list(map(len, texts)), dtype=np.int64),
                 "n_known": np.bincount(owner[known], minlength=len(texts)),
                 "base_score": np.bincount(owner[known], weights=log_frequent[found[known]], minlength=len(texts)),
-                "score": np.concatenate([tree.score(part) for part in _slices([t[:-1] for t in texts])]),
-                "rare": rare})
+                "score": np.concatenate([scores for scores, _ in parts]),
+                "rare": rare,
+                "left_open": [keys for _, split in parts for keys in split]})
 
     return run
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFrame:
+def _sent_classes(rows: DataFrame, size_class: Column, most: int) -> tuple[pd.DataFrame, Column]:
+    """Rows and sum of n in each size class, and a condition for the largest classes that have at most `most` rows."""
+    classes = (rows.groupBy(size_class.alias("size")).agg(F.count("*").alias("rows"), F.sum("n").alias("n"))
+               .orderBy(F.desc("size")).toPandas())
+    sent = classes["size"][classes["rows"].cumsum() <= most]
+    return classes, size_class >= F.lit(int(sent.min()) if len(sent) else 1 << 30)
+
+
+def _open_scores(scratch: Scratch, scored: DataFrame, rarer: DataFrame, sent_probabilities) -> DataFrame:
+    """Sum of log10 probabilities (row, open_score) of the positions where a rarer context may apply.
+
+    Every different key is looked up once, whatever the number of its positions. Its probability by
+    the sent tree is where the smoothing of the rarer contexts starts.
+    """
+    positions = scored.select("row", F.explode("left_open").alias("key"))
+    keys = scratch.keep("open_keys", positions.select("key").distinct().mapInPandas(sent_probabilities, "key long, p double"))
+    contexts = (rarer.groupBy("depth", "context")
+                .agg(F.first("total").alias("total"), F.count("*").alias("kinds"),
+                     F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(255), "n"))).alias("next")))
+    n = F.coalesce(F.try_element_at("next", F.col("key").bitwiseAND(255)), F.lit(0))
+    steps = (keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(DEPTH))).alias("depth"))
+             .withColumn("context", F.expr("shiftright(key, 8 * (7 - depth))"))
+             .join(contexts, ["depth", "context"])
+             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("depth", n.alias("n"), "total", "kinds"))).alias("steps")))
+    smoothed = F.aggregate("steps", F.col("p"), lambda p, s: (s["n"] + s["kinds"] * p) / (s["total"] + s["kinds"]))
+    found = keys.join(steps, "key", "left").select("key", F.log10(F.coalesce(smoothed, "p")).alias("log_p"))
+    return positions.join(found, "key").groupBy("row").agg(F.sum("log_p").alias("open_score"))
+
+
+def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_rows: int = SENT_ROWS) -> DataFrame:
     """Scores every document; the tree and the word counts come from the rows where `learn` holds.
 
     Returns one row per row of `docs` (repeated rows included): doc_id, held_out, n_tokens (words
     and the end), n_known (tokens that were learned), train_tokens, base_score and score, both
     log10 probabilities. A NULL text counts as empty and has only its end; a row for which `learn`
-    is NULL is held out. With no learned text at all every byte is equally likely.
+    is NULL is held out. With no learned text at all every byte is equally likely. `sent_rows`
+    bounds the part of the tree that every task holds, not the tree, and does not alter scores.
     """
     scratch = Scratch(spark)
-    docs = docs.select("doc_id", "text", (~F.coalesce(learn, F.lit(False))).alias("held_out"))
+    docs = docs.select(F.col("doc_id").cast("string"), "text", (~F.coalesce(learn, F.lit(False))).alias("held_out"))
     counts = scratch.keep("counts", docs.where(~F.col("held_out")).select("text")
                           .mapInPandas(_counted, "kind int, key long, n long")
                           .groupBy("kind", "key").agg(F.sum("n").alias("n")))
     vocabulary, grams = counts.where("kind = 0 and n > 0"), counts.where("kind = 1")
-    tree = kept_contexts(scratch, grams).toArrow()
-    model = spark.sparkContext.broadcast(tuple(tree[c].to_numpy().astype(np.int64) for c in ("depth", "gram", "n")))
 
-    # Words by size class of their count, from the largest: as many classes as fit the bound are sent out.
+    # A suffix is at least as frequent as its context, so the sent part of the tree holds every suffix it needs.
+    tree = kept_contexts(scratch, grams)
+    _, is_large = _sent_classes(tree, F.floor(4 * F.log2("total")), sent_rows)
+    is_sent = is_large | (F.col("depth") == 0)
+    rarer = tree.where(~is_sent)
+    sent = tree.where(is_sent).select("depth", "gram", "n").toArrow()
+    marked = (rarer.select("depth", "context").distinct().mapInPandas(_marks, "place long, bits long")
+              .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
+    marks = np.zeros(MARKS // 64, dtype=U64)
+    marks[marked["place"].to_numpy()] = marked["bits"].to_numpy().astype(np.int64).view(U64)
+    model = spark.sparkContext.broadcast((tuple(sent[c].to_numpy() for c in ("depth", "gram", "n")), marks))
+
     size_class = F.floor(4 * F.log2("n"))
-    classes = (vocabulary.groupBy(size_class.alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("n"))
-               .orderBy(F.desc("size")).toPandas())
-    learned, distinct = int(classes["n"].sum()), int(classes["words"].sum())
-    sent = classes["size"][classes["words"].cumsum() <= FREQUENT_WORDS]
-    is_frequent = size_class >= F.lit(int(sent.min()) if len(sent) else 1 << 30)
+    classes, is_frequent = _sent_classes(vocabulary, size_class, FREQUENT_WORDS)
+    learned, distinct = int(classes["n"].sum()), int(classes["rows"].sum())
     frequent = vocabulary.where(is_frequent).select("key", "n").toArrow()
     keys = frequent["key"].to_numpy().astype(np.int64).view(U64)
     order = np.argsort(keys)
-    run = _scorer(model, keys[order], frequent["n"].to_numpy().astype(np.float64)[order], learned, distinct)
+    name = uuid.uuid4().hex
+    run = _scorer(model, name, keys[order], frequent["n"].to_numpy().astype(np.float64)[order], learned, distinct)
     scored = scratch.keep("scored", docs.mapInPandas(
-        run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-             "rare array<long>").withColumn("row", F.monotonically_increasing_id()))
+        run, "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
+             "rare array<long>, left_open array<long>").withColumn("row", F.monotonically_increasing_id()))
 
     weight = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (learned + 0.1 * (distinct + 1)))
     rare = (scored.select("row", F.explode("rare").alias("key"))
             .join(vocabulary.where(~is_frequent).select("key", "n"), "key", "left")
             .groupBy("row").agg(F.sum(weight).alias("rare_score"), F.count("n").alias("rare_known")))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+    left_open = _open_scores(scratch, scored, rarer, _sent_probabilities(model, name))
+    return scored.join(rare, "row", "left").join(left_open, "row", "left").select(
+        F.col("doc_id").cast("bigint"), "held_out", "n_tokens",
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(learned).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("open_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
