@@ -315,6 +315,18 @@ def test_large_ids_stay_exact_beside_missing_ones(spark):
     assert {r["page_id"]: r["refers_to"] for r in read} == {big: None, big + 1: big, None: None, 5: None}
     texts = spark.createDataFrame([(big, made_up(EN, 30, 1), "en"), (None, made_up(EN, 30, 2), "en")], "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in language_id.identified(texts, language_id.fit(spark, texts)).collect()} == {big, None}
+    assert {r["doc_id"] for r in suffix_tree.score_documents(spark, texts, F.lit(True)).collect()} == {big, None}
+    assert {r["component_id"] for r in near_duplicates.duplicate_groups(spark, texts).collect()} == {big, None}
+    items = texts.select(F.lit(1).cast("long").alias("item_id"), "text")
+    assert {r["doc_id"] for r in decontaminate.leaks(spark, texts, items).collect()} == {big, None}
+
+
+def test_short_benchmark_items_are_found_as_whole_texts(spark):
+    texts = ["Two plus two?", "they asked: two plus two? and left", "two plus", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two plus two"), (8, " ... "), (9, None)], "item_id long, text string")
+    found = decontaminate.leaks(spark, docs, items).collect()
+    assert [(r["doc_id"], r["item_id"], r["similarity"]) for r in found] == [(0, 7, 1.0)]
 
 
 def test_archives_of_other_writers_are_read(spark, tmp_path):

@@ -31,7 +31,7 @@ LEAST_SCORE = 0.5
 """Least alignment score, as a part of that of a full copy."""
 
 LEAST_WORDS = 5
-"""Shorter items are left out: any text may hold them."""
+"""Shorter items may be in any text, so only a document that is such an item as a whole holds a copy."""
 
 BLOCK_WORDS = 2_000_000
 """Words of the benchmark that are held against the documents at once."""
@@ -53,9 +53,14 @@ class Items:
     """A block of benchmark items with the seeds that find them."""
 
     def __init__(self, ids: list[int], texts: list[str], share: dict[int, float]):
-        self.ids = ids
-        self.words = [word_hashes(bare_words(t)) for t in texts]
-        seeds, owners, places = [], [], []
+        items = [(i, word_hashes(bare_words(t))) for i, t in zip(ids, texts)]
+        self.short: dict[bytes, list[int]] = {}
+        for i, item in items:
+            if 0 < len(item) < LEAST_WORDS:
+                self.short.setdefault(item.tobytes(), []).append(i)
+        self.ids = [i for i, item in items if len(item) >= LEAST_WORDS]
+        self.words = [item for _, item in items if len(item) >= LEAST_WORDS]
+        seeds, owners, places = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=int)], [np.empty(0, dtype=int)]
         for i, item in enumerate(self.words):
             runs = ngram_hashes(item, SEED)
             chance = np.array([share.get(int(h), 0.0) for h in item])
@@ -70,11 +75,12 @@ class Items:
     def found(self, text: str | None) -> list[tuple[int, float, int]]:
         """Item id, score and first word of the best copy of each item in a text."""
         tokens = word_hashes(bare_words(text))
+        whole = [(i, 1.0, 0) for i in self.short.get(tokens.tobytes(), [])] if len(tokens) < LEAST_WORDS else []
         runs = ngram_hashes(tokens, SEED)
         low, high = np.searchsorted(self.seeds, runs), np.searchsorted(self.seeds, runs, side="right")
         hit = np.flatnonzero(high > low)
         if not len(hit):
-            return []
+            return whole
         at = np.repeat(hit, high[hit] - low[hit])
         seed = np.concatenate([np.arange(low[h], high[h]) for h in hit])
         best: dict[int, tuple[float, int]] = {}
@@ -89,7 +95,7 @@ class Items:
             score = alignment(self.words[item], tokens[first:begin + len(self.words[item]) + 2 * slack])
             if score > best.get(item, (0.0, 0))[0]:
                 best[item] = (score, max(0, begin))
-        return [(self.ids[i], score, first) for i, (score, first) in best.items() if score >= LEAST_SCORE]
+        return whole + [(self.ids[i], score, first) for i, (score, first) in best.items() if score >= LEAST_SCORE]
 
 
 def _word_counts(vocabulary: np.ndarray):
@@ -121,16 +127,17 @@ def leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFra
     """One row for each document and benchmark item that it holds a copy of.
 
     Returns doc_id, row_key, item_id, similarity (0.5 to 1) and first_word, the place of the copy.
-    NULL texts hold nothing; items that are NULL or shorter than five words are in nothing. Repeated
+    NULL texts hold nothing; items that are NULL or without words are in nothing, and items of fewer
+    than five words only in documents without other words. Repeated
     rows give repeated results. The benchmark may be large: it is taken in blocks of bounded size.
     """
     length = F.size(F.split(F.trim(F.col("text")), r"\s+"))
-    items = benchmark.where("text is not null").select("item_id", "text", length.alias("n")).where(F.col("n") >= LEAST_WORDS)
+    items = benchmark.where("text is not null").select("item_id", "text", length.alias("n"))
     blocks = max(1, math.ceil((items.agg(F.sum("n")).first()[0] or 0) / BLOCK_WORDS))
     parts = []
     for block in range(blocks):
         held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        held = held[[len(bare_words(t)) >= LEAST_WORDS for t in held["text"]]]
+        held = held[[len(bare_words(t)) > 0 for t in held["text"]]]
         if held.empty:
             continue
         vocabulary = np.unique(np.concatenate([word_hashes(bare_words(t)) for t in held["text"]]))
@@ -139,8 +146,9 @@ def leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFra
         total = max(int(counts.get(-1, 0)), 1)
         share = {int(w): counts.get(i, 0) / total for i, w in enumerate(vocabulary)}
         found = spark.sparkContext.broadcast(Items(held["item_id"].tolist(), held["text"].tolist(), share))
-        parts.append(docs.select("doc_id", row_key().alias("row_key"), "text").mapInPandas(
-            _found(found), "doc_id long, row_key binary, item_id long, similarity double, first_word long"))
+        parts.append(docs.select(F.col("doc_id").cast("string"), row_key().alias("row_key"), "text").mapInPandas(
+            _found(found), "doc_id string, row_key binary, item_id long, similarity double, first_word long")
+            .withColumn("doc_id", F.col("doc_id").cast("bigint")))
     if not parts:
         return spark.createDataFrame([], "doc_id long, row_key binary, item_id long, similarity double, first_word long")
     return reduce(DataFrame.unionByName, parts)

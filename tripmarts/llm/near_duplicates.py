@@ -183,8 +183,9 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     no linked row has an id.
     """
     scratch = Scratch(spark)
-    signed = scratch.keep("signatures", docs.select("doc_id", row_key().alias("row_key"), "text").mapInPandas(
-        _signed, "doc_id long, row_key binary, n_shingles long, node binary, bands array<long>"))
+    signed = scratch.keep("signatures", docs.select(F.col("doc_id").cast("string"), row_key().alias("row_key"), "text").mapInPandas(
+        _signed, "doc_id string, row_key binary, n_shingles long, node binary, bands array<long>")
+        .withColumn("doc_id", F.col("doc_id").cast("bigint")))
 
     # Equal sets are one node, whatever their number.
     nodes = scratch.keep("nodes", signed.where("node is not null").groupBy("node").agg(
