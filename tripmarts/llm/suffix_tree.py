@@ -12,7 +12,6 @@ A word-count baseline is scored beside it, from the exact counts of all learned
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +41,7 @@ END = 10
 """Byte of the end mark; white space cannot be part of a word."""
 
 SLICE_ROWS = 500
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 MERGE_KEYS = 2 << 20
 
 
@@ -197,17 +196,6 @@ class SuffixTree:
         return p
 
 
-_built: dict[str, SuffixTree] = {}
-
-
-def _tree(name: str, rows: tuple[np.ndarray, ...]) -> SuffixTree:
-    """The sent part of a model, built once in each worker process and kept for its next tasks."""
-    if name not in _built:
-        _built.clear()
-        _built[name] = SuffixTree(*rows)
-    return _built[name]
-
-
 def _tree_scores(tree: SuffixTree, marks: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
     """log10 probability of each text where the sent tree decides, and the keys of all other positions."""
     keys, place = np.unique(context_keys(texts), return_inverse=True)
@@ -223,19 +211,17 @@ def _tree_scores(tree: SuffixTree, marks: np.ndarray, texts: list[bytes]) -> tup
             np.split(keys[place[at]].view(np.int64), np.searchsorted(at, ends[:-1])))
 
 
-def _sent_probabilities(model, name: str):
+def _sent_probabilities(model):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = _tree(name, model.value[0])
         for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "p": tree.probabilities(batch["key"].to_numpy().astype(U64))})
+            yield pd.DataFrame({"key": batch["key"], "p": model.value[0].probabilities(batch["key"].to_numpy().astype(U64))})
 
     return run
 
 
-def _scorer(model, name: str, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learned: int, distinct: int):
+def _scorer(model, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learned: int, distinct: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, marks = model.value
-        tree = _tree(name, rows)
+        tree, marks = model.value
         log_frequent = np.log10((frequent_counts + 0.1) / (learned + 0.1 * (distinct + 1)))
         for batch in _few_rows(batches):
             texts = [[*words(t), b"\n"] for t in batch["text"]]
@@ -313,7 +299,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_ro
               .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
     marks = np.zeros(MARKS // 64, dtype=U64)
     marks[marked["place"].to_numpy()] = marked["bits"].to_numpy().astype(np.int64).view(U64)
-    model = spark.sparkContext.broadcast((tuple(sent[c].to_numpy() for c in ("depth", "gram", "n")), marks))
+    model = spark.sparkContext.broadcast((SuffixTree(*(sent[c].to_numpy() for c in ("depth", "gram", "n"))), marks))
 
     size_class = F.floor(4 * F.log2("n"))
     classes, is_frequent = _sent_classes(vocabulary, size_class, FREQUENT_WORDS)
@@ -321,8 +307,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_ro
     frequent = vocabulary.where(is_frequent).select("key", "n").toArrow()
     keys = frequent["key"].to_numpy().astype(np.int64).view(U64)
     order = np.argsort(keys)
-    name = uuid.uuid4().hex
-    run = _scorer(model, name, keys[order], frequent["n"].to_numpy().astype(np.float64)[order], learned, distinct)
+    run = _scorer(model, keys[order], frequent["n"].to_numpy().astype(np.float64)[order], learned, distinct)
     scored = scratch.keep("scored", docs.mapInPandas(
         run, "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
              "rare array<long>, left_open array<long>").withColumn("row", F.monotonically_increasing_id()))
@@ -331,7 +316,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_ro
     rare = (scored.select("row", F.explode("rare").alias("key"))
             .join(vocabulary.where(~is_frequent).select("key", "n"), "key", "left")
             .groupBy("row").agg(F.sum(weight).alias("rare_score"), F.count("n").alias("rare_known")))
-    left_open = _open_scores(scratch, scored, rarer, _sent_probabilities(model, name))
+    left_open = _open_scores(scratch, scored, rarer, _sent_probabilities(model))
     return scored.join(rare, "row", "left").join(left_open, "row", "left").select(
         F.col("doc_id").cast("bigint"), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
