@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tripmarts import config
-from tripmarts.operators import operations, scoring, segments, staging
+from tripmarts.operators import launch_areas, operations, scoring, segments, staging
 from tripmarts.plans.warehouse import TripWarehouse
 
 from builders import APP_SCHEMA, app_row, frames
@@ -134,3 +134,26 @@ def test_proposing_the_current_weights_changes_nothing(spark, sf0001):
                   dict.fromkeys(("activity", "growth", "fare", "airport"), 0.2), dict.fromkeys(("activity", "growth", "fare", "airport"), float("nan"))):
         with pytest.raises(ValueError):
             scoring.score_weight_review(wh.zone_year, wh.dim_zone, wrong)
+
+
+def test_areas_take_the_zone_that_adds_most_trips(spark):
+    pick = random.Random(3)
+    rides = [(pick.choice([2, 3, 5, 8, 13, 21, 34]), pick.choice([2, 3, 5, 8, 13, 21, 55])) for _ in range(60)]
+    zones = sorted({z for ride in rides for z in ride})
+    want = set()
+    for start in zones:
+        area = [start]
+        while True:
+            inside = sum(a in area and b in area for a, b in rides)
+            want.add((start, len(area), area[-1], inside, inside / len(rides)))
+            rest = [z for z in zones if z not in area]
+            if not rest:
+                break
+            area.append(min(rest, key=lambda z: (-sum(a in area + [z] and b in area + [z] for a, b in rides), z)))
+    fact = spark.createDataFrame(rides, "pickup_zone_id int, dropoff_zone_id int")
+    for size in (1, 4, 99):
+        got = [tuple(r) for r in launch_areas.launch_area_growth(fact, size).collect()]
+        assert len(got) == len(set(got)) and set(got) == {w for w in want if w[1] <= size}
+    assert launch_areas.launch_area_growth(fact.limit(0)).count() == 0
+    with pytest.raises(ValueError):
+        launch_areas.launch_area_growth(fact, 0)

@@ -41,6 +41,13 @@ def trip_cells(conformed: DataFrame, with_trip_keys: bool = False) -> DataFrame:
     return conformed.groupBy(*CELL_KEYS).agg(*measures)
 
 
+def add_cells(cells: DataFrame, more: DataFrame) -> DataFrame:
+    """The cells of two sets of trips that have no trip in common."""
+    ends = {"first_pickup": F.min, "last_pickup": F.max}
+    return cells.unionByName(more).groupBy(*CELL_KEYS).agg(
+        *[ends.get(c, F.sum)(c).alias(c) for c in cells.columns if c not in CELL_KEYS])
+
+
 def _with_calendar(cells: DataFrame) -> DataFrame:
     d = F.col("pickup_date")
     return cells.withColumns({"pickup_month": F.trunc(d, "month"), "pickup_year": F.year(d),
@@ -123,6 +130,19 @@ def dim_date(cells: DataFrame) -> DataFrame:
     return star.calendar(dates)
 
 
+def dimensions_and_marts(cells: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """Every table of a build that follows from its cells, by name."""
+    return {
+        "dim_service": dim_service(cells),
+        "dim_date": dim_date(cells),
+        "market_overview": market_overview(cells, zones),
+        "fare_positioning": fare_positioning(cells),
+        "hourly_demand": hourly_demand(cells),
+        "market_concentration": market_concentration(cells),
+        "zone_opportunity": zone_opportunity(cells, zones),
+    }
+
+
 def trip_summary(cells: DataFrame) -> DataFrame:
     return cells.agg(
         F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("completed_trips"),

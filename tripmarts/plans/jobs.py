@@ -9,6 +9,7 @@ the stored copy. Dashboard views and exports take the marts of an earlier build
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from tripmarts import config
 from tripmarts.config import Window
 from tripmarts.functions import columns as C
-from tripmarts.operators import (cells, conform, demand_model, marts, operations, quality, reports, scoring, segments, slices,
-                                 staging)
-from tripmarts.plans import build, dashboard, incremental
+from tripmarts.operators import (cells, comparison, conform, demand_model, launch_areas, marts, operations, quality, reports, scoring,
+                                 segments, slices, staging)
+from tripmarts.plans import build, dashboard, incremental, releases
 from tripmarts.plans.warehouse import TripWarehouse, materialize
 from tripmarts.sources import contracts, deliveries, loads
 from tripmarts.sources import tables as T
@@ -745,6 +746,11 @@ def zone_demand_segments(spark: SparkSession, source_dir: str, k: int = segments
     return segments.zone_demand_segments(warehouse(spark, source_dir, window).fact, k)
 
 
+def launch_area_growth(spark: SparkSession, source_dir: str, size: int = launch_areas.AREA_ZONES, window: Window = Window()) -> DataFrame:
+    """From every zone, an area grown so that most trips start and end inside it."""
+    return launch_areas.launch_area_growth(warehouse(spark, source_dir, window).fact, size)
+
+
 def resolve_redeliveries(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Stores each monthly file's rows once, as `held_<feed table>`; returns the account of all deliveries."""
     store, s = store or TableStore(spark), _sources(spark, source_dir)
@@ -755,6 +761,36 @@ def resolve_redeliveries(spark: SparkSession, source_dir: str, store: TableStore
     return accounts
 
 
+def compare_builds(spark: SparkSession, source_dir: str, window: Window = Window(), store: TableStore | None = None,
+                   old: Marts = None, new: Marts = None) -> DataFrame:
+    """Every mart figure that differs between two builds.
+
+    By default the old build takes all rows as landed, the new one each monthly file once. Each reads the
+    trips once.
+    """
+    store, s = store or TableStore(spark), _sources(spark, source_dir)
+    feeds = deliveries.by_service(s[T.TAXI], s[T.APP])
+
+    def tables(name: str, taxi: DataFrame, app: DataFrame) -> dict[str, DataFrame]:
+        wh = TripWarehouse(RawSources(taxi, app, s[T.ZONES]), window)
+        return cells.dimensions_and_marts(spark.read.parquet(store.write(name, cells.trip_cells(wh.conformed))), wh.dim_zone)
+
+    if new is None:
+        accounts = spark.read.parquet(store.write("deliveries", deliveries.deliveries(feeds, T.read_table(spark, source_dir, T.LANDED))))
+        held = {loads.SERVICE_FEEDS[service]: deliveries.held_rows(rows, service, accounts) for service, rows in feeds.items()}
+        new = tables("held_trip_cells", held[T.TAXI], held[T.APP])
+    return comparison.compare_builds(old if old is not None else tables("landed_trip_cells", s[T.TAXI], s[T.APP]), new)
+
+
+def monthly_releases(spark: SparkSession, source_dir: str, first_release: dt.date = dt.date(2025, 6, 1), window: Window = Window(),
+                     store: TableStore | None = None) -> DataFrame:
+    """Releases the marts month by month as files land; returns the fare figures of every release."""
+    store, s = store or TableStore(spark), _sources(spark, source_dir)
+    feeds = deliveries.by_service(s[T.TAXI], s[T.APP])
+    accounts = spark.read.parquet(store.write("deliveries", deliveries.deliveries(feeds, T.read_table(spark, source_dir, T.LANDED))))
+    return releases.monthly_releases(spark, feeds, s[T.ZONES], accounts, first_release, window, store).fare_history()
+
+
 def source_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each column of each monthly file is filled, and which codes are new in it."""
     s = _sources(spark, source_dir)

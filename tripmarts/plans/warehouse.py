@@ -116,15 +116,7 @@ def materialize(spark: SparkSession, wh: TripWarehouse, store: TableStore | None
     first = store.store_all({"trip_cells": cells.trip_cells(wh.conformed, with_trip_keys), "dim_zone": wh.dim_zone})
     cell_table, zone_dim = first["trip_cells"], first["dim_zone"]
     tables: dict[str, DataFrame] = {"dim_zone": zone_dim}
-    tables.update(store.store_all({
-        "dim_service": cells.dim_service(cell_table),
-        "dim_date": cells.dim_date(cell_table),
-        "market_overview": cells.market_overview(cell_table, zone_dim),
-        "fare_positioning": cells.fare_positioning(cell_table),
-        "hourly_demand": cells.hourly_demand(cell_table),
-        "market_concentration": cells.market_concentration(cell_table),
-        "zone_opportunity": cells.zone_opportunity(cell_table, zone_dim),
-    }))
+    tables.update(store.store_all(cells.dimensions_and_marts(cell_table, zone_dim)))
     tables = {name: tables[name] for name in STORED_TABLES}
     lazy = TripWarehouse(wh.sources, wh.window)
     lazy.__dict__["zone_year"] = cells.zone_yearly_metrics(cell_table)

@@ -61,6 +61,17 @@ def drop_relation(spark: SparkSession, name: str, aside_suffix: str | None = Non
         spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
 
 
+def write_together(frames: dict[str, DataFrame], max_parallel: int = 8) -> None:
+    """Writes independent tables, given by folder, as concurrent Spark jobs.
+
+    Small aggregates leave most of a cluster idle when written one after another; submitting
+    them together lets the scheduler run their stages side by side.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        for future in [pool.submit(df.write.mode("errorifexists").parquet, path) for path, df in frames.items()]:
+            future.result()
+
+
 class TableStore:
     """Writes DataFrames as Parquet tables of one run and registers them by name."""
 
@@ -108,23 +119,10 @@ class TableStore:
         return self.register(name, path, partitioned=bool(partition_by), schema=df.schema)
 
     def store_all(self, frames: dict[str, DataFrame], max_parallel: int = 8) -> dict[str, DataFrame]:
-        """Writes independent tables as concurrent Spark jobs, then registers them in order.
-
-        Small aggregates leave most of a cluster idle when written one after another; submitting
-        them together lets the scheduler run their stages side by side.
-        """
-        names = list(frames)
-        for name in names:
-            self._next_path(name)
-        paths = {name: self.path(name) for name in names}
-
-        def write(name: str) -> None:
-            frames[name].write.mode("errorifexists").parquet(paths[name])
-
-        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(names)))) as pool:
-            for future in [pool.submit(write, n) for n in names]:
-                future.result()
-        return {name: self.register(name, paths[name], schema=frames[name].schema) for name in names}
+        """Writes independent tables as concurrent Spark jobs, then registers them in order."""
+        paths = {name: self._next_path(name) for name in frames}
+        write_together({paths[name]: df for name, df in frames.items()}, max_parallel)
+        return {name: self.register(name, paths[name], schema=frames[name].schema) for name in frames}
 
     def publish(self, label: str, names: Iterable[str]) -> None:
         """Records under the root where tables of this run lie, so that later sessions find them."""
