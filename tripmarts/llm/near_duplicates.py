@@ -194,9 +194,9 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     shared = in_buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = scratch.keep("members", in_buckets.join(shared, "bucket").withColumn("group", F.col("node")))
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "row_key")
-    sets = scratch.keep("sets", docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
-                        .select("node", "text").mapInPandas(_listed, "node binary, shingles array<long>")
-                        .dropDuplicates(["node"]))
+    sets = scratch.keep_by("node", "sets", docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
+                           .select("node", "text").mapInPandas(_listed, "node binary, shingles array<long>")
+                           .dropDuplicates(["node"]))
 
     links, groups, candidates = None, None, members
     while True:
