@@ -55,6 +55,25 @@ def test_ingest_and_counts_survive_restarts(spark, tmp_path):
     assert expected.select(*counts.columns).exceptAll(counts).count() == 0
 
 
+def test_partitions_of_the_running_counts_do_not_grow_with_the_session(spark, tmp_path):
+    root = str(tmp_path)
+    _land(spark, f"{root}/yellow", [taxi_row(1)], TAXI_SCHEMA, "a")
+    _land(spark, f"{root}/fhvhv", [app_row(1)], APP_SCHEMA, "a")
+    landing = ingest.Landing(f"{root}/yellow", f"{root}/fhvhv", spark.createDataFrame([], TAXI_SCHEMA).schema,
+                             spark.createDataFrame([], APP_SCHEMA).schema)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = ingest.start_zone_hour_counts(spark, landing, f"{root}/updates", f"{root}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert state["numShufflePartitions"] == ingest.STATE_PARTITIONS
+    assert ingest.current_counts(spark, f"{root}/updates").selectExpr("sum(trips)").first()[0] == 2
+
+
 def test_hours_are_those_of_the_wall_clock(spark):
     """02:30 does not exist in New York on this day, but it does in the trips."""
     import datetime as dt

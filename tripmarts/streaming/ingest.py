@@ -34,6 +34,10 @@ MAX_FILE_AGE = "36500d"
 """A file whose time is this much older than the newest one seen would be skipped; moved and copied
 files keep old times, so no landing delay may reach it."""
 
+STATE_PARTITIONS = 12
+"""Most partitions of the running counts. Every batch stores each of them anew, and what they hold is bounded by
+zones and hours, so more partitions for more trips would only slow the batches down."""
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(schema)
@@ -102,7 +106,12 @@ def start_zone_hour_counts(spark: SparkSession, landing: Landing, updates_dir: s
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_update_writer(updates_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), STATE_PARTITIONS)))
+    try:
+        return writer.start()  # the query keeps the settings it was started with
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def current_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
