@@ -147,6 +147,15 @@ def test_tree_scores_equal_a_plain_search_wherever_contexts_are_kept(spark, sent
     assert [got[i] for i in range(len(texts))] == pytest.approx([plain_tree_score(texts[:10], t) for t in texts])
 
 
+def test_positions_seen_often_are_not_joined_however_small_the_sent_tree(spark, monkeypatch):
+    stored, keep = {}, suffix_tree.Scratch.keep
+    monkeypatch.setattr(suffix_tree.Scratch, "keep", lambda self, name, df: stored.setdefault(name, keep(self, name, df)))
+    df = spark.createDataFrame([(i, made_up(EN, 60, i)) for i in range(12)], "doc_id long, text string")
+    suffix_tree.score_documents(spark, df, F.col("doc_id") < 10, 0)
+    joined = {r["doc_id"]: r["joined"] for r in stored["scored"].selectExpr("doc_id", "size(left_open) joined").collect()}
+    assert all(joined[str(i)] == 0 for i in range(10)) and joined["10"] > 0
+
+
 def test_shards_match_the_mixture(spark, docs):
     for frame in (docs, docs.limit(0)):
         dealt = interleave.interleaved_shards(frame, shards=4)

@@ -4,8 +4,9 @@ The tree predicts the next byte of a text written as lower-cased words, each fol
 and one end mark. Its contexts have variable length: a longer context is kept only when it is
 frequent enough and its next-byte distribution diverges from that of its suffix by more than the
 cost of storing it. Kept distributions are smoothed towards their suffix, down to a uniform root,
-and a text is scored from the longest kept suffix at every byte. Tasks hold the frequent contexts;
-the rarer ones, which grow with the corpus, stay in a stored table and are joined where they apply.
+and a text is scored from the longest kept suffix at every byte. Every different context with its next
+byte is looked up in the tree once. Tasks that score texts hold the results of the frequent ones; those
+of the rarer ones, which grow with the corpus, stay in a stored table and are joined.
 
 A word-count baseline is scored beside it, from the exact counts of all learned words.
 """
@@ -34,6 +35,10 @@ SENT_ROWS = 1 << 21
 MARKS = 1 << 27
 """Bits that tell a task where a rarer context may apply; contexts that share theirs cost needless lookups only."""
 
+SENT_SHARE = 2.0 ** -24
+"""Least share of all learned positions that sends a position's probability to every task. A share bounds what is
+sent, and leaves the same part of the positions to be joined at every size of the corpus."""
+
 FREQUENT_WORDS = 1 << 19
 """Most words whose counts are sent to every task; the counts of all others are joined."""
 
@@ -47,7 +52,7 @@ MERGE_KEYS = 2 << 20
 
 def encoded(tokens: list[bytes]) -> bytes:
     """A text as the tree reads it, after DEPTH end marks as the context of its first byte."""
-    return b"\n" * DEPTH + b"".join(w + b" " for w in tokens) + b"\n"
+    return b"\n" * DEPTH + b" ".join([*tokens, b"\n"])
 
 
 def _few_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,8 +92,9 @@ class _Counts:
     def __init__(self, kind: int):
         self.kind, self.parts, self.size = kind, [], 0
 
-    def add(self, keys: np.ndarray) -> Iterator[pd.DataFrame]:
-        self.parts.append(np.unique(keys, return_counts=True))
+    def add(self, keys: np.ndarray, times: int = 1) -> Iterator[pd.DataFrame]:
+        keys, n = np.unique(keys, return_counts=True)
+        self.parts.append((keys, n * times))
         self.size += len(self.parts[-1][0])
         if self.size >= MERGE_KEYS:
             self._merge()
@@ -109,13 +115,15 @@ class _Counts:
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial counts of words (kind 0) and of contexts with their next byte (kind 1)."""
+    """Partial counts of words (kind 0) and of contexts with their next byte (kind 1); those of held-out texts count 0."""
     tokens, contexts = _Counts(0), _Counts(1)
     for batch in _few_rows(batches):
-        texts = [words(t) for t in batch["text"]]
-        yield from tokens.add(word_hashes([w for t in texts for w in (*t, b"\n")]))
-        for part in _slices(texts):
-            yield from contexts.add(context_keys(part))
+        for held_out, group in batch.groupby("held_out"):
+            texts = [words(t) for t in group["text"]]
+            if not held_out:
+                yield from tokens.add(word_hashes([w for t in texts for w in (*t, b"\n")]))
+            for part in _slices(texts):
+                yield from contexts.add(context_keys(part), 0 if held_out else 1)
     yield from tokens.rest()
     yield from contexts.rest()
 
@@ -196,32 +204,35 @@ class SuffixTree:
         return p
 
 
-def _tree_scores(tree: SuffixTree, marks: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """log10 probability of each text where the sent tree decides, and the keys of all other positions."""
-    keys, place = np.unique(context_keys(texts), return_inverse=True)
-    left_open = np.zeros(len(keys), dtype=bool)
-    if marks.any():
-        for d in range(1, DEPTH + 1):
-            one, two = (marks[bit >> U64(6)] >> (bit & U64(63)) for bit in _bits(d, keys >> U64(8 * (7 - d))))
-            left_open |= (one & two & U64(1)).astype(bool)
-    log_p = np.where(left_open, 0, np.log10(tree.probabilities(keys)))
+def _known_scores(known: pd.Index, log_p: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sum of the known log10 probabilities of each text, and the keys of its other positions."""
+    keys = context_keys(texts)
+    place = known.get_indexer(keys)
     ends = np.cumsum([len(t) - DEPTH for t in texts])
-    at = np.flatnonzero(left_open[place])
+    left_open = np.flatnonzero(place < 0)
+    # The last entry of log_p is 0, for keys that are not known.
     return (np.add.reduceat(log_p[place], np.concatenate([[0], ends[:-1]])),
-            np.split(keys[place[at]].view(np.int64), np.searchsorted(at, ends[:-1])))
+            np.split(keys[left_open].view(np.int64), np.searchsorted(left_open, ends[:-1])))
 
 
 def _sent_probabilities(model):
+    """Probability of each key by the sent tree, and a bit for each depth at which a rarer context may apply."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree, marks = model.value
         for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "p": model.value[0].probabilities(batch["key"].to_numpy().astype(U64))})
+            keys, depths = batch["key"].to_numpy().astype(U64), np.zeros(len(batch), dtype=np.int32)
+            for d in range(1, DEPTH + 1) if marks.any() else ():
+                one, two = (marks[bit >> U64(6)] >> (bit & U64(63)) for bit in _bits(d, keys >> U64(8 * (7 - d))))
+                depths |= (one & two & U64(1)).astype(np.int32) << d
+            yield pd.DataFrame({"key": batch["key"], "n": batch["n"], "p": tree.probabilities(keys), "depths": depths})
 
     return run
 
 
-def _scorer(model, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learned: int, distinct: int):
+def _scorer(sent, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learned: int, distinct: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, marks = model.value
+        known_keys, log_p = sent.value
+        known_keys, log_p = pd.Index(known_keys), np.append(log_p, 0.0)
         log_frequent = np.log10((frequent_counts + 0.1) / (learned + 0.1 * (distinct + 1)))
         for batch in _few_rows(batches):
             texts = [[*words(t), b"\n"] for t in batch["text"]]
@@ -231,7 +242,7 @@ def _scorer(model, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learn
             found = np.minimum(np.searchsorted(frequent_keys, flat), max(len(frequent_keys) - 1, 0))
             known = frequent_keys[found] == flat if len(frequent_keys) else np.zeros(len(flat), dtype=bool)
             rare = np.split(flat[~known].view(np.int64), np.cumsum(np.bincount(owner[~known], minlength=len(texts)))[:-1])
-            parts = [_tree_scores(tree, marks, part) for part in _slices([t[:-1] for t in texts])]
+            parts = [_known_scores(known_keys, log_p, part) for part in _slices([t[:-1] for t in texts])]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "held_out": batch["held_out"].array,
                 "n_tokens": np.array(list(map(len, texts)), dtype=np.int64),
@@ -252,25 +263,24 @@ def _sent_classes(rows: DataFrame, size_class: Column, most: int) -> tuple[pd.Da
     return classes, size_class >= F.lit(int(sent.min()) if len(sent) else 1 << 30)
 
 
-def _open_scores(scratch: Scratch, scored: DataFrame, rarer: DataFrame, sent_probabilities) -> DataFrame:
-    """Sum of log10 probabilities (row, open_score) of the positions where a rarer context may apply.
+def _log_probabilities(scratch: Scratch, grams: DataFrame, rarer: DataFrame, sent_probabilities) -> DataFrame:
+    """The log10 probability (key, n, log_p) of every different key, whatever the number of its positions.
 
-    Every different key is looked up once, whatever the number of its positions. Its probability by
-    the sent tree is where the smoothing of the rarer contexts starts.
+    Its probability by the sent tree is where the smoothing of the rarer contexts starts.
     """
-    positions = scored.select("row", F.explode("left_open").alias("key"))
-    keys = scratch.keep("open_keys", positions.select("key").distinct().mapInPandas(sent_probabilities, "key long, p double"))
+    keys = scratch.keep("keys", grams.select("key", "n").mapInPandas(sent_probabilities, "key long, n long, p double, depths int"))
     contexts = (rarer.groupBy("depth", "context")
                 .agg(F.first("total").alias("total"), F.count("*").alias("kinds"),
                      F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(255), "n"))).alias("next")))
     n = F.coalesce(F.try_element_at("next", F.col("key").bitwiseAND(255)), F.lit(0))
-    steps = (keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(DEPTH))).alias("depth"))
+    marked = F.expr(f"filter(sequence(1, {DEPTH}), d -> getbit(depths, d) = 1)")
+    steps = (keys.where("depths != 0").select("key", F.explode(marked).alias("depth"))
              .withColumn("context", F.expr("shiftright(key, 8 * (7 - depth))"))
              .join(contexts, ["depth", "context"])
              .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("depth", n.alias("n"), "total", "kinds"))).alias("steps")))
     smoothed = F.aggregate("steps", F.col("p"), lambda p, s: (s["n"] + s["kinds"] * p) / (s["total"] + s["kinds"]))
-    found = keys.join(steps, "key", "left").select("key", F.log10(F.coalesce(smoothed, "p")).alias("log_p"))
-    return positions.join(found, "key").groupBy("row").agg(F.sum("log_p").alias("open_score"))
+    return scratch.keep("log_probabilities", keys.join(steps, "key", "left")
+                        .select("key", "n", F.log10(F.coalesce(smoothed, "p")).alias("log_p")))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_rows: int = SENT_ROWS) -> DataFrame:
@@ -284,13 +294,13 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_ro
     """
     scratch = Scratch(spark)
     docs = docs.select(F.col("doc_id").cast("string"), "text", (~F.coalesce(learn, F.lit(False))).alias("held_out"))
-    counts = scratch.keep("counts", docs.where(~F.col("held_out")).select("text")
+    counts = scratch.keep("counts", docs.select("text", "held_out")
                           .mapInPandas(_counted, "kind int, key long, n long")
                           .groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    vocabulary, grams = counts.where("kind = 0 and n > 0"), counts.where("kind = 1")
+    vocabulary, grams = counts.where("kind = 0"), counts.where("kind = 1")
 
     # A suffix is at least as frequent as its context, so the sent part of the tree holds every suffix it needs.
-    tree = kept_contexts(scratch, grams)
+    tree = kept_contexts(scratch, grams.where("n > 0"))
     _, is_large = _sent_classes(tree, F.floor(4 * F.log2("total")), sent_rows)
     is_sent = is_large | (F.col("depth") == 0)
     rarer = tree.where(~is_sent)
@@ -300,6 +310,12 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_ro
     marks = np.zeros(MARKS // 64, dtype=U64)
     marks[marked["place"].to_numpy()] = marked["bits"].to_numpy().astype(np.int64).view(U64)
     model = spark.sparkContext.broadcast((SuffixTree(*(sent[c].to_numpy() for c in ("depth", "gram", "n"))), marks))
+    log_p = _log_probabilities(scratch, grams, rarer, _sent_probabilities(model))
+    model.unpersist()
+    positions = sent["n"].to_numpy()[sent["depth"].to_numpy() == 0].sum()
+    is_known = F.col("n") >= max(1.0, float(positions) * SENT_SHARE)
+    known = log_p.where(is_known).select("key", "log_p").toArrow()
+    known = spark.sparkContext.broadcast((known["key"].to_numpy().astype(np.int64).view(U64), known["log_p"].to_numpy()))
 
     size_class = F.floor(4 * F.log2("n"))
     classes, is_frequent = _sent_classes(vocabulary, size_class, FREQUENT_WORDS)
@@ -307,7 +323,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_ro
     frequent = vocabulary.where(is_frequent).select("key", "n").toArrow()
     keys = frequent["key"].to_numpy().astype(np.int64).view(U64)
     order = np.argsort(keys)
-    run = _scorer(model, keys[order], frequent["n"].to_numpy().astype(np.float64)[order], learned, distinct)
+    run = _scorer(known, keys[order], frequent["n"].to_numpy().astype(np.float64)[order], learned, distinct)
     scored = scratch.keep("scored", docs.mapInPandas(
         run, "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
              "rare array<long>, left_open array<long>").withColumn("row", F.monotonically_increasing_id()))
@@ -316,7 +332,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_ro
     rare = (scored.select("row", F.explode("rare").alias("key"))
             .join(vocabulary.where(~is_frequent).select("key", "n"), "key", "left")
             .groupBy("row").agg(F.sum(weight).alias("rare_score"), F.count("n").alias("rare_known")))
-    left_open = _open_scores(scratch, scored, rarer, _sent_probabilities(model))
+    left_open = (scored.select("row", F.explode("left_open").alias("key")).join(log_p.where(~is_known), "key")
+                 .groupBy("row").agg(F.sum("log_p").alias("open_score")))
     return scored.join(rare, "row", "left").join(left_open, "row", "left").select(
         F.col("doc_id").cast("bigint"), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
