@@ -111,6 +111,28 @@ def test_next_byte_probabilities_of_every_context_sum_to_one():
     assert np.allclose(p.reshape(-1, 256).sum(1), 1)
 
 
+def test_contexts_that_recur_leave_a_counting_task_once(monkeypatch):
+    import pandas as pd
+    text = made_up(EN, 60, 1)
+    keys = suffix_tree.context_keys([suffix_tree.encoded(text.encode().split())])
+    monkeypatch.setattr(suffix_tree, "MERGE_KEYS", 3 * len(set(keys.tolist())) // 2)
+    batches = [pd.DataFrame({"text": [text], "held_out": [False]}) for _ in range(20)]
+    sent = pd.concat(suffix_tree._counted(iter(batches))).query("kind == 1")
+    assert sent["key"].is_unique and sent["n"].sum() == 20 * len(keys)
+
+
+def test_texts_scored_together_keep_their_own_positions():
+    import numpy as np
+    texts = [suffix_tree.encoded(made_up(EN, i % 7, i).encode().split()) for i in range(suffix_tree.SLICE_ROWS)]
+    each = [suffix_tree.context_keys([t]) for t in texts]
+    different = np.unique(np.concatenate(each))
+    known, log_p = np.append(different[::2], ~np.uint64(0)), np.append(-1.0 - np.arange(len(different[::2])), 0.0)
+    by_key = dict(zip(known.tolist(), log_p.tolist()))
+    scores, left_open = suffix_tree._known_scores(known, log_p, texts)
+    assert scores.tolist() == [sum(by_key.get(k, 0.0) for k in keys.tolist()) for keys in each]
+    assert [k.tolist() for k in left_open] == [sorted(k for k in keys.tolist() if k not in by_key) for keys in each]
+
+
 def plain_tree_score(learned, text, depth=suffix_tree.DEPTH, least=suffix_tree.LEAST_COUNT):
     """log10 probability of a text by the definition of the tree, context by context."""
     import math

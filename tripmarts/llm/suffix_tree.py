@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.llm.storage import Scratch, documents
-from tripmarts.llm.text import U64, mix, word_hashes, words
+from tripmarts.llm.text import U64, mix, words
 
 DEPTH = 6
 """Longest context in bytes; a context and its next byte fit one 64-bit key."""
@@ -45,9 +45,12 @@ FREQUENT_WORDS = 1 << 19
 END = 10
 """Byte of the end mark; white space cannot be part of a word."""
 
-SLICE_ROWS = 500
+SLICE_ROWS = 256
+"""Most texts that are split at a time; the place of a text among them fits one byte."""
+
 SLICE_BYTES = 1 << 20
-MERGE_KEYS = 2 << 20
+MERGE_KEYS = 3 << 20
+SENT_COUNTS = 1 << 18
 
 
 def encoded(tokens: list[bytes]) -> bytes:
@@ -74,12 +77,20 @@ def _slices(texts: list[list[bytes]]) -> Iterator[list[bytes]]:
         yield held
 
 
+def token_hashes(tokens: list[bytes]) -> np.ndarray:
+    """One 64-bit hash for each token, made for all of them in one call."""
+    flat = np.empty(len(tokens), dtype=object)
+    flat[:] = tokens
+    return pd.util.hash_array(flat, categorize=False)
+
+
 def context_keys(texts: list[bytes]) -> np.ndarray:
     """The DEPTH bytes before every position of each text, the nearest first, and the byte there, packed."""
-    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    keys = np.zeros(len(data) - DEPTH, dtype=U64)
-    for i in (*range(DEPTH - 1, -1, -1), DEPTH):
-        keys = (keys << U64(8)) | data[i:len(data) - DEPTH + i]
+    joined = b"".join([*texts, b"\n"])
+    data = np.frombuffer(joined, dtype=np.uint8)[:-1]
+    # Eight bytes from each place on, the last one highest: the context, the byte after it and one more.
+    windows = np.ndarray(len(data) - DEPTH, dtype="<u8", buffer=joined, strides=(1,))
+    keys = (windows << U64(16) >> U64(8)) | data[DEPTH:]
     starts = np.cumsum([0, *map(len, texts[:-1])])
     inside = np.ones(len(data), dtype=bool)
     inside[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
@@ -98,19 +109,23 @@ class _Counts:
         self.size += len(self.parts[-1][0])
         if self.size >= MERGE_KEYS:
             self._merge()
-            if self.size >= MERGE_KEYS // 2:
+            if self.size >= MERGE_KEYS * 3 // 4:
                 yield from self.rest()
 
     def _merge(self) -> None:
-        keys, place = np.unique(np.concatenate([k for k, _ in self.parts]), return_inverse=True)
-        n = np.bincount(place, weights=np.concatenate([n for _, n in self.parts])).astype(np.int64)
-        self.parts, self.size = [(keys, n)], len(keys)
+        keys, n = map(np.concatenate, zip(*self.parts))
+        order = np.argsort(keys, kind="stable")  # merges the parts, which are sorted
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        self.parts, self.size = [(keys[first], np.add.reduceat(n, first))], len(first)
 
     def rest(self) -> Iterator[pd.DataFrame]:
         if self.parts:
             self._merge()
             keys, n = self.parts[0]
-            yield pd.DataFrame({"kind": np.int32(self.kind), "key": keys.view(np.int64), "n": n})
+            for i in range(0, len(keys), SENT_COUNTS):
+                yield pd.DataFrame({"kind": np.int32(self.kind), "key": keys[i:i + SENT_COUNTS].view(np.int64),
+                                    "n": n[i:i + SENT_COUNTS]})
         self.parts, self.size = [], 0
 
 
@@ -121,7 +136,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for held_out, group in batch.groupby("held_out"):
             texts = [words(t) for t in group["text"]]
             if not held_out:
-                yield from tokens.add(word_hashes([w for t in texts for w in (*t, b"\n")]))
+                yield from tokens.add(token_hashes([w for t in texts for w in (*t, b"\n")]))
             for part in _slices(texts):
                 yield from contexts.add(context_keys(part), 0 if held_out else 1)
     yield from tokens.rest()
@@ -204,15 +219,27 @@ class SuffixTree:
         return p
 
 
-def _known_scores(known: pd.Index, log_p: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Sum of the known log10 probabilities of each text, and the keys of its other positions."""
-    keys = context_keys(texts)
-    place = known.get_indexer(keys)
-    ends = np.cumsum([len(t) - DEPTH for t in texts])
-    left_open = np.flatnonzero(place < 0)
-    # The last entry of log_p is 0, for keys that are not known.
-    return (np.add.reduceat(log_p[place], np.concatenate([[0], ends[:-1]])),
-            np.split(keys[left_open].view(np.int64), np.searchsorted(left_open, ends[:-1])))
+def _known_scores(known: np.ndarray, log_p: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sum of the known log10 probabilities of each text, and the keys of its other positions.
+
+    `known` is sorted and ends with a key above all others. Positions are sorted too, so that every
+    different key is looked up once, near the one before it.
+    """
+    keys = context_keys(texts) << U64(8)
+    keys |= np.repeat(np.arange(len(texts), dtype=U64), [len(t) - DEPTH for t in texts])
+    keys.sort()
+    text = keys.astype(np.uint8)
+    keys >>= U64(8)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    times = np.diff(first, append=len(keys))
+    different = keys[first]
+    place = np.searchsorted(known, different)
+    is_known = known[place] == different
+    scores = np.bincount(text, np.repeat(np.where(is_known, log_p[place], 0.0), times), len(texts))
+    left_open = np.flatnonzero(np.repeat(~is_known, times))
+    left_open = left_open[np.argsort(text[left_open], kind="stable")]
+    ends = np.cumsum(np.bincount(text[left_open], minlength=len(texts)))
+    return scores, np.split(keys[left_open].view(np.int64), ends[:-1])
 
 
 def _sent_probabilities(model):
@@ -232,15 +259,14 @@ def _sent_probabilities(model):
 def _scorer(sent, frequent_keys: np.ndarray, frequent_counts: np.ndarray, learned: int, distinct: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known_keys, log_p = sent.value
-        known_keys, log_p = pd.Index(known_keys), np.append(log_p, 0.0)
+        frequent = pd.Index(frequent_keys)
         log_frequent = np.log10((frequent_counts + 0.1) / (learned + 0.1 * (distinct + 1)))
         for batch in _few_rows(batches):
             texts = [[*words(t), b"\n"] for t in batch["text"]]
-            hashes = [word_hashes(t) for t in texts]
-            flat = np.concatenate(hashes)
-            owner = np.repeat(np.arange(len(texts)), list(map(len, hashes)))
-            found = np.minimum(np.searchsorted(frequent_keys, flat), max(len(frequent_keys) - 1, 0))
-            known = frequent_keys[found] == flat if len(frequent_keys) else np.zeros(len(flat), dtype=bool)
+            flat = token_hashes([w for t in texts for w in t])
+            owner = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+            found = frequent.get_indexer(flat)
+            known = found >= 0
             rare = np.split(flat[~known].view(np.int64), np.cumsum(np.bincount(owner[~known], minlength=len(texts)))[:-1])
             parts = [_known_scores(known_keys, log_p, part) for part in _slices([t[:-1] for t in texts])]
             yield pd.DataFrame({
@@ -315,15 +341,16 @@ def score_documents(spark: SparkSession, docs: DataFrame, learn: Column, sent_ro
     positions = sent["n"].to_numpy()[sent["depth"].to_numpy() == 0].sum()
     is_known = F.col("n") >= max(1.0, float(positions) * SENT_SHARE)
     known = log_p.where(is_known).select("key", "log_p").toArrow()
-    known = spark.sparkContext.broadcast((known["key"].to_numpy().astype(np.int64).view(U64), known["log_p"].to_numpy()))
+    known_keys = known["key"].to_numpy().astype(np.int64).view(U64)
+    order = np.argsort(known_keys)
+    known = spark.sparkContext.broadcast((np.append(known_keys[order], ~U64(0)), np.append(known["log_p"].to_numpy()[order], 0.0)))
 
     size_class = F.floor(4 * F.log2("n"))
     classes, is_frequent = _sent_classes(vocabulary, size_class, FREQUENT_WORDS)
     learned, distinct = int(classes["n"].sum()), int(classes["rows"].sum())
     frequent = vocabulary.where(is_frequent).select("key", "n").toArrow()
-    keys = frequent["key"].to_numpy().astype(np.int64).view(U64)
-    order = np.argsort(keys)
-    run = _scorer(known, keys[order], frequent["n"].to_numpy().astype(np.float64)[order], learned, distinct)
+    run = _scorer(known, frequent["key"].to_numpy().astype(np.int64).view(U64), frequent["n"].to_numpy().astype(np.float64),
+                  learned, distinct)
     scored = scratch.keep("scored", docs.mapInPandas(
         run, "doc_id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
              "rare array<long>, left_open array<long>").withColumn("row", F.monotonically_increasing_id()))
